@@ -1,0 +1,90 @@
+"""A Parquet table that takes batches of upserts."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskframe.sources.outputs import Version, VersionedFolder
+
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+
+
+class KeyedTable:
+    """One row per key, kept as a snapshot plus the changed rows of each later batch.
+
+    A batch writes only the rows it changes. After `max_changes` batches the next one writes a new snapshot,
+    which keeps reads cheap. Null is a key value like any other.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 16):
+        self.spark = spark
+        self.key = list(key)
+        self.max_changes = max_changes
+        self._folder = VersionedFolder(spark, path)
+
+    def exists(self) -> bool:
+        return any(self._folder.committed())
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name has been committed."""
+        labels = {f"{_SNAPSHOT}-{batch}", f"{_CHANGES}-{batch}"}
+        return any(self._folder.is_committed(version) for version in self._folder.started() if version.label in labels)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._newest_rows(self._layers())
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match `keys`, a table of some or all of the key columns."""
+        return self._newest_rows([_match(layer, keys, "left_semi") for layer in self._layers()])
+
+    def upsert(self, batch: str, rows: DataFrame) -> None:
+        """Insert or replace `rows`, which hold each key once. A batch that is already committed is ignored."""
+        if self.has_batch(batch):
+            return
+        depth = len(self._live_versions())
+        if depth > self.max_changes:
+            rows = self._newest_rows([rows, *self._layers()])
+        kind = _CHANGES if 0 < depth <= self.max_changes else _SNAPSHOT
+        with self._folder.new_version(f"{kind}-{batch}") as path:
+            rows.write.parquet(path)
+
+    def add(self, batch: str, increments: DataFrame) -> None:
+        """Add a batch's counts and sums, which are all columns but the key, to the stored ones."""
+        amounts = [F.sum(name).alias(name) for name in increments.columns if name not in self.key]
+        if self.exists():
+            increments = increments.unionByName(self.rows_for(increments.select(self.key)))
+        self.upsert(batch, increments.groupBy(self.key).agg(*amounts))
+
+    def _live_versions(self) -> list[Version]:
+        """Committed versions from the newest back to the last snapshot."""
+        versions = []
+        for version in self._folder.committed():
+            versions.append(version)
+            if version.label.startswith(_SNAPSHOT):
+                break
+        return versions
+
+    def _layers(self) -> list[DataFrame]:
+        reader = self.spark.read.schema(self.spark.read.parquet(self._folder.latest()).schema)
+        return [reader.parquet(version.path) for version in self._live_versions()]
+
+    def _newest_rows(self, layers: Sequence[DataFrame]) -> DataFrame:
+        *changes, snapshot = layers
+        if not changes:
+            return snapshot
+        aged = (layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(changes))
+        changed = (
+            reduce(DataFrame.unionByName, aged)
+            .groupBy(self.key)
+            .agg(F.min_by(F.struct(*snapshot.columns), "_age").alias("_row"))
+            .select("_row.*")
+        )
+        return _match(snapshot, changed.select(self.key), "left_anti").unionByName(changed)
+
+
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    wanted = keys.toDF(*(f"_key_{name}" for name in keys.columns))
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns], how)
