@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.quantiles import is_landmark, quantile, ranked_values
+from riskframe.operators.quantiles import is_near_cut, quantile, ranked_values
 from riskframe.operators.reshape import number_cells
 
 
@@ -43,7 +43,7 @@ def box_stats(df: DataFrame, groups: Sequence[str], column: str, reach: float =
     """
     values = ranked_values(df.dropna(subset=list(groups)), groups, column)
     boxes = (
-        values.where(is_landmark([4]))
+        values.where(is_near_cut([4]))
         .groupBy(*groups)
         .agg(quantile(1, 4).alias("q1"), quantile(2, 4).alias("median"), quantile(3, 4).alias("q3"))
     )

@@ -2,7 +2,7 @@
 
 Quantile k/d of m sorted values lies at position k(m - 1)/d, counted from 0 and linearly interpolated. Everything
 about a cut into d equal parts follows from its *landmarks*: the distinct values on either side of each such
-position, with the number of rows at and below them. A column has at most 2(d + 1) of those, however long it is.
+position, with the number of rows at and below them. A column has a few of those per cut, however long it is.
 """
 
 from collections import defaultdict
@@ -32,10 +32,10 @@ _COUNTS_SCHEMA = (
 _NULLS = -1
 
 
-def is_landmark(parts: Sequence[int]) -> Column:
-    """Whether the `n_rows` rows after `rows_before` lie next to a cut of `n_values` into any of the part counts."""
-    near_cut = "pmod((1 - rows_before) * {0}, greatest(n_values - 1, 1)) < (n_rows + 1) * {0}"
-    return F.expr(" OR ".join(near_cut.format(count) for count in parts))
+def is_near_cut(parts: Sequence[int], lead_in: str = "1") -> Column:
+    """Whether a cut into any of the part counts falls on a value's rows or on the `lead_in` rows before them."""
+    near = f"pmod(({lead_in} - rows_before) * {{0}}, greatest(n_values - 1, 1)) < (n_rows + {lead_in}) * {{0}}"
+    return F.expr(" OR ".join(near.format(count) for count in parts))
 
 
 def quantile(k: int | str, parts: int) -> Column:
@@ -111,7 +111,9 @@ def _find_landmarks(
         parents = {name: ranges[name].to_numpy() for name in ranges.column_names} | {"shift": shifts}
         count = partial(_count_cells, numbers=numbers, parents=parents, with_nulls=not found)
         cells = _locate_cells(summarize_blocks(df, scanned, count, _COUNTS_SCHEMA))
-        kept = cells.where(is_landmark(parts) | (F.col("siblings") <= few_values)).toArrow()
+        # A range's first cell is always kept, because it may follow a cut in the range before.
+        is_wanted = is_near_cut(parts, "previous_rows") | F.expr(f"previous_rows = 0 OR siblings <= {few_values}")
+        kept = cells.where(is_wanted).toArrow()
         is_open = pc.fill_null(pc.less(kept["low"], kept["high"]), False)
         found.append(kept.filter(pc.invert(is_open)))
         ranges = kept.filter(is_open).sort_by([("column_no", "ascending"), ("low", "ascending")])
@@ -177,8 +179,9 @@ def _locate_cells(counts: DataFrame) -> DataFrame:
     cells = counts.groupBy(
         "column_no", "parent", "parent_rows_before", "parent_events_before", "parent_n_values", "cell"
     ).agg(*map(F.expr, ("min(low) AS low", "max(high) AS high", "sum(n_rows) AS n_rows", "sum(events) AS events")))
-    in_parent = "PARTITION BY column_no, parent ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    so_far, whole = f"OVER ({in_parent} CURRENT ROW)", f"OVER ({in_parent} UNBOUNDED FOLLOWING)"
+    in_parent = "PARTITION BY column_no, parent ORDER BY low"
+    so_far = f"OVER ({in_parent} ROWS UNBOUNDED PRECEDING)"
+    whole = f"OVER ({in_parent} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return cells.selectExpr(
         "column_no",
         "low",
@@ -189,4 +192,5 @@ def _locate_cells(counts: DataFrame) -> DataFrame:
         f"parent_events_before + sum(events) {so_far} - events AS events_before",
         f"greatest(parent_n_values, sum(IF(parent = {_NULLS}, 0, n_rows)) {whole}) AS n_values",
         f"count(*) {whole} AS siblings",
+        f"lag(n_rows, 1, 0) OVER ({in_parent}) AS previous_rows",
     )
