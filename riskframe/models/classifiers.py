@@ -28,9 +28,9 @@ class Classifier:
         """The weight of a row of class 0 and of class 1."""
         return 1.0, 1.0
 
-    def trees_per_pass(self) -> int:
-        """How many trees one pass over the rows works on. Heavier passes are worth more tasks."""
-        return 1
+    def fewest_rows_per_task(self) -> int:
+        """A fit makes hundreds of passes, and a smaller task than this costs more to schedule than to run."""
+        return 20_000
 
     def host(self, grid: Sequence["Classifier"]) -> "Classifier":
         """The setting of the grid whose fitted model contains this one's, so that only the host has to be fitted."""
@@ -48,7 +48,6 @@ class Logistic(Classifier):
     penalty: str = "l2"
     c: float = 1
     max_iter: int = 100
-    tolerance: float = 1e-6
 
     def estimator(self, classes: ClassCounts) -> LogisticRegression:
         return LogisticRegression(
@@ -57,7 +56,6 @@ class Logistic(Classifier):
             elasticNetParam={"l1": 1.0, "l2": 0.0}[self.penalty],
             standardization=False,
             maxIter=self.max_iter,
-            tol=self.tolerance,
         )
 
 
@@ -113,8 +111,9 @@ class Forest(Classifier):
             numTrees=self.n_trees, maxDepth=self.max_depth, weightCol="weight", cacheNodeIds=True, seed=self.seed
         )
 
-    def trees_per_pass(self) -> int:
-        return self.n_trees
+    def fewest_rows_per_task(self) -> int:
+        # A pass serves all trees, so small tasks pay off until their per-node statistics outweigh their rows.
+        return max(2000, 5 * 2**self.max_depth)
 
     def host(self, grid: Sequence["Forest"]) -> "Forest":
         return replace(

@@ -23,9 +23,7 @@ from riskframe.sources.storage import materialize
 
 DECISION_THRESHOLD = 0.5
 
-# A fit makes hundreds of passes. Below the first size a task costs more to schedule than to run; the second
-# (128 MB) keeps cached partitions moderate.
-_FEWEST_CELLS_PER_TASK = 2_000_000
+# Keeps the partitions that MLlib caches at about 128 MB.
 _MOST_CELLS_PER_TASK = 16_000_000
 
 # Tells MLlib that there are two classes even when the rows hold only one.
@@ -79,9 +77,9 @@ class Recipe:
             features = [row.column_name for row in best.orderBy("place").collect()]
             points = wide.withColumn("vector", as_array(features))
         label, vector = F.col("label").alias("label", metadata=_BINARY_LABEL), array_to_vector("vector")
-        tasks = _task_count(df, classes.total * len(features))
+        tasks = _task_count(df, classes.total, len(features), Classifier())
         rows = materialize(_laid_out(points.select("id", label, vector.alias("features")), tasks))
-        return TrainingSet(rows, classes, real_classes, features, preparation)
+        return TrainingSet(rows, tasks, classes, real_classes, features, preparation)
 
     def points(self, prepared: DataFrame) -> DataFrame:
         """Prepared rows as `id`, `label` and `vector`."""
@@ -97,6 +95,7 @@ class TrainingSet:
     """Stored rows that any number of classifiers can be fitted on. `real_classes` leaves synthetic rows out."""
 
     rows: DataFrame
+    tasks: int
     classes: ClassCounts
     real_classes: ClassCounts
     features: list[str]
@@ -111,9 +110,8 @@ class TrainingSet:
         """The bare MLlib model."""
         nonevent_weight, event_weight = classifier.class_weights(self.classes)
         weight = F.when(F.col("label") == 1, event_weight).otherwise(nonevent_weight)
-        cells = self.classes.total * len(self.features)
-        tasks = _task_count(self.rows, cells, classifier.trees_per_pass())
-        rows = self.rows if tasks == _task_count(self.rows, cells) else _laid_out(self.rows, tasks)
+        tasks = _task_count(self.rows, self.classes.total, len(self.features), classifier)
+        rows = self.rows if tasks == self.tasks else _laid_out(self.rows, tasks)
         return classifier.estimator(self.classes).fit(rows.withColumn("weight", weight))
 
     def fit(self, classifier: Classifier) -> PipelineModel:
@@ -136,9 +134,10 @@ class ModelParts:
         return cls(PipelineModel(preparation), vector.state, classifier, PipelineModel([vector, classifier, decision]))
 
 
-def _task_count(df: DataFrame, cells: int, trees_per_pass: int = 1) -> int:
-    worthwhile = math.ceil(cells * trees_per_pass / _FEWEST_CELLS_PER_TASK)
-    return max(min(worthwhile, df.sparkSession.sparkContext.defaultParallelism), math.ceil(cells / _MOST_CELLS_PER_TASK))
+def _task_count(df: DataFrame, n_rows: int, width: int, classifier: Classifier) -> int:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(math.ceil(n_rows / classifier.fewest_rows_per_task()), cores)
+    return max(worthwhile, math.ceil(n_rows * width / _MOST_CELLS_PER_TASK))
 
 
 def _laid_out(rows: DataFrame, tasks: int) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators.joins import broadcast_if_small
 from riskframe.operators.quantiles import is_near_cut, quantile, ranked_values
 from riskframe.operators.reshape import number_cells
 
@@ -52,7 +53,7 @@ def box_stats(df: DataFrame, groups: Sequence[str], column: str, reach: float =
     # Grouping by the side of the fence first leaves Spark free to split a large group's part of the join.
     sides = (
         values.select(*groups, "value", "n_rows")
-        .join(boxes, list(groups))
+        .join(broadcast_if_small(boxes), list(groups))
         .groupBy(F.struct(*boxes.columns).alias("box"), is_inside.alias("inside"))
         .agg(F.sum("n_rows").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
     )
@@ -81,7 +82,7 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], groups: Sequence[str
     distance = (F.col("x") - F.col("value")) / F.col("bandwidth")
     kernel = F.exp(-0.5 * distance * distance) / (F.col("bandwidth") * math.sqrt(2 * math.pi))
     return (
-        cells.join(curves, keys)
+        cells.join(broadcast_if_small(curves), keys)
         .withColumn("x", F.expr(f"explode(sequence({grid[0]}, {grid[-1]}, {grid.step}))"))
         .groupBy(*keys, "x")
         .agg(F.max("bandwidth").alias("bandwidth"), F.avg(kernel).alias("density"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.scalar import position_in
 from riskframe.functions.sql_text import array_of, literal, quote
-from riskframe.operators.columns import rewrite
+from riskframe.operators.columns import other_columns
 from riskframe.operators.fitted import FittedStep
 from riskframe.operators.reshape import explode_columns, small_table, text_cells
 
@@ -40,6 +40,11 @@ class Indicator(NamedTuple):
         """SQL that is true for the level and false for all else, null included."""
         return f"({quote(self.column)} <=> {literal(self.level)})"
 
+    @property
+    def projection(self) -> str:
+        """SQL that selects the indicator as a 0/1 column."""
+        return f"int{self.condition} AS {quote(self.stored_name)}"
+
 
 def learn_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The non-null levels of each column in code-point order, from one scan."""
@@ -77,8 +82,8 @@ class OneHotModel(FittedStep):
         return matches.select(*keep, *known.columns)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        flags = {indicator.stored_name: f"int{indicator.condition}" for indicator in self.indicators}
-        return rewrite(df, flags, drop=self.state)
+        kept = map(quote, other_columns(df, self.state))
+        return df.selectExpr(*kept, *(indicator.projection for indicator in self.indicators))
 
 
 def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> OneHotModel:

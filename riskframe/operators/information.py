@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.scalar import digamma
 from riskframe.operators.binning import bin_contents, landmark_bin, with_distinct_count
-from riskframe.operators.columns import text_columns
-from riskframe.operators.encoding import OneHotModel
+from riskframe.operators.columns import other_columns, text_columns
 from riskframe.operators.evidence import level_counts
 from riskframe.operators.profiling import ClassCounts, class_counts
 from riskframe.operators.quantiles import column_landmarks
@@ -39,17 +38,19 @@ def binned_information(df: DataFrame, columns: Sequence[str], label: str, bins:
     return _information(all_bins, class_counts(df, label))
 
 
-def indicator_information(df: DataFrame, encoder: OneHotModel, label: str) -> DataFrame:
-    """`n_bins` and `mi` of each indicator that `encoder` learned from `df`, without building the wide table."""
+def indicator_information(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """`mi` of the 0/1 indicator of each level but a column's first, from level counts and without encoding.
+
+    `column_name` is the indicator's feature name; `source` and `level` say what it indicates.
+    """
     classes = class_counts(df, label)
-    ones = (
-        encoder.active_indicators(df, [label])
-        .groupBy("column_name", "level")
-        .agg(F.count("*").alias("n"), F.sum(label).alias("e"))
-    )
-    bins = ones.selectExpr(
+    levels = materialize(level_counts(df, columns, label).dropna())
+    firsts = levels.groupBy("column_name").agg(F.min("level").alias("level"))
+    bins = levels.join(F.broadcast(firsts), ["column_name", "level"], "left_anti").selectExpr(
         "concat(column_name, '_', level) AS column_name",
-        f"stack(2, n, e, {classes.total} - n, {classes.events} - e) AS (n_rows, events)",
+        "column_name AS source",
+        "level",
+        f"stack(2, n_rows, events, {classes.total} - n_rows, {classes.events} - events) AS (n_rows, events)",
     )
     return _information(bins.where("n_rows > 0"), classes)
 
@@ -59,7 +60,7 @@ def _information(bins: DataFrame, classes: ClassCounts) -> DataFrame:
         f"IF({joint} > 0, {joint} * ln(double({joint}) * {classes.total} / (double(n_rows) * {in_class})), 0D)"
         for joint, in_class in (("events", classes.events), ("(n_rows - events)", classes.nonevents))
     )
-    return bins.groupBy("column_name").agg(
+    return bins.groupBy(other_columns(bins, ["n_rows", "events"])).agg(
         F.count("*").cast("int").alias("n_bins"), F.expr(f"greatest(0D, sum({terms}) / sum(n_rows)) AS mi")
     )
 

@@ -7,12 +7,28 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import quote
 from riskframe.operators.columns import other_columns, rewrite
+from riskframe.sources.storage import materialize
+
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure a join side, and mark it for broadcast only if it is small.
+
+    Spark cannot size an aggregate in advance, so it would shuffle the large side before finding that out.
+    """
+    stored = materialize(df)
+    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def attach_features(entities: DataFrame, rollups: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-join tables with one row per key, and fill nulls with 0 in the joined columns only."""
+    """Left-join tables with one row per key, and fill nulls with 0 in the joined columns only.
+
+    Every join copies the whole row, so the narrowest rollups go first.
+    """
     joined = entities
-    for rollup in rollups:
+    for rollup in sorted(rollups, key=lambda table: len(table.columns)):
         joined = joined.join(rollup, key, "left")
     attached = other_columns(joined, set(entities.columns))
     return rewrite(joined, {name: f"coalesce({quote(name)}, 0)" for name in attached})

@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,23 @@ def summarize_blocks(
     return df.select(as_array(columns).alias("row")).mapInArrow(run, schema)
 
 
+def sum_blocks(
+    df: DataFrame, columns: Sequence[str], sums: Callable[[np.ndarray], Iterable[tuple[int, np.ndarray]]]
+) -> dict[int, np.ndarray]:
+    """Add up, slot by slot, the arrays that `sums` yields for each block of rows, and collect the flattened totals.
+
+    The number and size of the slots must not depend on the number of rows.
+    """
+
+    def partials(block: np.ndarray) -> Iterator[dict]:
+        for slot, values in sums(block):
+            yield {"slot": [int(slot)], "sums": to_arrays(np.reshape(values, (1, -1)))}
+
+    total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+    merged = summarize_blocks(df, columns, partials, "slot long, sums array<double>").groupBy("slot").agg(total).toArrow()
+    return dict(sorted(zip(merged["slot"].to_pylist(), merged["sums"].to_numpy())))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     pending = []
     for batch in batches:

@@ -18,7 +18,7 @@ from riskframe.functions.lending import age_in_days, age_in_years, is_male, loan
 from riskframe.functions.scalar import first_match, gap_to_mean, is_true, map_values
 from riskframe.operators.columns import numeric_columns, prefix_columns
 from riskframe.operators.distributions import box_stats
-from riskframe.operators.joins import lookup_join
+from riskframe.operators.joins import broadcast_if_small, lookup_join
 from riskframe.operators.range_totals import totals_up_to
 from riskframe.operators.ranking import with_places
 from riskframe.operators.reshape import number_cells, small_table, text_cells
@@ -132,7 +132,7 @@ def cohort_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = text_cells(members, BREAKDOWN_ATTRIBUTES, PROFILE).dropna().withColumnRenamed("column_name", "attribute")
     groups = [*COHORT, "attribute", "level"]
     # A profile asks only about the levels whose youngest member it includes, so every question has an answer.
-    levels = cells.groupBy(groups).agg(F.min(AGE).alias("youngest"))
+    levels = broadcast_if_small(cells.groupBy(groups).agg(F.min(AGE).alias("youngest")))
     questions = forms.select(*PROFILE).distinct().join(levels, list(COHORT)).where(F.col("youngest") <= F.col(AGE))
     counts, sizes = together(
         lambda: totals_up_to(cells, questions, groups, AGE, {"n_clients": F.lit(1)}),

@@ -7,20 +7,20 @@ synthetic rows and the model are all learned from the others.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.classifiers import Boosted, Classifier, Forest, Logistic
-from riskframe.models.training import Recipe, TrainingSet
+from riskframe.models.converged_logistic import fit_to_convergence
+from riskframe.models.training import Recipe
 from riskframe.models.tuning import cross_predict, grid_search, settings_grid
 from riskframe.operators import metrics
 from riskframe.operators.columns import numeric_columns, project
 from riskframe.operators.profiling import class_counts
 from riskframe.operators.reshape import small_table
 from riskframe.operators.sampling import with_holdout
+from riskframe.operators.scaling import fit_fill_and_scale
 from riskframe.session import concurrently
 from riskframe.sources.catalog import APPLICANT, IDENTITY, TARGET, Catalog
 from riskframe.sources.outputs import Outputs
@@ -88,26 +88,20 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `objective` is the summed log loss plus the penalty. With only one class there is nothing to fit.
     """
-    train = Catalog(spark, data_dir).train()
-    rows = []
+    train = Catalog(spark, data_dir).train(spread=True)
+    features, penalties = numeric_columns(train, IDENTITY), ("l1", "l2")
+    fits = []
     if min(class_counts(train, TARGET)):
-        training = numeric_recipe(train).training_set(train, oversample=False)
-        for fit in concurrently(lambda penalty: _coefficient_rows(training, penalty), ["l1", "l2"]):
-            rows += fit
+        scaled = materialize(project(fit_fill_and_scale(train, features).transform(train), [*features, TARGET]))
+        fits = concurrently(lambda penalty: fit_to_convergence(scaled, features, TARGET, penalty), penalties)
+    rows = [
+        (penalty, feature, coefficient, fit.objective)
+        for penalty, fit in zip(penalties, fits)
+        for feature, coefficient in {"intercept": fit.intercept, **fit.coefficients}.items()
+    ]
     return small_table(spark, rows, "penalty string, feature string, coefficient double, objective double")
 
 
-def _coefficient_rows(training: TrainingSet, penalty: str) -> list[tuple]:
-    model = training.fit_classifier(Logistic(penalty=penalty, max_iter=1000))
-    weights = model.coefficients.toArray()
-    wrong_way = vector_to_array("rawPrediction")[1] * (1 - 2 * F.col("label"))
-    log_loss = F.greatest(wrong_way, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong_way)))
-    loss = model.transform(training.rows).select(F.sum(log_loss)).first()[0]
-    objective = loss + (np.abs(weights).sum() if penalty == "l1" else weights @ weights / 2)
-    coefficients = [("intercept", model.intercept), *zip(training.features, weights)]
-    return [(penalty, feature, coefficient, objective) for feature, coefficient in coefficients]
-
-
 def balanced_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a logistic model on oversampled applicants and score everyone. Reports the `holdout_quality`."""
     scores = materialize(Experiment.load(spark, data_dir).scores(replace(FAMILIES["logistic"], max_iter=50)))

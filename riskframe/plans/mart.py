@@ -14,7 +14,7 @@ from riskframe.operators.joins import attach_features
 from riskframe.operators.reshape import for_each_table, number_cells, union_all
 from riskframe.plans.encodings import fit_answer_encoder
 from riskframe.session import concurrently, together
-from riskframe.sources.catalog import APPLICANT, IDENTITY, Catalog, stack_sides
+from riskframe.sources.catalog import APPLICANT, IDENTITY, Catalog
 from riskframe.sources.outputs import Outputs
 
 CLOSED_LOAN = Indicator("credit_active", "Closed")
@@ -100,26 +100,25 @@ def roll_up_histories(catalog: Catalog) -> list[Features]:
     return concurrently(lambda history: roll_up_history(history, catalog.table(history.table)), HISTORIES)
 
 
-def with_histories(applicants: Features, histories: Sequence[Features]) -> Features:
+def with_histories(applicants: DataFrame, histories: Sequence[Features]) -> Features:
     """Join the rollups on. They are all partitioned by applicant already, and no history gives 0."""
-    parts = [applicants, *histories]
     return Features(
-        attach_features(applicants.table, [history.table for history in histories], APPLICANT),
-        [name for part in parts for name in part.measures],
-        {name: feature for part in parts for name, feature in part.levels.items()},
+        attach_features(applicants, [history.table for history in histories], APPLICANT),
+        [name for history in histories for name in history.measures],
+        {name: feature for history in histories for name, feature in history.levels.items()},
     )
 
 
 def write_mart(catalog: Catalog, outputs: Outputs) -> Features:
     """Store the all-numeric modelling table as `mart`, and the verbatim names of its level columns beside it."""
-    sides = catalog.sides()
-    encoder, histories = together(lambda: fit_answer_encoder(sides["train"]), lambda: roll_up_histories(catalog))
+    encoder, histories = together(lambda: fit_answer_encoder(catalog.train()), lambda: roll_up_histories(catalog))
+    mart = with_histories(catalog.applicants(spread=True), histories)
+    # Encoding doubles the width, so it comes after the shuffle.
     derived = {**yes_no_flags(), "days_employed": days_employed(), **affordability_features()}
-    answers = encoder.transform(stack_sides(**sides).withColumns(derived))
-    levels = {indicator.stored_name: indicator.feature for indicator in encoder.indicators}
-    mart = with_histories(Features(answers, list(derived), levels), histories)
-    outputs.report("mart_levels", mart.levels)
-    return Features(outputs.write("mart", mart.table), mart.measures, mart.levels)
+    encoded = encoder.transform(mart.table.withColumns(derived))
+    levels = {indicator.stored_name: indicator.feature for indicator in encoder.indicators} | mart.levels
+    outputs.report("mart_levels", levels)
+    return Features(outputs.write("mart", encoded), [*derived, *mart.measures], levels)
 
 
 def applicant_feature_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
