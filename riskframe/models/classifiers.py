@@ -6,7 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.models.trees import TreeEnsemble
 from riskframe.operators.matrices import map_rows
@@ -28,6 +29,10 @@ class Classifier:
         """The weight of a row of class 0 and of class 1."""
         return 1.0, 1.0
 
+    def label(self) -> Column:
+        """The label as the estimator needs it."""
+        return F.col("label")
+
     def fewest_rows_per_task(self) -> int:
         """A fit makes hundreds of passes, and a smaller task than this costs more to schedule than to run."""
         return 20_000
@@ -111,6 +116,10 @@ class Forest(Classifier):
             numTrees=self.n_trees, maxDepth=self.max_depth, weightCol="weight", cacheNodeIds=True, seed=self.seed
         )
 
+    def label(self) -> Column:
+        # Without this, a forest that saw only class 0 would have no probability for class 1.
+        return F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+
     def fewest_rows_per_task(self) -> int:
         # A pass serves all trees, so small tasks pay off until their per-node statistics outweigh their rows.
         return max(2000, 5 * 2**self.max_depth)

@@ -26,9 +26,6 @@ DECISION_THRESHOLD = 0.5
 # Keeps the partitions that MLlib caches at about 128 MB.
 _MOST_CELLS_PER_TASK = 16_000_000
 
-# Tells MLlib that there are two classes even when the rows hold only one.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 class FeatureVector(FittedStep):
     """Adds the MLlib vector `features` from the listed columns."""
@@ -76,9 +73,8 @@ class Recipe:
             best = most_informative(binned_information(wide, features, "label"), self.keep_best)
             features = [row.column_name for row in best.orderBy("place").collect()]
             points = wide.withColumn("vector", as_array(features))
-        label, vector = F.col("label").alias("label", metadata=_BINARY_LABEL), array_to_vector("vector")
         tasks = _task_count(df, classes.total, len(features), Classifier())
-        rows = materialize(_laid_out(points.select("id", label, vector.alias("features")), tasks))
+        rows = materialize(_laid_out(points.select("id", "label", array_to_vector("vector").alias("features")), tasks))
         return TrainingSet(rows, tasks, classes, real_classes, features, preparation)
 
     def points(self, prepared: DataFrame) -> DataFrame:
@@ -112,7 +108,7 @@ class TrainingSet:
         weight = F.when(F.col("label") == 1, event_weight).otherwise(nonevent_weight)
         tasks = _task_count(self.rows, self.classes.total, len(self.features), classifier)
         rows = self.rows if tasks == self.tasks else _laid_out(self.rows, tasks)
-        return classifier.estimator(self.classes).fit(rows.withColumn("weight", weight))
+        return classifier.estimator(self.classes).fit(rows.select("features", classifier.label(), weight.alias("weight")))
 
     def fit(self, classifier: Classifier) -> PipelineModel:
         """Preparation and classifier as one model, which can be saved and loaded as a whole."""

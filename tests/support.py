@@ -1,5 +1,7 @@
 """Helpers shared by the tests."""
 
+import contextlib
+import io
 import os
 from pathlib import Path
 
@@ -43,3 +45,33 @@ def auc_of(labels: pd.Series, scores: pd.Series) -> float:
     """The area under the ROC curve, from average ranks."""
     events = labels.sum()
     return (scores.rank()[labels == 1].sum() - events * (events + 1) / 2) / (events * (len(labels) - events))
+
+
+def read_pandas(data_dir: str, table: str = "application_train") -> pd.DataFrame:
+    return pd.read_parquet(f"{data_dir}/{table}.parquet")
+
+
+def rows_of(df: DataFrame) -> list[tuple]:
+    """The rows as plain tuples in rising order, nulls first."""
+    return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def standardised(features: pd.DataFrame) -> pd.DataFrame:
+    """Median-filled columns with mean 0 and population deviation 1; constant and empty ones are 0."""
+    filled = features.astype(float).fillna(features.median()).fillna(0)
+    return (filled - filled.mean()) / filled.std(ddof=0).where(filled.nunique() > 1, 1)
+
+
+def pairwise_distances(points: pd.DataFrame) -> pd.DataFrame:
+    """Euclidean distances between all rows; a row is infinitely far from itself."""
+    values = points.to_numpy()
+    distances = np.stack([np.linalg.norm(values - row, axis=1) for row in values])
+    np.fill_diagonal(distances, np.inf)
+    return pd.DataFrame(distances, points.index, points.index)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
