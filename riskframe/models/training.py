@@ -108,7 +108,8 @@ class TrainingSet:
         weight = F.when(F.col("label") == 1, event_weight).otherwise(nonevent_weight)
         tasks = _task_count(self.rows, self.classes.total, len(self.features), classifier)
         rows = self.rows if tasks == self.tasks else _laid_out(self.rows, tasks)
-        return classifier.estimator(self.classes).fit(rows.select("features", classifier.label(), weight.alias("weight")))
+        weighted = rows.select("features", classifier.label(), weight.alias("weight"))
+        return classifier.estimator(self.classes).fit(weighted)
 
     def fit(self, classifier: Classifier) -> PipelineModel:
         """Preparation and classifier as one model, which can be saved and loaded as a whole."""

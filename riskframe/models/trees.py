@@ -68,4 +68,6 @@ def export_trees(model: GBTClassificationModel | RandomForestClassificationModel
     )
     # MLlib's boosting margin is half the log odds.
     value = 2 * np.array(model.treeWeights)[nodes["tree"]] * nodes["value"] if is_boosted else nodes["value"]
-    return TreeEnsemble(roots, nodes["feature"], nodes["threshold"], left, right, value, nodes["cover"], model.getMaxDepth())
+    return TreeEnsemble(
+        roots, nodes["feature"], nodes["threshold"], left, right, value, nodes["cover"], model.getMaxDepth()
+    )

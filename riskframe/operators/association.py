@@ -154,7 +154,8 @@ def cramers_v(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"uncorrected * IF(levels_a = 2 AND levels_b = 2, {yates}, 1) AS chi_square",
         f"least({freedom_a}, {freedom_b}) AS freedom",
     )
-    pairs = small_table(df.sparkSession, combinations_with_replacement(sorted(columns), 2), "col_a string, col_b string")
+    every_pair = combinations_with_replacement(sorted(columns), 2)
+    pairs = small_table(df.sparkSession, every_pair, "col_a string, col_b string")
     strength = "greatest(0, chi_square / n - (levels_a - 1) * (levels_b - 1) / (n - 1))"
     return pairs.join(tested, ["col_a", "col_b"], "left").selectExpr(
         "inline(array_distinct(array(struct(col_a, col_b), named_struct('col_a', col_b, 'col_b', col_a))))",

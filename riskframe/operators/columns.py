@@ -18,6 +18,12 @@ def text_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     return _columns_of_type(df, (StringType,), exclude)
 
 
+def split_by_type(df: DataFrame, columns: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The given columns that are not text, and those that are."""
+    is_text = set(text_columns(df))
+    return [name for name in columns if name not in is_text], [name for name in columns if name in is_text]
+
+
 def _columns_of_type(df: DataFrame, types: tuple[type, ...], exclude: Collection[str] = ()) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, types) and field.name not in exclude]
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.binning import bin_contents, landmark_bin, with_distinct_count
-from riskframe.operators.columns import text_columns
+from riskframe.operators.columns import split_by_type
 from riskframe.operators.profiling import ClassCounts, class_counts
 from riskframe.operators.quantiles import column_landmarks
 from riskframe.operators.ranking import running_totals
@@ -85,11 +85,11 @@ def evidence_table(df: DataFrame, columns: Sequence[str], label: str, max_bins:
 
     Bins of text variables have a `level`; those of numeric ones have the observed `min_value` and `max_value`.
     """
-    is_text = set(text_columns(df))
+    numbers, texts = split_by_type(df, columns)
     searches = []
-    if numbers := [name for name in columns if name not in is_text]:
+    if numbers:
         searches.append(partial(monotonic_bins, df, numbers, label, max_bins))
-    if texts := [name for name in columns if name in is_text]:
+    if texts:
         searches.append(partial(level_bins, df, texts, label))
     classes, *found = together(partial(class_counts, df, label), *searches)
     bins = materialize(_with_weights(union_all([small_table(df.sparkSession, [], _BIN_SCHEMA), *found]), classes))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.scalar import digamma
 from riskframe.operators.binning import bin_contents, landmark_bin, with_distinct_count
-from riskframe.operators.columns import other_columns, text_columns
+from riskframe.operators.columns import other_columns, split_by_type
 from riskframe.operators.evidence import level_counts
 from riskframe.operators.profiling import ClassCounts, class_counts
 from riskframe.operators.quantiles import column_landmarks
@@ -24,16 +24,12 @@ def binned_information(df: DataFrame, columns: Sequence[str], label: str, bins:
     Text, and numbers with at most `bins` distinct values, get one bin per value. Other numbers are cut at exact
     quantiles. Null is one more bin.
     """
-    is_text = set(text_columns(df))
-    counts = []
-    if numbers := [name for name in columns if name not in is_text]:
+    numbers, texts = split_by_type(df, columns)
+    counts = [level_counts(df, texts, label)]
+    if numbers:
         landmarks = with_distinct_count(column_landmarks(df, numbers, [bins], label, few_values=bins))
-        bin_id = f"CASE WHEN isnull(value) THEN -1 WHEN n_distinct <= {bins} THEN rows_before"
-        counts.append(
-            landmarks.groupBy("column_name", F.expr(f"{bin_id} ELSE {landmark_bin(bins)} END")).agg(*bin_contents())
-        )
-    if texts := [name for name in columns if name in is_text]:
-        counts.append(level_counts(df, texts, label))
+        bin_id = f"IF(isnull(value), -1, IF(n_distinct <= {bins}, rows_before, {landmark_bin(bins)}))"
+        counts.append(landmarks.groupBy("column_name", F.expr(bin_id)).agg(*bin_contents()))
     all_bins = union_all(part.select("column_name", "n_rows", "events") for part in counts)
     return _information(all_bins, class_counts(df, label))
 

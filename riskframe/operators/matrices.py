@@ -77,7 +77,8 @@ def sum_blocks(
             yield {"slot": [int(slot)], "sums": to_arrays(np.reshape(values, (1, -1)))}
 
     total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
-    merged = summarize_blocks(df, columns, partials, "slot long, sums array<double>").groupBy("slot").agg(total).toArrow()
+    blocks = summarize_blocks(df, columns, partials, "slot long, sums array<double>")
+    merged = blocks.groupBy("slot").agg(total).toArrow()
     return dict(sorted(zip(merged["slot"].to_pylist(), merged["sums"].to_numpy())))
 
 

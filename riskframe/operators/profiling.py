@@ -93,15 +93,11 @@ def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The exact profile of every column: counts for all, and mean, deviation and quartiles for numbers."""
-    with_numbers = {name: table for name, table in tables.items() if numeric_columns(table)}
-    with_text = {name: table for name, table in tables.items() if text_columns(table)}
-    summaries = []
-    if with_numbers:
+    cells = for_each_table(tables, lambda table: text_cells(table, text_columns(table)))
+    counts = ("count(*) AS n_rows", "count(*) - count(level) AS n_nulls", "count(DISTINCT level) AS n_distinct")
+    summaries = [cells.groupBy(_TABLE_COLUMN).agg(*map(F.expr, counts))]
+    if with_numbers := {name: table for name, table in tables.items() if numeric_columns(table)}:
         summaries.append(_number_summaries(with_numbers).join(_quartiles(with_numbers), _TABLE_COLUMN))
-    if with_text:
-        cells = for_each_table(with_text, lambda table: text_cells(table, text_columns(table)))
-        counts = ("count(*) AS n_rows", "count(*) - count(level) AS n_nulls", "count(DISTINCT level) AS n_distinct")
-        summaries.append(cells.groupBy(_TABLE_COLUMN).agg(*map(F.expr, counts)))
     described = column_inventory(tables).join(union_all(summaries), _TABLE_COLUMN, "left")
     return described.fillna(0, ["n_rows", "n_nulls", "n_distinct"])
 
@@ -176,6 +172,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
 
 def class_shares(df: DataFrame, label: str) -> DataFrame:
     """Per class: `n_rows`, `share`, the `balanced_weight` that equalises classes, and largest over smallest class."""
+    # The window sees one row per class.
     n_rows, classes = F.col("n_rows"), Window.partitionBy()
     total = F.sum(n_rows).over(classes)
     return (

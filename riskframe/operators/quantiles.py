@@ -99,7 +99,8 @@ def _find_landmarks(
     """Radix selection: count rows per value range, keep the ranges that hold a landmark, and split those again.
 
     Two scans suffice for millions of rows and about four for hundreds of billions. Only the kept ranges are
-    collected, and their number depends on `parts` and `few_values` alone.
+    collected, and their number depends on `parts` and `few_values` alone. Every scan must see the same values, so
+    the result of a floating-point aggregation has to be stored first.
     """
     everything = {"low": -np.inf, "high": np.inf, "rows_before": 0, "events_before": 0, "n_values": 0}
     ranges = pa.Table.from_pylist([{"column_no": number, **everything} for number in range(len(columns))])

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskframe.functions.sql_text import array_of, literal, quote
-from riskframe.operators.columns import text_columns
+from riskframe.operators.columns import split_by_type
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -33,12 +33,11 @@ def explode_columns(
     df: DataFrame, names: Sequence[str], values: Mapping[str, Sequence[str]], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per input row and name: `keep`, `column_name`, and from each list in `values` that name's expression."""
-    if not names:
-        raise ValueError("There are no columns to work on")
     kept = [quote(name) for name in keep]
     first, *others = values
+    arrays = (f"{array_of(expressions)} AS _{output}" for output, expressions in values.items())
     return (
-        df.selectExpr(*kept, *(f"{array_of(expressions)} AS _{output}" for output, expressions in values.items()))
+        df.selectExpr(*kept, *arrays)
         # The outer form spares the optimizer's emptiness filter, which would build the array twice.
         .selectExpr(*kept, *(f"_{output}" for output in others), f"posexplode_outer(_{first}) AS (_no, {first})")
         .selectExpr(
@@ -52,27 +51,25 @@ def explode_columns(
 
 def number_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """`keep`, `column_name` and `value` (double) for every cell of the columns, nulls included."""
-    return explode_columns(df, columns, {"value": [f"double({quote(name)})" for name in columns]}, keep)
+    return _cells_as(df, columns, "value", "double", keep)
 
 
 def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """`keep`, `column_name` and `level` (string) for every cell of the columns, nulls included."""
-    return explode_columns(df, columns, {"level": [f"string({quote(name)})" for name in columns]}, keep)
+    return _cells_as(df, columns, "level", "string", keep)
+
+
+def _cells_as(df: DataFrame, columns: Sequence[str], output: str, data_type: str, keep: Sequence[str]) -> DataFrame:
+    if not columns:
+        return explode_columns(df.limit(0), [""], {output: [f"{data_type}(NULL)"]}, keep)
+    return explode_columns(df, columns, {output: [f"{data_type}({quote(name)})" for name in columns]}, keep)
 
 
 def mixed_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """`keep`, `column_name`, `number_value` and `text_value` for every cell; the value of the other type is null."""
-    text = set(text_columns(df))
-    strings = [name for name in columns if name in text]
-    numbers = [name for name in columns if name not in text]
-    parts = []
-    if numbers:
-        cells = number_cells(df, numbers, keep).withColumnRenamed("value", "number_value")
-        parts.append(cells.selectExpr("*", "string(NULL) AS text_value"))
-    if strings:
-        cells = text_cells(df, strings, keep)
-        parts.append(cells.selectExpr("* EXCEPT (level)", "double(NULL) AS number_value", "level AS text_value"))
-    return union_all(parts)
+    numbers, texts = split_by_type(df, columns)
+    cells = union_all([number_cells(df, numbers, keep), text_cells(df, texts, keep)])
+    return cells.withColumnsRenamed({"value": "number_value", "level": "text_value"})
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

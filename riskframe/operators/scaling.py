@@ -17,7 +17,8 @@ class ScaleModel(FittedStep):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         scaled = {
-            name: f"(double({quote(name)}) - {literal(mean)}) / {literal(std)}" for name, (mean, std) in self.state.items()
+            name: f"(double({quote(name)}) - {literal(mean)}) / {literal(std)}"
+            for name, (mean, std) in self.state.items()
         }
         return rewrite(df, scaled)
 

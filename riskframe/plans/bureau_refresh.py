@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from riskframe.functions.scalar import first_match
 from riskframe.operators.rollups import roll_up
 from riskframe.plans.mart import DEBT_RATIOS
+from riskframe.sources.batch_tables import KeyedTable
 from riskframe.sources.catalog import APPLICANT
-from riskframe.sources.keyed_table import KeyedTable
 
 _AMOUNTS = ("amt_credit_sum", "amt_credit_sum_debt", "amt_credit_sum_overdue")
 
@@ -40,12 +40,16 @@ class BureauFeatureStore:
         first_delivery = F.lit(delivery)
         if self._features.exists():
             known = self._features.rows_for(touched).select(APPLICANT, "first_delivery")
-            changed, first_delivery = changed.join(known, APPLICANT, "left"), F.coalesce("first_delivery", first_delivery)
+            changed = changed.join(known, APPLICANT, "left")
+            first_delivery = F.coalesce("first_delivery", first_delivery)
         stamps = {"first_delivery": first_delivery, "last_delivery": F.lit(delivery)}
         self._features.upsert(delivery, changed.withColumns(stamps))
 
     def read(self, latest_delivery: str) -> DataFrame:
         """The features, with `merge_state`: whether the latest delivery inserted, updated or left the applicant."""
-        states = [(F.col("first_delivery") == latest_delivery, "inserted"), (F.col("last_delivery") == latest_delivery, "updated")]
+        states = [
+            (F.col("first_delivery") == latest_delivery, "inserted"),
+            (F.col("last_delivery") == latest_delivery, "updated"),
+        ]
         described = self._features.read().withColumn("merge_state", first_match(states, "unchanged"))
         return described.drop("first_delivery", "last_delivery")

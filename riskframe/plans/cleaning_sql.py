@@ -6,7 +6,8 @@ from riskframe.plans.shared_sql import APPLICANTS, NUMBERS, TEXTS, TRAIN_CELLS,
 _CELLS = all_cells(APPLICANTS, NUMBERS, TEXTS, "side, sk_id_curr, target")
 
 SELECT_COLUMNS_BY_PROFILE = f"""
-SELECT column_name, count(DISTINCT value) + count(DISTINCT level) AS n_distinct, column_name IN {tuple(TEXTS)} AS is_text,
+SELECT column_name, count(DISTINCT value) + count(DISTINCT level) AS n_distinct,
+       column_name IN {tuple(TEXTS)} AS is_text,
        is_text AND column_name NOT IN ('flag_own_car', 'flag_own_realty', 'emergencystate_mode') AS one_hot,
        n_distinct > 1000 AS high_cardinality, n_distinct <= 100 AS low_cardinality,
        bool_or(value IS NULL AND level IS NULL) AS has_nulls

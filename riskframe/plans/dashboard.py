@@ -116,9 +116,30 @@ def cohort_income_boxes(
     return boxes.selectExpr(*groups, "n_rows AS n_clients", "q1", "median", "q3", "n_outliers")
 
 
+def selected_client_chart(
+    spark: SparkSession,
+    data_dir: str,
+    visitors: Sequence[Visitor] = STANDARD_VISITORS,
+    column: str = "amt_goods_price",
+    client: int | None = None,
+) -> DataFrame:
+    """Give one bar per cohort member for a column, tagged 'selected' or 'other', with the cohort's mean line.
+
+    Without a `client`, each cohort's lowest id is selected, as it is when the dashboard opens.
+    """
+    members = _listed_cohorts(Catalog(spark, data_dir), visitors)
+    bars = materialize(members.select("form_no", APPLICANT, F.col(column).cast("double").alias("value")))
+    selected = F.min(APPLICANT) if client is None else F.lit(client)
+    # There is one row per visitor.
+    lines = F.broadcast(bars.groupBy("form_no").agg(F.avg("value").alias("cohort_mean"), selected.alias("selected")))
+    tag = F.when(F.col(APPLICANT) == F.col("selected"), "selected").otherwise("other")
+    return bars.join(lines, "form_no").withColumn("tag", tag).drop("selected")
+
+
 def _listed_cohorts(catalog: Catalog, visitors: Sequence[Visitor]) -> DataFrame:
     rows = [(number, *visitor) for number, visitor in enumerate(visitors, 1)]
-    forms = small_table(catalog.spark, rows, "form_no int, is_male boolean, car_age double, prior_loan string, oldest long")
+    schema = "form_no int, is_male boolean, car_age double, prior_loan string, oldest long"
+    forms = small_table(catalog.spark, rows, schema)
     return cohort_members(catalog).join(F.broadcast(forms), list(COHORT)).where(F.col(AGE) <= F.col("oldest"))
 
 
@@ -206,7 +227,8 @@ def picked_column_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "client_is_male = is_male AND client_car_age = car_age AND client_age_days <= age_days"
         " AND prior_loan IN ('none', client_loan_status)"
     )
-    forms = materialize(lookup_join(forms, chosen, client_keys, REQUEST).withColumn("client_in_cohort", is_true(is_member)))
+    with_client = lookup_join(forms, chosen, client_keys, REQUEST)
+    forms = materialize(with_client.withColumn("client_in_cohort", is_true(is_member)))
 
     amounts = {"n_values": F.col("value").isNotNull().cast("int"), "value_sum": F.col("value")}
     own_value = F.when(F.col("client_in_cohort"), F.col("client_value"))

@@ -4,7 +4,8 @@ from riskframe.plans.dashboard import BREAKDOWN_ATTRIBUTES
 from riskframe.plans.shared_sql import NUMBERS, SCORED, box_figures, number_cells, text_cells
 
 _FORMS = """(
-    SELECT DISTINCT *, requested_at::DATE - form_birth_date AS form_age FROM score_requests WHERE form_gender IS NOT NULL
+    SELECT DISTINCT *, requested_at::DATE - form_birth_date AS form_age
+    FROM score_requests WHERE form_gender IS NOT NULL
 )"""
 
 _STANDARD_FORMS = """(
@@ -46,6 +47,12 @@ SELECT form_no, occupation_type, n_rows AS n_clients, q1, median, q3, n_outliers
 FROM {box_figures(_STANDARD_COHORTS, "form_no, occupation_type")}
 """
 
+SELECTED_CLIENT_CHART = f"""
+SELECT form_no, sk_id_curr, amt_goods_price AS value, avg(amt_goods_price) OVER cohort AS cohort_mean,
+       if(sk_id_curr = min(sk_id_curr) OVER cohort, 'selected', 'other') AS tag
+FROM {_STANDARD_COHORTS} WINDOW cohort AS (PARTITION BY form_no)
+"""
+
 COHORT_BREAKDOWN = f"""
 SELECT request_id, column_name AS attribute, level, count(*) AS n_clients,
        (sum(count(*)) OVER (PARTITION BY request_id, column_name))::BIGINT AS cohort_size

@@ -6,6 +6,7 @@ synthetic rows and the model are all learned from the others.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +73,13 @@ def numeric_recipe(train: DataFrame) -> Recipe:
 def quality_of(scored: DataFrame) -> dict[str, float]:
     """Outcome counts, rates, `business_score` and `auc` of scored, labelled rows."""
     scores = materialize(scored.select(TARGET, "probability", "prediction"))
-    rates = metrics.with_rates(metrics.outcome_counts(scores, TARGET)).withColumn("business_score", BUSINESS_PAYOFF.mean())
-    return {**rates.first().asDict(), "auc": metrics.exact_auc(scores, "probability", TARGET).first().auc}
+    counts = metrics.outcome_counts(scores, TARGET)
+    rates = metrics.with_rates(counts).withColumn("business_score", BUSINESS_PAYOFF.mean())
+    return {**rates.first().asDict(), "auc": _auc_of(scores)}
+
+
+def _auc_of(scores: DataFrame) -> float | None:
+    return metrics.exact_auc(scores, "probability", TARGET).first().auc
 
 
 def fold_accuracies(predictions: DataFrame) -> DataFrame:
@@ -131,7 +137,7 @@ def compare_model_families(spark: SparkSession, data_dir: str, out_dir: str | No
     experiment = Experiment.load(spark, data_dir)
     recipe, fitted = experiment.recipe, experiment.fitted
     preparation = recipe.prepare(fitted, recipe.features)
-    plain, balanced = concurrently(lambda oversample: recipe.training_set(fitted, oversample, preparation), [False, True])
+    plain, balanced = concurrently(partial(recipe.training_set, fitted, preparation=preparation), [False, True])
 
     def judge(classifier: Classifier) -> tuple[PipelineModel, dict]:
         model = (balanced if classifier.oversample else plain).fit(classifier)
@@ -161,6 +167,11 @@ def grid_search_logistic(spark: SparkSession, data_dir: str, out_dir: str | None
     return tune(spark, data_dir, out_dir, FAMILIES["logistic"], choices, payoff=metrics.ACCURACY, folds=2)
 
 
+def grid_search_logistic_payoff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tune the oversampled logistic model's iteration limit for the business payoff."""
+    return tune(spark, data_dir, out_dir, FAMILIES["logistic"], {"max_iter": [50, 100, 200]})
+
+
 def grid_search_boosted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune oversampled boosted trees for the business payoff."""
     choices = {"min_gain": [0, 1], "learning_rate": [0.1, 0.01], "max_depth": [3, 4], "positive_weight": [1, 3]}
@@ -187,20 +198,21 @@ def tune(
     payoff: metrics.Payoff = BUSINESS_PAYOFF,
     folds: int = 3,
 ) -> DataFrame:
-    """One row per setting with its `cv_score`. The best is refitted, judged on the holdout and saved as `best_model`."""
+    """One row per setting with its `cv_score`. The best is refitted, tried on the holdout and saved as `best_model`."""
     experiment = Experiment.load(spark, data_dir)
     objective = metrics.PayoffEvaluator(payoff, TARGET)
     search = grid_search(experiment.fitted, experiment.recipe, settings_grid(base, **choices), objective, folds)
     Outputs(spark, out_dir).save_model("best_model", search.model)
     holdout = materialize(search.model.transform(experiment.holdout).select(*SCORE_COLUMNS))
-    verdict = (True, objective.evaluate(holdout), metrics.exact_auc(holdout, "probability", TARGET).first().auc)
+    verdicts = {search.best: (True, objective.evaluate(holdout), _auc_of(holdout))}
     rows = [
-        (*(getattr(setting, name) for name in choices), score, *(verdict if setting == search.best else (False, None, None)))
+        (*(getattr(setting, name) for name in choices), score, *verdicts.get(setting, (False, None, None)))
         for setting, score in search.scores.items()
     ]
     types = {str: "string", int: "int", float: "double"}
     settings = ", ".join(f"{name} {types[type(values[0])]}" for name, values in choices.items())
-    return small_table(spark, rows, f"{settings}, cv_score double, is_best boolean, holdout_score double, holdout_auc double")
+    results = "cv_score double, is_best boolean, holdout_score double, holdout_auc double"
+    return small_table(spark, rows, f"{settings}, {results}")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -212,4 +224,5 @@ def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = No
         model.transform(sides["test"]).select(APPLICANT, F.col("probability").alias(f"probability_{moment}"))
         for moment, model in (("before", fitted), ("after", outputs.load_model("model")))
     )
-    return before.join(after, APPLICANT).selectExpr("*", "abs(probability_before - probability_after) <= 1e-12 AS unchanged")
+    compared = before.join(after, APPLICANT)
+    return compared.withColumn("unchanged", F.expr("abs(probability_before - probability_after) <= 1e-12"))

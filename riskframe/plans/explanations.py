@@ -18,7 +18,8 @@ def attribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each requested client's stored feature contributions, coloured by sign for the explanation chart."""
     catalog = Catalog(spark, data_dir)
     requested = keep_ids(catalog.table("attribution_values"), catalog.requests(), CLIENT)
-    cells = number_cells(requested, other_columns(requested, [CLIENT]), [CLIENT]).toDF(CLIENT, "feature", "contribution")
+    features = other_columns(requested, [CLIENT])
+    cells = number_cells(requested, features, [CLIENT]).toDF(CLIENT, "feature", "contribution")
     return cells.withColumn("colour", contribution_colour(F.col("contribution")))
 
 

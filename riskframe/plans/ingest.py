@@ -46,7 +46,8 @@ def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
         "sum(abs(number_value)) AS abs_sum",
         "sum(length(text_value)) AS n_chars",
     )
-    totals = for_each_table(tables, lambda table: mixed_cells(table, table.columns)).groupBy(keys).agg(*map(F.expr, sums))
+    cells = for_each_table(tables, lambda table: mixed_cells(table, table.columns))
+    totals = cells.groupBy(keys).agg(*map(F.expr, sums))
     return (
         column_inventory(tables)
         .join(totals, keys, "left")

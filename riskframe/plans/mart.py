@@ -141,8 +141,7 @@ def bureau_debt_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of each applicant's history rows at every level that they have."""
     tables = Catalog(spark, data_dir).tables(history.table for history in HISTORIES)
-    with_text = {name: table for name, table in tables.items() if text_columns(table)}
-    return for_each_table(with_text, lambda table: rollups.level_shares(table, APPLICANT, text_columns(table)))
+    return for_each_table(tables, lambda table: rollups.level_shares(table, APPLICANT, text_columns(table)))
 
 
 def card_balance_means(spark: SparkSession, data_dir: str) -> DataFrame:

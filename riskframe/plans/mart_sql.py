@@ -28,7 +28,9 @@ _COUNTS = f"""(
 _COUNTED = ["bureau_loan_count", "bureau_loan_types", "prev_app_count", "debt_credit_ratio", "overdue_debt_ratio"]
 
 # Every applicant's history means, counts and debt ratios as `column_name`, `value` and `sk_id_curr`.
-HISTORY_MEASURES = f"(FROM {union_of(HISTORIES, _means)} UNION ALL FROM {number_cells(_COUNTS, _COUNTED, 'sk_id_curr')})"
+HISTORY_MEASURES = f"""(
+    FROM {union_of(HISTORIES, _means)} UNION ALL FROM {number_cells(_COUNTS, _COUNTED, "sk_id_curr")}
+)"""
 
 _DERIVED = {
     "flag_own_car": "CASE flag_own_car WHEN 'Y' THEN 1 WHEN 'N' THEN 0 END",
@@ -71,7 +73,9 @@ SELECT sk_id_curr, count(*) AS n_rows, count(amt_balance) AS n_balances, avg(amt
 FROM credit_card_balance WHERE sk_id_curr IS NOT NULL GROUP BY sk_id_curr
 """
 
-_STATUS_COUNTS = ", ".join(f"count(*) FILTER (status = '{code}') AS status_{code.lower()}" for code in REPAYMENT_STATUSES)
+_STATUS_COUNTS = ", ".join(
+    f"count(*) FILTER (status = '{code}') AS status_{code.lower()}" for code in REPAYMENT_STATUSES
+)
 
 BUREAU_STATUS_CROSSTAB = f"""
 SELECT sk_id_curr, count(sk_id_bureau) AS n_rows, {_STATUS_COUNTS},

@@ -120,7 +120,8 @@ def central_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
         columns = numeric_columns(sides[side], IDENTITY)
         medians = small_table(spark, column_medians(sides[side], columns).items(), "column_name string, median double")
         profile = profiling.value_profile(sides[side], columns).join(medians, "column_name", "left")
-        return profile.selectExpr(f"'{side}' AS side", "column_name", "mean", "median", "number_mode AS mode", "mode_count")
+        figures = ("mean", "median", "number_mode AS mode", "mode_count")
+        return profile.selectExpr(f"'{side}' AS side", "column_name", *figures)
 
     return union_all(concurrently(summarize, sides))
 

@@ -57,7 +57,10 @@ def _evidence(cells: str) -> str:
         ),
         finest AS (
             SELECT column_name, max(parts) AS best
-            FROM (SELECT column_name, parts, list(e / n ORDER BY bin) AS rates FROM tried WHERE apart AND bin > 0 GROUP BY ALL)
+            FROM (
+                SELECT column_name, parts, list(e / n ORDER BY bin) AS rates
+                FROM tried WHERE apart AND bin > 0 GROUP BY ALL
+            )
             WHERE len(list_distinct(rates)) = parts AND rates IN (list_sort(rates), list_reverse_sort(rates))
             GROUP BY column_name
         ),
@@ -76,7 +79,8 @@ def _evidence(cells: str) -> str:
                    n::BIGINT AS n_rows, e::BIGINT AS events, n_rows - events AS nonevents, e / n AS event_rate,
                    e / greatest(1, sum(e) OVER variable) AS dist_event,
                    (n - e) / greatest(1, sum(n - e) OVER variable) AS dist_non_event,
-                   if(e IN (0, n), 0, ln(dist_event / dist_non_event)) AS woe, (dist_event - dist_non_event) * woe AS bin_iv
+                   if(e IN (0, n), 0, ln(dist_event / dist_non_event)) AS woe,
+                   (dist_event - dist_non_event) * woe AS bin_iv
             FROM bins WINDOW variable AS (PARTITION BY column_name)
         )
     )"""
@@ -123,7 +127,7 @@ def _information(cells: str) -> str:
         deciles AS (
             SELECT column_name, list(edge) AS edges FROM {quantile_edges("cells", [10])}
             WHERE k BETWEEN 1 AND 9
-                AND column_name IN (SELECT column_name FROM cells GROUP BY column_name HAVING count(DISTINCT value) > 10)
+                AND column_name IN (SELECT column_name FROM cells GROUP BY ALL HAVING count(DISTINCT value) > 10)
             GROUP BY column_name
         ),
         joint AS (

@@ -20,14 +20,20 @@ def union_of(items: Iterable, select: Callable[..., str]) -> str:
 
 def number_cells(source: str, columns: Sequence[str], keep: str = "") -> str:
     """`keep`, `column_name` and the double `value` of every cell."""
-    values = ", ".join(f"{name}::DOUBLE" for name in columns)
-    return f"(SELECT unnest({list(columns)}::VARCHAR[]) AS column_name, unnest([{values}]::DOUBLE[]) AS value, {keep} FROM {source})"
+    return _cells(source, columns, keep, "value", "DOUBLE")
 
 
 def text_cells(source: str, columns: Sequence[str], keep: str = "") -> str:
     """`keep`, `column_name` and the `level` of every cell."""
-    values = ", ".join(columns)
-    return f"(SELECT unnest({list(columns)}::VARCHAR[]) AS column_name, unnest([{values}]::VARCHAR[]) AS level, {keep} FROM {source})"
+    return _cells(source, columns, keep, "level", "VARCHAR")
+
+
+def _cells(source: str, columns: Sequence[str], keep: str, output: str, data_type: str) -> str:
+    values = ", ".join(f"{name}::{data_type}" for name in columns)
+    return f"""(
+        SELECT unnest({list(columns)}::VARCHAR[]) AS column_name, unnest([{values}]::{data_type}[]) AS {output}, {keep}
+        FROM {source}
+    )"""
 
 
 def all_cells(source: str, numbers: Sequence[str], texts: Sequence[str], keep: str = "") -> str:

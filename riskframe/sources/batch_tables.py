@@ -1,4 +1,4 @@
-"""A Parquet table that takes batches of upserts."""
+"""Parquet tables that grow by named batches. A batch is stored whole or not at all, and only once."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -11,6 +11,23 @@ from riskframe.sources.outputs import Version, VersionedFolder
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
+class AppendTable:
+    """The rows of all batches, each batch in its own folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._folder = VersionedFolder(spark, path)
+
+    def append(self, batch: str, rows: DataFrame) -> None:
+        if not self._folder.has_label(batch):
+            with self._folder.new_version(batch) as path:
+                rows.write.parquet(path)
+
+    def read(self) -> DataFrame:
+        schema = self.spark.read.parquet(self._folder.latest()).schema
+        return self.spark.read.schema(schema).parquet(*(version.path for version in self._folder.committed()))
+
+
 class KeyedTable:
     """One row per key, kept as a snapshot plus the changed rows of each later batch.
 
@@ -28,9 +45,7 @@ class KeyedTable:
         return any(self._folder.committed())
 
     def has_batch(self, batch: str) -> bool:
-        """Whether a batch of this name has been committed."""
-        labels = {f"{_SNAPSHOT}-{batch}", f"{_CHANGES}-{batch}"}
-        return any(self._folder.is_committed(version) for version in self._folder.started() if version.label in labels)
+        return self._folder.has_label(f"{_SNAPSHOT}-{batch}", f"{_CHANGES}-{batch}")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -41,7 +56,7 @@ class KeyedTable:
         return self._newest_rows([_match(layer, keys, "left_semi") for layer in self._layers()])
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
-        """Insert or replace `rows`, which hold each key once. A batch that is already committed is ignored."""
+        """Insert or replace `rows`, which hold each key once."""
         if self.has_batch(batch):
             return
         depth = len(self._live_versions())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.session import concurrently
+from riskframe.sources.outputs import VersionedFolder
 from riskframe.sources.schemas import SCHEMAS
 from riskframe.sources.storage import Files
 
@@ -37,14 +38,19 @@ _BYTES_PER_ROW_GROUP = 128 * 1024 * 1024
 
 
 class Catalog:
-    """Tables stored as `<data_dir>/<name>.parquet`, each a file or a folder of files."""
+    """Tables stored as `<data_dir>/<name>.parquet`, each a file or a folder of files, or as ingestion stores them."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._files = Files(spark, self.data_dir)
 
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        plain = f"{self.data_dir}/{name}.parquet"
+        if self._files.exists(plain):
+            return plain
+        ingested = VersionedFolder(self.spark, f"{self.data_dir}/{name}").committed()
+        return next((version.path for version in ingested), plain)
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
         """Read a table.
@@ -55,7 +61,7 @@ class Catalog:
         df = self.spark.read.parquet(self.path(name))
         if not spread:
             return df
-        size = Files(self.spark, self.data_dir).size(self.path(name))
+        size = self._files.size(self.path(name))
         tasks = min(math.ceil(size / _BYTES_PER_BUSY_TASK), self.spark.sparkContext.defaultParallelism)
         return df.repartition(tasks) if tasks > 1 and size < _BYTES_PER_ROW_GROUP else df
 
@@ -82,9 +88,8 @@ class Catalog:
 
     def verify(self, names: Iterable[str]) -> None:
         """Fail, listing every problem, unless the tables exist and hold their declared columns and types."""
-        files = Files(self.spark, self.data_dir)
         names = list(names)
-        present = [name for name in names if files.exists(self.path(name))]
+        present = [name for name in names if self._files.exists(self.path(name))]
         problems = [f"{self.path(name)} does not exist" for name in names if name not in present]
         for name, table in self.tables(present).items():
             found = {field.name: field.dataType for field in table.schema}

@@ -51,13 +51,11 @@ def infer_types(text: DataFrame) -> DataFrame:
     otherwise 'text'. `spark_type` is the type to load it as; integers too long for a bigint stay strings.
     """
     field = F.col("level")
-    kind = F.when(field.rlike(_INTEGER), 0).when(field.isNull() | field.rlike(_DECIMAL), 1).otherwise(2)
+    is_empty = field.isNull()
+    kind = F.when(field.rlike(_INTEGER), 0).when(is_empty | field.rlike(_DECIMAL), 1).otherwise(2)
     overflows = (F.octet_length(field) > 18) & field.try_cast("bigint").isNull()
-    found = (
-        text_cells(text, text.columns)
-        .groupBy("column_name")
-        .agg(F.max(kind).alias("kind"), F.count_if(field.isNull()).alias("n_empty"), F.max(overflows).alias("overflows"))
-    )
+    findings = F.max(kind).alias("kind"), F.max(overflows).alias("overflows"), F.count_if(is_empty).alias("n_empty")
+    found = text_cells(text, text.columns).groupBy("column_name").agg(*findings)
     numbered = small_table(text.sparkSession, enumerate(text.columns, 1), "column_no int, column_name string")
     return numbered.join(found, "column_name", "left").selectExpr(
         "column_name",

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered folder and counts only once its commit marker exists. Readers take the latest
 committed version, so a rerun replaces a table, a crash leaves the earlier one readable, and nothing is deleted.
-Expiring old versions is left to the storage's retention policy. Each output has one writer at a time.
+Each output has one writer at a time.
 """
 
 import json
@@ -49,6 +49,10 @@ class VersionedFolder:
         """Committed versions, newest first."""
         return filter(self.is_committed, self.started())
 
+    def has_label(self, *labels: str) -> bool:
+        """Whether a version with any of these labels is committed."""
+        return any(self.is_committed(version) for version in self.started() if version.label in labels)
+
     def latest(self) -> str:
         """The path of the newest committed version."""
         for version in self.committed():

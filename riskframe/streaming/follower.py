@@ -1,4 +1,4 @@
-"""Running a stream of files into a keyed table."""
+"""Running a stream of files into a stored table."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskframe.sources.keyed_table import KeyedTable
+from riskframe.sources.batch_tables import AppendTable, KeyedTable
 from riskframe.sources.schemas import SCHEMAS
 from riskframe.sources.storage import materialize
 
@@ -23,7 +23,7 @@ class Follower:
     """A stream, the table that it keeps current, and how one named batch is applied to that table."""
 
     stream: DataFrame
-    table: KeyedTable
+    table: AppendTable | KeyedTable
     apply: Callable[[str, DataFrame], None]
     checkpoint: str
 
@@ -41,4 +41,8 @@ class Follower:
     def _take_batch(self, rows: DataFrame, number: int) -> None:
         # The stream's state advances by computing the batch. That must happen exactly once and in full, also
         # when the table turns out to have the batch already.
-        self.apply(f"batch-{number}", materialize(rows))
+        stored = materialize(rows)
+        # A stateful stream's session has adaptive execution off. Appending the batch to an empty table of the
+        # main session lets its joins be planned from actual sizes.
+        empty = self.table.spark.createDataFrame([], stored.schema).limit(0)
+        self.apply(f"batch-{number}", empty.union(stored))

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from riskframe.operators.columns import numeric_columns
 from riskframe.operators.rollups import mean_features, roll_up
 from riskframe.plans.mart import INSTALLMENTS
+from riskframe.sources.batch_tables import KeyedTable
 from riskframe.sources.catalog import APPLICANT
-from riskframe.sources.keyed_table import KeyedTable
 from riskframe.streaming.follower import Follower
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.plans.scoring import answer_requests
+from riskframe.sources.batch_tables import AppendTable, KeyedTable
 from riskframe.sources.catalog import APPLICANT, CLIENT, REQUEST
-from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.storage import materialize
 from riskframe.streaming.follower import Follower
 
@@ -19,10 +19,10 @@ _DECISIONS = ("granted", "refused", "unknown")
 def follow_answers(requests: DataFrame, scored: DataFrame, out_dir: str) -> Follower:
     """Keep one answer per request. `scored` holds the applicants with any model's probability and prediction."""
     scores = _stored_scores(scored)
-    answers = KeyedTable(scored.sparkSession, f"{out_dir}/answers", [REQUEST])
+    answers = AppendTable(scored.sparkSession, f"{out_dir}/answers")
 
     def answer(batch: str, new_requests: DataFrame) -> None:
-        answers.upsert(batch, answer_requests(new_requests, scores).select(REQUEST, CLIENT, "probability", "decision"))
+        answers.append(batch, answer_requests(new_requests, scores).select(REQUEST, CLIENT, "probability", "decision"))
 
     return Follower(_first_arrivals(requests), answers, answer, f"{out_dir}/answers_checkpoint")
 

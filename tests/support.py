@@ -29,7 +29,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by 1e-9, relative or absolute."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: field.type == pa.float64())]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -38,7 +38,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
             assert actual[name].is_null().equals(expected[name].is_null()), f"nulls of {name} differ"
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9, err_msg=name)
         else:
-            pd.testing.assert_series_equal(actual[name].to_pandas(), expected[name].to_pandas(), check_exact=True, obj=name)
+            found, wanted = actual[name].to_pandas(), expected[name].to_pandas()
+            pd.testing.assert_series_equal(found, wanted, check_exact=True, obj=name)
 
 
 def auc_of(labels: pd.Series, scores: pd.Series) -> float:

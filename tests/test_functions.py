@@ -85,7 +85,8 @@ def test_a_refusal_names_the_first_reason_that_applies(table):
 
 
 def test_a_message_leaves_out_what_is_unknown(table):
-    df = table("decision string, reason string, amount double", [("refused", "other", 1234567.5), ("granted", None, None)])
+    rows = [("refused", "other", 1234567.5), ("granted", None, None)]
+    df = table("decision string, reason string, amount double", rows)
     assert values_of(df, lending.decision_message(*map(F.col, df.columns))) == [
         "Your request for 1234567.50 is refused. Main reason: other.",
         "Your request is granted.",

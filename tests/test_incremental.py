@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from riskframe.plans.bureau_refresh import BureauFeatureStore
 from riskframe.plans.scoring import answer_requests, scored_applicants
+from riskframe.sources.batch_tables import KeyedTable
 from riskframe.sources.catalog import Catalog
-from riskframe.sources.keyed_table import KeyedTable
 from riskframe.streaming.follower import arriving_rows
 from riskframe.streaming.payments import follow_installment_features
 from riskframe.streaming.requests import daily_decisions, follow_answers, follow_daily_totals
 from tests.support import assert_same_table, rows_of
 
-LOANS = "sk_id_curr long, credit_type string, amt_credit_sum double, amt_credit_sum_debt double, amt_credit_sum_overdue double"
+LOANS = (
+    "sk_id_curr long, credit_type string, "
+    "amt_credit_sum double, amt_credit_sum_debt double, amt_credit_sum_overdue double"
+)
 
 
 @pytest.fixture
@@ -80,7 +83,7 @@ def test_a_bureau_delivery_counts_once_despite_a_stop(spark, table, tmp_path, mo
     store = BureauFeatureStore(spark, str(tmp_path))
     store.merge("january", table(LOANS, [(1, "car", 100, 50, 5), (2, None, 0, 10, None), (None, "car", 1, 1, 1)]))
     before = rows_of(store.read("january"))
-    february = table(LOANS, [(1, "car", 100, None, 0), (1, "Car", 100, 25, 10), (1, "Car", 100, 25, 10), (3, "car", 8, 0, 1)])
+    february = table(LOANS, [(1, "car", 100, None, 0), *[(1, "Car", 100, 25, 10)] * 2, (3, "car", 8, 0, 1)])
 
     upsert = KeyedTable.upsert
 

@@ -93,7 +93,8 @@ def test_oversampling_happens_only_while_fitting(rows, planted):
 def test_a_fit_ignores_row_order_and_survives_saving(rows, training, outputs):
     classifier = Boosted(n_trees=3)
     outputs.save_model("model", RECIPE.fit(rows.orderBy("down").repartition(5), classifier))
-    first, second = (model.transform(rows).toPandas() for model in (training.fit(classifier), outputs.load_model("model")))
+    models = training.fit(classifier), outputs.load_model("model")
+    first, second = (model.transform(rows).toPandas() for model in models)
     np.testing.assert_allclose(first.probability, second.probability, atol=1e-12)
 
 
@@ -132,7 +133,8 @@ def test_the_first_trees_of_a_larger_fit_are_the_smaller_fit(training):
     smaller, larger = Boosted(n_trees=3, learning_rate=0.9), Boosted(n_trees=6, learning_rate=0.9)
     assert smaller.host([smaller, larger]) == larger
     cut = smaller.part_of(export_trees(training.fit_classifier(larger)))
-    first, second = (model.transform(training.rows).select("id", "prediction") for model in (cut, training.fit_classifier(smaller)))
+    models = cut, training.fit_classifier(smaller)
+    first, second = (model.transform(training.rows).select("id", "prediction") for model in models)
     assert rows_of(first) == rows_of(second)
 
 
@@ -142,7 +144,8 @@ def test_folds_do_not_leak(rows, planted):
         held_out = {row.id for row in fold.validation.collect()}
         learned_from = {row.id for row in fold.training.rows.select("id.id").dropna().collect()}
         assert learned_from == set(planted.id) - held_out
-        assert fold.training.preparation.stages[0].state["noise"] == pytest.approx(planted.noise[list(learned_from)].median())
+        medians = fold.training.preparation.stages[0].state
+        assert medians["noise"] == pytest.approx(planted.noise[list(learned_from)].median())
         validated += held_out
     assert sorted(validated) == planted.id.tolist()
 
@@ -161,7 +164,8 @@ def expected_value(trees: TreeEnsemble, node: int, row: np.ndarray, known: set[i
         return trees.value[node]
     if feature in known:
         return expected_value(trees, left if row[feature] <= trees.threshold[node] else right, row, known)
-    return sum(trees.cover[child] * expected_value(trees, child, row, known) for child in (left, right)) / trees.cover[node]
+    outputs = [expected_value(trees, child, row, known) for child in (left, right)]
+    return np.average(outputs, weights=trees.cover[[left, right]])
 
 
 def test_attributions_are_the_shapley_values(rows, training):

@@ -23,7 +23,8 @@ def test_columns_are_chosen_renamed_and_cast(table):
 
 
 def test_aligned_tables_share_one_column_order(table):
-    train, test = columns.align_schemas(table("y int, a int, b int, c int", []), table("c int, d int, a int", []), ["y"])
+    labelled, new = table("y int, a int, b int, c int", []), table("c int, d int, a int", [])
+    train, test = columns.align_schemas(labelled, new, keep_left=["y"])
     assert (train.columns, test.columns) == (["a", "c", "y"], ["a", "c"])
 
 
@@ -40,7 +41,14 @@ def test_cells_keep_nulls_and_types(table):
 def test_rollups_fill_only_the_attached_columns(table):
     history = table(
         "id int, kind string, debt double, credit double",
-        [(1, "a", 100, 800), (1, "a", None, 800), (1, "b", 300, None), (1, None, None, 0), (2, None, 50, 0), (None, "a", 1, 1)],
+        [
+            (1, "a", 100, 800),
+            (1, "a", None, 800),
+            (1, "b", 300, None),
+            (1, None, None, 0),
+            (2, None, 50, 0),
+            (None, "a", 1, 1),
+        ],
     )
     levels = [Indicator("kind", level) for level in "abc"]
     features = {
@@ -113,7 +121,8 @@ def test_identical_columns_agree_in_type_and_row(table, copies):
 
 
 def test_a_profile_tells_apart_ids_that_doubles_cannot(table):
-    tables = {"ids": table("id long, gap double", [(2**60, None), (2**60 + 1, None)]), "empty": table("word string", [])}
+    ids = table("id long, gap double", [(2**60, None), (2**60 + 1, None)])
+    tables = {"ids": ids, "empty": table("word string", [])}
     profile = profiling.describe_tables(tables).select("column_name", "n_rows", "n_nulls", "n_distinct", "median")
     assert rows_of(profile) == [("gap", 2, 2, 0, None), ("id", 2, 0, 2, 2.0**60), ("word", 0, 0, 0, None)]
 

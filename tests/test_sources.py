@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from riskframe.plans import ingest
 from riskframe.sources import csv_files, storage
+from riskframe.sources.batch_tables import KeyedTable
 from riskframe.sources.catalog import Catalog
-from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import SCHEMAS
 from tests.rough_tables import AWKWARD_LEVELS
 from tests.support import rows_of
@@ -50,7 +50,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 def test_csv_keeps_every_character(spark, table, tmp_path):
-    texts = [*AWKWARD_LEVELS, " ", "\t", '"', '""', '"a"', "\\", '\\"', "#c", "a\r\nb", "a\rb", "\n", "null", "x" * 9000]
+    texts = [*AWKWARD_LEVELS, " ", "\t", '"', '""', '"a"', "\\", '\\"', "#c", "a\r\nb", "a\rb", "\n", "null"]
+    texts.append("x" * 9000)
     rows = [*((text, 2**60, 0.1, text) for text in texts), *[(None, None, None, None)] * 2, ("a", -1, 1e-300, None)]
     df = table("first string, whole long, real double, last string", rows)
     csv_files.write_csv(df.coalesce(2), str(tmp_path / "t"))
@@ -76,7 +77,8 @@ def test_labelled_csv_suits_pandas_and_reads_back(spark, table, tmp_path):
     csv_files.write_labelled_csv(df, str(tmp_path / "t"), "id")
     exported = pd.concat(pd.read_csv(path, index_col=0) for path in (tmp_path / "t").glob("*.csv"))
     assert exported.index.name is None and exported.id.to_dict() == {0: 3, 1: 2**40}
-    assert rows_of(csv_files.read_labelled_csv(spark, str(tmp_path / "t"), df.schema)) == [(0, 3, 0.5), (1, 2**40, None)]
+    read_back = csv_files.read_labelled_csv(spark, str(tmp_path / "t"), df.schema)
+    assert rows_of(read_back) == [(0, 3, 0.5), (1, 2**40, None)]
 
 
 def test_types_are_inferred_from_every_field(spark, tmp_path, outputs):
@@ -85,7 +87,8 @@ def test_types_are_inferred_from_every_field(spark, tmp_path, outputs):
     types = ingest.ingest_untyped_delivery(spark, str(tmp_path), outputs.root, ["t"]).orderBy("column_no").collect()
     assert [row.inferred_type for row in types] == ["integer", "decimal", "decimal", "text", "decimal", "integer"]
     assert [row.n_empty for row in types] == [0, 1, 0, 0, 501, 0]
-    assert rows_of(outputs.read("t").distinct()) == [(-2, None, 0.5, "1x", None, "1"), (1, 1, 1500, "1", None, str(10**19))]
+    stored = outputs.read("t").distinct()
+    assert rows_of(stored) == [(-2, None, 0.5, "1x", None, "1"), (1, 1, 1500, "1", None, str(10**19))]
 
 
 def test_the_dictionary_is_decoded_from_latin_1(spark, tmp_path):

@@ -31,14 +31,20 @@ def test_pearson_uses_the_rows_that_a_pair_shares(from_pandas, gappy):
 
 
 def test_spearman_shares_ranks_between_ties(from_pandas, gappy, many_tasks):
-    found = association.spearman_with_label(from_pandas(gappy), list(gappy)[1:], "y").toPandas().set_index("column_name")
+    correlations = association.spearman_with_label(from_pandas(gappy), list(gappy)[1:], "y")
+    found = correlations.toPandas().set_index("column_name")
     np.testing.assert_allclose(found.rho, gappy.corr("spearman").y[found.index], atol=1e-12)
     assert found.n_rows.to_dict() == gappy.drop(columns="y").count().to_dict()
 
 
 @pytest.mark.parametrize(
     ("counts", "chi_square", "strength"),
-    [([[30, 10], [10, 30]], 18.05, 0.4644), ([[10, 0], [5, 5], [0, 10]], 20, 0.7868), ([[4, 6]], 0, None), ([[0]], None, None)],
+    [
+        ([[30, 10], [10, 30]], 18.05, 0.4644),
+        ([[10, 0], [5, 5], [0, 10]], 20, 0.7868),
+        ([[4, 6]], 0, None),
+        ([[0]], None, None),
+    ],
 )
 def test_cramers_v(table, counts, chi_square, strength):
     rows = [(str(a), str(b)) for (a, b), count in np.ndenumerate(counts) for _ in range(count)]
@@ -51,7 +57,12 @@ def test_histogram_closes_its_last_bin_and_widens_constants(table):
     df = table("x double, flat double, gap double", [(0, 7, None), (5, 7, None), (10, None, None)])
     bins = distributions.equal_width_bins(df, df.columns)
     assert bins.count() == 20
-    assert rows_of(bins.where("n_rows > 0")) == [("flat", 6, 7, 7.1, 2), ("x", 1, 0, 1, 1), ("x", 6, 5, 6, 1), ("x", 10, 9, 10, 1)]
+    assert rows_of(bins.where("n_rows > 0")) == [
+        ("flat", 6, 7, 7.1, 2),
+        ("x", 1, 0, 1, 1),
+        ("x", 6, 5, 6, 1),
+        ("x", 10, 9, 10, 1),
+    ]
 
 
 def test_a_value_on_the_fence_is_no_outlier(table, many_tasks):

@@ -23,7 +23,9 @@ def assert_sound_scores(scores: pd.DataFrame) -> None:
     assert auc_of(holdout.target, holdout.probability) > 0.6
 
 
-@pytest.mark.parametrize("job", [experiments.balanced_logistic, experiments.train_forest, experiments.train_boosted_weighted])
+@pytest.mark.parametrize(
+    "job", [experiments.balanced_logistic, experiments.train_forest, experiments.train_boosted_weighted]
+)
 def test_balanced_models_catch_most_defaulters(spark, small_dir, job):
     scores = job(spark, small_dir).toPandas()
     assert_sound_scores(scores)
@@ -67,7 +69,8 @@ def test_a_stopped_run_resumes_from_its_published_files(spark, small_dir, output
         patch.setattr(default_model, "answer_requests", crash)
         default_model.train_publish_serve(spark, small_dir, outputs.root, FEW_TREES)
     # A half-written version of the answers, made up for the test.
-    shutil.copytree(outputs.folder("scores").latest(), Path(outputs.root, "answers", "v00000001"), ignore=shutil.ignore_patterns("_*"))
+    unfinished = Path(outputs.root, "answers", "v00000001")
+    shutil.copytree(outputs.folder("scores").latest(), unfinished, ignore=shutil.ignore_patterns("_*"))
     for finished in ("write_mart", "fit_on_mart", "_prepared_features"):
         monkeypatch.setattr(default_model, finished, crash)
     answers = default_model.train_publish_serve(spark, small_dir, outputs.root, FEW_TREES).toPandas()
@@ -91,7 +94,8 @@ def test_a_run_without_its_inputs_fails_at_once(spark, tmp_path):
 
 
 def test_contributions_add_up_on_rough_tables(spark, rough_dir):
-    found = default_model.compute_attributions(spark, rough_dir, classifier=Boosted(oversample=True, n_trees=3)).toPandas()
+    classifier = Boosted(oversample=True, n_trees=3)
+    found = default_model.compute_attributions(spark, rough_dir, classifier=classifier).toPandas()
     applicants = found.groupby("sk_id_curr").agg({"contribution": "sum", "base_value": "max", "log_odds": "max"})
     assert len(applicants) == len(read_pandas(rough_dir)) + len(read_pandas(rough_dir, "application_test"))
     assert (applicants.contribution + applicants.base_value).tolist() == pytest.approx(applicants.log_odds.tolist())
