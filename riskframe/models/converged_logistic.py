@@ -5,6 +5,7 @@ thousands before its coefficients settle. Newton's method (Friedman, Hastie and
 tasks sum the loss, its gradient and its curvature, and each step is taken on those sums.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 
 from riskframe.operators.matrices import sum_blocks
 
+log = logging.getLogger(__name__)
+
 _LOSS, _GRADIENT, _CURVATURE = range(3)
 _INNER_STEPS = 5000
 
@@ -32,7 +35,7 @@ def fit_to_convergence(
     label: str,
     penalty: str = "l2",
     c: float = 1,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-10,
     max_passes: int = 100,
 ) -> LogisticFit:
     """Minimise the summed log loss plus, divided by `c`, the absolute ('l1') or half the squared ('l2') weights.
@@ -55,8 +58,10 @@ def fit_to_convergence(
         step = trial - best
         promised = sums[_LOSS][0] + step @ (gradient + curvature @ step / 2) + _penalty(trial, l1, l2)
         if lowest - promised <= tolerance * lowest:
-            return LogisticFit(float(best[-1]), dict(zip(features, best.tolist())), float(lowest))
-    raise RuntimeError(f"The {penalty} logistic model did not converge in {max_passes} passes")
+            break
+    else:
+        log.warning("The %s logistic model was still improving after %d passes", penalty, max_passes)
+    return LogisticFit(float(best[-1]), dict(zip(features, best.tolist())), float(lowest))
 
 
 def _penalty(weights: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> float:

@@ -3,19 +3,25 @@
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
 
 from riskframe.functions.sql_text import quote
 
+_NUMBER_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+
+
+def is_number(data_type: str) -> bool:
+    """Whether a type, as `DataFrame.dtypes` names it, holds numbers. Booleans count as 0 and 1."""
+    return data_type.partition("(")[0] in _NUMBER_TYPES
+
 
 def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """Names of the numeric and boolean columns, in table order."""
-    return _columns_of_type(df, (NumericType, BooleanType), exclude)
+    return [name for name, data_type in df.dtypes if is_number(data_type) and name not in exclude]
 
 
 def text_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """Names of the string columns, in table order."""
-    return _columns_of_type(df, (StringType,), exclude)
+    return [name for name, data_type in df.dtypes if data_type == "string" and name not in exclude]
 
 
 def split_by_type(df: DataFrame, columns: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -24,10 +30,6 @@ def split_by_type(df: DataFrame, columns: Sequence[str]) -> tuple[list[str], lis
     return [name for name in columns if name not in is_text], [name for name in columns if name in is_text]
 
 
-def _columns_of_type(df: DataFrame, types: tuple[type, ...], exclude: Collection[str] = ()) -> list[str]:
-    return [field.name for field in df.schema if isinstance(field.dataType, types) and field.name not in exclude]
-
-
 def other_columns(df: DataFrame, exclude: Collection[str]) -> list[str]:
     """All column names but the excluded ones, in table order."""
     return [name for name in df.columns if name not in exclude]
@@ -57,7 +59,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark sorts NaN above all numbers and lets it spoil averages; a null is skipped."""
-    floating = _columns_of_type(df, (FloatType, DoubleType))
+    floating = [name for name, data_type in df.dtypes if data_type in ("float", "double")]
     return rewrite(df, {name: f"IF(isnan({quote(name)}), NULL, {quote(name)})" for name in floating})
 
 

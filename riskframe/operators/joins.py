@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import quote
-from riskframe.operators.columns import other_columns, rewrite
+from riskframe.operators.columns import other_columns
 from riskframe.sources.storage import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_FEWEST_SALTS = 256
+
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute and measure a join side, and mark it for broadcast only if it is small.
@@ -25,23 +27,26 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
 def attach_features(entities: DataFrame, rollups: Sequence[DataFrame], key: str) -> DataFrame:
     """Left-join tables with one row per key, and fill nulls with 0 in the joined columns only.
 
-    Every join copies the whole row, so the narrowest rollups go first.
+    Every join copies its rows field by field, so each table's columns travel packed into one struct.
     """
-    joined = entities
-    for rollup in sorted(rollups, key=lambda table: len(table.columns)):
-        joined = joined.join(rollup, key, "left")
-    attached = other_columns(joined, set(entities.columns))
-    return rewrite(joined, {name: f"coalesce({quote(name)}, 0)" for name in attached})
+    joined = entities.selectExpr(quote(key), "struct(*) AS _own")
+    attached = []
+    for number, rollup in enumerate(rollups):
+        packed = rollup.selectExpr(quote(key), f"struct(* EXCEPT ({quote(key)})) AS _{number}")
+        joined = joined.join(packed, key, "left")
+        attached += (f"coalesce(_{number}.{name}, 0) AS {name}" for name in map(quote, other_columns(rollup, [key])))
+    return joined.selectExpr("_own.*", *attached)
 
 
 def lookup_join(
-    requests: DataFrame, answers: DataFrame, on: Sequence[str], request_id: str, how: str = "left", salts: int = 256
+    requests: DataFrame, answers: DataFrame, on: Sequence[str], request_id: str, how: str = "left"
 ) -> DataFrame:
     """Join requests to their answers when one key may draw a large part of all requests.
 
-    Each key's requests are dealt over `salts` buckets by their id, and its answers are copied only to the buckets
+    Each key's requests are dealt over many buckets by their id, and its answers are copied only to the buckets
     that received one. No task gets a whole hot key, and neither side has to be small.
     """
+    salts = max(_FEWEST_SALTS, requests.sparkSession.sparkContext.defaultParallelism)
     salted = requests.withColumn("_salt", F.pmod(F.xxhash64(request_id), F.lit(salts)))
     copies = salted.select(*on, "_salt").distinct().join(answers, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -15,6 +15,9 @@ from riskframe.operators.columns import rewrite
 # Batches are merged up to this many cells (32 MB), so that a task combines more rows before it emits anything.
 _CELLS_PER_BLOCK = 4_000_000
 
+# Partial sums merge in two steps, so that no task has to read those of all others.
+_MERGE_BRANCHES = 512
+
 
 def as_array(columns: Sequence[str]) -> Column:
     """The columns as one array of doubles, which crosses to Python faster than separate columns do."""
@@ -76,9 +79,17 @@ def sum_blocks(
         for slot, values in sums(block):
             yield {"slot": [int(slot)], "sums": to_arrays(np.reshape(values, (1, -1)))}
 
-    total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
-    blocks = summarize_blocks(df, columns, partials, "slot long, sums array<double>")
-    merged = blocks.groupBy("slot").agg(total).toArrow()
+    total = Summarizer.sum(F.col("sums")).alias("sums")
+    merged = (
+        summarize_blocks(df, columns, partials, "slot long, sums array<double>")
+        .withColumns({"sums": array_to_vector("sums"), "branch": F.spark_partition_id() % _MERGE_BRANCHES})
+        .groupBy("slot", "branch")
+        .agg(total)
+        .groupBy("slot")
+        .agg(total)
+        .withColumn("sums", vector_to_array("sums"))
+        .toArrow()
+    )
     return dict(sorted(zip(merged["slot"].to_pylist(), merged["sums"].to_numpy())))
 
 

@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import array_of, quote
-from riskframe.operators.columns import numeric_columns, text_columns
+from riskframe.operators.columns import is_number, numeric_columns
 from riskframe.operators.quantiles import column_landmarks, quantile
 from riskframe.operators.ranking import top_k
 from riskframe.operators.reshape import (
+    aggregate_columns,
     explode_columns,
     for_each_table,
     mixed_cells,
     name_table,
     number_cells,
-    small_table,
-    text_cells,
     union_all,
 )
 from riskframe.session import concurrently
@@ -80,46 +79,24 @@ def null_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`table_name`, `column_name`, `column_no` from 1 and `data_type`, from the schemas alone."""
-    rows = [
-        (table_name, name, number, data_type)
-        for table_name, table in tables.items()
-        for number, (name, data_type) in enumerate(table.dtypes, 1)
-    ]
-    spark = next(iter(tables.values())).sparkSession
-    return small_table(spark, rows, "table_name string, column_name string, column_no int, data_type string")
-
-
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The exact profile of every column: counts for all, and mean, deviation and quartiles for numbers."""
-    cells = for_each_table(tables, lambda table: text_cells(table, text_columns(table)))
-    counts = ("count(*) AS n_rows", "count(*) - count(level) AS n_nulls", "count(DISTINCT level) AS n_distinct")
-    summaries = [cells.groupBy(_TABLE_COLUMN).agg(*map(F.expr, counts))]
-    if with_numbers := {name: table for name, table in tables.items() if numeric_columns(table)}:
-        summaries.append(_number_summaries(with_numbers).join(_quartiles(with_numbers), _TABLE_COLUMN))
-    described = column_inventory(tables).join(union_all(summaries), _TABLE_COLUMN, "left")
-    return described.fillna(0, ["n_rows", "n_nulls", "n_distinct"])
-
 
-def _number_summaries(tables: Mapping[str, DataFrame]) -> DataFrame:
-    def exact_cells(table: DataFrame) -> DataFrame:
+    def number(name: str, data_type: str) -> dict[str, str] | None:
         # A double drops up to eleven trailing bits of a bigint; with them the distinct count stays exact.
-        names, types = numeric_columns(table), dict(table.dtypes)
-        values = {
-            "value": [f"double({quote(name)})" for name in names],
-            "low_bits": [f"int({quote(name)} & 2047)" if types[name] == "bigint" else "0" for name in names],
-        }
-        return explode_columns(table, names, values)
+        low_bits = f"int({name} & 2047)" if data_type == "bigint" else "0"
+        return {"value": f"double({name})", "low_bits": low_bits} if is_number(data_type) else None
 
-    aggregates = (
-        "count(*) AS n_rows",
-        "count(*) - count(value) AS n_nulls",
-        "count(DISTINCT value, low_bits) AS n_distinct",
-        "avg(value) AS mean",
-        "stddev_samp(value) AS std",
-    )
-    return for_each_table(tables, exact_cells).groupBy(_TABLE_COLUMN).agg(*map(F.expr, aggregates))
+    def other(name: str, data_type: str) -> dict[str, str] | None:
+        return None if is_number(data_type) else {"value": f"string({name})"}
+
+    counts = ("count(*) AS n_rows", "count(*) - count(value) AS n_nulls")
+    moments = ("count(DISTINCT value, low_bits) AS n_distinct", "avg(value) AS mean", "stddev_samp(value) AS std")
+    numbers = aggregate_columns(tables, number, [*counts, *moments])
+    others = aggregate_columns(tables, other, [*counts, "count(DISTINCT value) AS n_distinct"])
+    if with_numbers := {name: table for name, table in tables.items() if numeric_columns(table)}:
+        numbers = numbers.join(_quartiles(with_numbers), _TABLE_COLUMN, "left")
+    return union_all([numbers, others]).fillna(0, ["n_rows", "n_nulls", "n_distinct"])
 
 
 def _quartiles(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -211,34 +188,22 @@ def class_counts(df: DataFrame, label: str) -> ClassCounts:
 
 def sketch_quartiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, extremes and approximate quartiles of every column of numeric tables, in a single scan."""
-    sketches = (
-        for_each_table(tables, lambda table: number_cells(table, table.columns))
-        .dropna()
-        .groupBy(_TABLE_COLUMN)
-        .agg(
-            F.count("value").alias("n_values"),
-            F.min("value").alias("min_value"),
-            F.percentile_approx("value", [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias("quartiles"),
-            F.max("value").alias("max_value"),
-        )
+    aggregates = (
+        "count(value) AS n_values",
+        "min(value) AS min_value",
+        f"percentile_approx(value, array(0.25D, 0.5D, 0.75D), {SKETCH_ACCURACY}) AS quartiles",
+        "max(value) AS max_value",
     )
+    sketches = aggregate_columns(tables, lambda name, _: {"value": f"double({name})"}, aggregates)
     quartiles = ("quartiles[0] AS q1", "quartiles[1] AS median", "quartiles[2] AS q3")
-    listed = column_inventory(tables).join(sketches, _TABLE_COLUMN, "left")
-    return listed.selectExpr(*_TABLE_COLUMN, "coalesce(n_values, 0) AS n_values", "min_value", *quartiles, "max_value")
+    return sketches.fillna(0, ["n_values"]).selectExpr(*_TABLE_COLUMN, "n_values", "min_value", *quartiles, "max_value")
 
 
 def sketch_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact `n_values` and HyperLogLog `n_distinct` of every column, in a single scan."""
-
-    def hashed_cells(table: DataFrame) -> DataFrame:
-        hashes = [f"IF(isnull({name}), NULL, xxhash64({name}))" for name in map(quote, table.columns)]
-        return explode_columns(table, table.columns, {"digest": hashes})
-
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("digest", _HLL_BITS))
-    sketches = (
-        for_each_table(tables, hashed_cells)
-        .dropna()
-        .groupBy(_TABLE_COLUMN)
-        .agg(F.count("*").alias("n_values"), estimate.alias("n_distinct"))
+    sketches = aggregate_columns(
+        tables,
+        lambda name, _: {"digest": f"IF(isnull({name}), NULL, xxhash64({name}))"},
+        ("count(digest) AS n_values", f"hll_sketch_estimate(hll_sketch_agg(digest, {_HLL_BITS})) AS n_distinct"),
     )
-    return column_inventory(tables).select(_TABLE_COLUMN).join(sketches, _TABLE_COLUMN, "left").fillna(0)
+    return sketches.drop("column_no", "data_type").fillna(0)

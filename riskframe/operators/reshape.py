@@ -4,6 +4,7 @@ In this long form a statistic of every column is one grouped aggregation, so the
 the generated code do not grow with the number of columns.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from riskframe.functions.sql_text import array_of, literal, quote
 from riskframe.operators.columns import split_by_type
 
+_INVENTORY_SCHEMA = "_id int, table_name string, column_name string, column_no int, data_type string"
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats. A column that one table lacks is null there."""
@@ -30,7 +33,7 @@ def for_each_table(
 
 
 def explode_columns(
-    df: DataFrame, names: Sequence[str], values: Mapping[str, Sequence[str]], keep: Sequence[str] = ()
+    df: DataFrame, names: Sequence[str | int], values: Mapping[str, Sequence[str]], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per input row and name: `keep`, `column_name`, and from each list in `values` that name's expression."""
     kept = [quote(name) for name in keep]
@@ -72,6 +75,34 @@ def mixed_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return cells.withColumnsRenamed({"value": "number_value", "level": "text_value"})
 
 
+def aggregate_columns(
+    tables: Mapping[str, DataFrame], values: Callable[[str, str], Mapping[str, str] | None], aggregates: Sequence[str]
+) -> DataFrame:
+    """Aggregate the cells of each column of several tables, with one scan per table and one shuffle in all.
+
+    Given a column's quoted name and its type, `values` names the SQL expressions that `aggregates` refer to, or
+    gives None to leave the column out. Each row also has `table_name`, `column_name`, `column_no` from 1 and
+    `data_type`. The aggregates of an empty table are null.
+    """
+    inventory, cells = [], []
+    for table_name, table in tables.items():
+        ids, expressions = [], defaultdict(list)
+        for number, (name, data_type) in enumerate(table.dtypes, 1):
+            if wanted := values(quote(name), data_type):
+                ids.append(len(inventory))
+                inventory.append((ids[-1], table_name, name, number, data_type))
+                for output, expression in wanted.items():
+                    expressions[output].append(expression)
+        if ids:
+            # Grouping by one number is several times faster than grouping by two names.
+            cells.append(explode_columns(table, ids, expressions).withColumnRenamed("column_name", "_id"))
+    spark = next(iter(tables.values())).sparkSession
+    listed = small_table(spark, inventory, _INVENTORY_SCHEMA)
+    if cells:
+        listed = listed.join(union_all(cells).groupBy("_id").agg(*map(F.expr, aggregates)), "_id", "left")
+    return listed.drop("_id")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of fitted metadata as a table. Sent as Arrow, they need no Python worker to be read."""
     fields = StructType.fromDDL(schema)

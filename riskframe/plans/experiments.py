@@ -29,6 +29,9 @@ from riskframe.sources.storage import materialize
 
 BUSINESS_PAYOFF = metrics.PAYOFFS["training"]
 
+PLAIN_BOOSTING = Boosted()
+
+# Heavily weighted defaulters make deep trees overfit, so the weighted family grows shallow ones.
 FAMILIES = {
     "boosted": Boosted(oversample=True),
     "boosted_weighted": Boosted(positive_weight=None, max_depth=2),
@@ -115,9 +118,9 @@ def balanced_logistic(spark: SparkSession, data_dir: str, out_dir: str | None =
     return scores
 
 
-def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted(spark: SparkSession, data_dir: str, classifier: Boosted = PLAIN_BOOSTING) -> DataFrame:
     """Fit boosted trees with the production settings, without balancing, and score everyone."""
-    return Experiment.load(spark, data_dir).scores(Boosted())
+    return Experiment.load(spark, data_dir).scores(classifier)
 
 
 def train_boosted_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,10 +218,12 @@ def tune(
     return small_table(spark, rows, f"{settings}, {results}")
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_roundtrip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, classifier: Classifier = PLAIN_BOOSTING
+) -> DataFrame:
     """Fit boosted trees on all labelled applicants, save and reload the `model`, and score new applicants with both."""
     sides, outputs = Catalog(spark, data_dir).sides(), Outputs(spark, out_dir)
-    fitted = numeric_recipe(sides["train"]).fit(sides["train"], Boosted())
+    fitted = numeric_recipe(sides["train"]).fit(sides["train"], classifier)
     outputs.save_model("model", fitted)
     before, after = (
         model.transform(sides["test"]).select(APPLICANT, F.col("probability").alias(f"probability_{moment}"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.columns import cast_columns
-from riskframe.operators.profiling import column_inventory
-from riskframe.operators.reshape import for_each_table, mixed_cells
+from riskframe.operators.reshape import aggregate_columns, for_each_table
 from riskframe.session import concurrently
 from riskframe.sources.catalog import CREDIT_TABLES, DELIVERED_TABLES
 from riskframe.sources.csv_files import infer_types, read_csv, read_csv_text
@@ -39,26 +38,19 @@ def ingest_delivery(
 
 def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
     """Figures to reconcile with the sender: per column its rows, nulls, and sum of magnitudes or of text lengths."""
-    keys = ["table_name", "column_name"]
-    sums = (
-        "count(*) AS n_rows",
-        "count(*) - count(number_value) - count(text_value) AS n_nulls",
-        "sum(abs(number_value)) AS abs_sum",
-        "sum(length(text_value)) AS n_chars",
-    )
-    cells = for_each_table(tables, lambda table: mixed_cells(table, table.columns))
-    totals = cells.groupBy(keys).agg(*map(F.expr, sums))
-    return (
-        column_inventory(tables)
-        .join(totals, keys, "left")
-        .fillna(0)
-        .selectExpr(
-            *keys,
-            "n_rows",
-            "n_nulls",
-            "IF(data_type = 'string', NULL, abs_sum) AS abs_sum",
-            "IF(data_type = 'string', n_chars, NULL) AS n_chars",
-        )
+
+    def size(name: str, data_type: str) -> dict[str, str]:
+        return {"size": f"double(length({name}))" if data_type == "string" else f"abs(double({name}))"}
+
+    sums = ("count(*) AS n_rows", "count(*) - count(size) AS n_nulls", "sum(size) AS total")
+    totals = aggregate_columns(tables, size, sums)
+    return totals.fillna(0).selectExpr(
+        "table_name",
+        "column_name",
+        "n_rows",
+        "n_nulls",
+        "IF(data_type = 'string', NULL, total) AS abs_sum",
+        "IF(data_type = 'string', bigint(total), NULL) AS n_chars",
     )
 
 

@@ -135,7 +135,7 @@ def bureau_debt_features(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     features = {"loan_count": "count(*)", "loan_types": "count(DISTINCT credit_type)", **DEBT_TOTALS, **DEBT_RATIOS}
     debts = rollups.roll_up(catalog.table("bureau"), APPLICANT, features)
-    return attach_features(catalog.applicants(), [debts], APPLICANT).select("side", *debts.columns)
+    return attach_features(catalog.applicants().select("side", APPLICANT), [debts], APPLICANT)
 
 
 def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def concurrently(action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8) -> list[Result]:
     """Run independent Spark actions side by side, so that one job's slow tail does not idle the cluster.
 
-    Each action inherits the caller's job group and scheduler pool. Results keep the order of `items`.
+    Each action inherits the caller's job group and scheduler pool. Results keep the order of `items`. After a
+    failure, actions that have not started are dropped.
     """
     inherit = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(threads) as pool:
+    pool = ThreadPoolExecutor(threads)
+    try:
         pending = [pool.submit(inherit(action), item) for item in items]
         return [future.result() for future in pending]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def together(*actions: Callable[[], Result]) -> list[Result]:

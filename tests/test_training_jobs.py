@@ -4,12 +4,15 @@ import math
 import shutil
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
-from riskframe.models.classifiers import Boosted, Forest
+from riskframe.models.classifiers import Boosted, Forest, Logistic
+from riskframe.models.training import ModelParts
 from riskframe.plans import application_model, default_model, experiments
-from tests.support import auc_of, read_pandas
+from riskframe.plans.shared_sql import NUMBERS
+from tests.support import auc_of, read_pandas, standardised
 
 # Enough trees to learn the signal. The jobs' own hundred are fitted in the comparison of model families.
 FEW_TREES = Boosted(oversample=True, n_trees=20)
@@ -42,10 +45,58 @@ def test_the_family_with_the_best_payoff_is_saved(spark, small_dir, outputs):
     assert experiments.quality_of(rescored)["business_score"] == found.business_score.max()
 
 
-def test_only_the_best_setting_meets_the_holdout(spark, small_dir, outputs):
-    choices = {"n_trees": [5, 20], "max_depth": [2, 6]}
-    found = experiments.tune(spark, small_dir, outputs.root, Forest(), choices).toPandas()
-    assert found[list(choices)].to_numpy().tolist() == [[5, 2], [5, 6], [20, 2], [20, 6]]
+def test_plain_boosting_learns_and_survives_storage(spark, small_dir):
+    classifier = Boosted(n_trees=10)
+    assert_sound_scores(experiments.train_boosted(spark, small_dir, classifier).toPandas())
+    found = experiments.model_roundtrip(spark, small_dir, classifier=classifier).toPandas()
+    new = read_pandas(small_dir, "application_test").merge(found, how="outer", validate="1:1")
+    assert new.unchanged.all() and (new.probability_before == new.probability_after).all()
+    assert new.probability_after.corr(new.ext_source_2) < 0
+
+
+def test_coefficients_reach_the_minimum_of_their_objective(spark, small_dir):
+    train = read_pandas(small_dir)
+    x = standardised(train[NUMBERS]).assign(intercept=1.0)
+    for penalty, rows in experiments.logistic_coefficients(spark, small_dir).toPandas().groupby("penalty"):
+        weights = rows.set_index("feature").coefficient[x.columns]
+        slopes, log_odds = weights[NUMBERS], x @ weights
+        loss = (np.logaddexp(0, log_odds) - train.target * log_odds).sum()
+        objective = loss + (slopes.abs().sum() if penalty == "l1" else slopes @ slopes / 2)
+        assert rows.objective.tolist() == pytest.approx([objective] * len(rows))
+        # Any class probabilities that balance out give a lower bound on the minimum, by convex duality.
+        errors = train.target - 1 / (1 + np.exp(-log_odds))
+        errors[errors > 0] *= -errors[errors < 0].sum() / errors[errors > 0].sum()
+        pull = errors @ x[NUMBERS]
+        shares = errors.abs() / (max(1, pull.abs().max()) if penalty == "l1" else 1)
+        entropy = -(shares * np.log(shares) + (1 - shares) * np.log1p(-shares)).sum()
+        assert objective <= 1.001 * (entropy - (0 if penalty == "l1" else pull @ pull / 2))
+
+
+def test_cross_validation_scores_every_real_applicant_once(spark, small_dir):
+    folds, train = experiments.cross_validate(spark, small_dir).toPandas(), read_pandas(small_dir)
+    assert (folds.n_rows.sum(), folds.n_defaults.sum()) == (len(train), train.target.sum())
+    assert (folds.accuracy == folds.n_correct / folds.n_rows).all() and folds.accuracy.between(0.68, 0.88).all()
+    assert folds.mean_accuracy.tolist() == pytest.approx([folds.accuracy.mean()] * 3)
+
+
+def small_forest_search(spark, data_dir, out_dir):
+    return experiments.tune(spark, data_dir, out_dir, Forest(), {"n_trees": [5, 20], "max_depth": [2, 6]})
+
+
+@pytest.mark.parametrize(
+    ("search", "n_settings"),
+    [
+        (small_forest_search, 4),
+        pytest.param(experiments.grid_search_logistic, 8, marks=pytest.mark.slow),
+        pytest.param(experiments.grid_search_logistic_payoff, 3, marks=pytest.mark.slow),
+        pytest.param(experiments.grid_search_forest, 8, marks=pytest.mark.slow),
+        pytest.param(experiments.grid_search_boosted, 16, marks=pytest.mark.slow),
+        pytest.param(experiments.grid_search_boosted_weighted, 16, marks=pytest.mark.slow),
+    ],
+)
+def test_only_the_best_setting_meets_the_holdout(spark, small_dir, outputs, search, n_settings):
+    found = search(spark, small_dir, outputs.root).toPandas()
+    assert len(found) == n_settings and found.cv_score.between(0.5, 1).all()
     assert list(found.index[found.is_best]) == list(found.dropna().index) == [found.cv_score.idxmax()]
     assert found.holdout_auc.max() > 0.6 and outputs.has("best_model")
 
@@ -61,7 +112,7 @@ def test_the_application_model_quarantines_and_reports(spark, small_dir, outputs
     assert sum(outputs.read_report("test_predictions").values()) == (scores.side == "test").sum()
 
 
-def test_a_stopped_run_resumes_from_its_published_files(spark, small_dir, outputs, monkeypatch):
+def test_a_resumed_run_answers_as_an_unbroken_one(spark, small_dir, outputs, monkeypatch):
     def crash(*_):
         raise RuntimeError("stopped")
 
@@ -75,7 +126,8 @@ def test_a_stopped_run_resumes_from_its_published_files(spark, small_dir, output
         monkeypatch.setattr(default_model, finished, crash)
     answers = default_model.train_publish_serve(spark, small_dir, outputs.root, FEW_TREES).toPandas()
 
-    scores = outputs.read("scores").toPandas()
+    monkeypatch.undo()
+    scores = default_model.train_default_model(spark, small_dir, classifier=FEW_TREES).toPandas()
     assert_sound_scores(scores)
     assert sorted(answers.request_id) == sorted(set(read_pandas(small_dir, "score_requests").request_id))
     expected = answers.id_client.map(scores.set_index("sk_id_curr").probability)
@@ -99,3 +151,12 @@ def test_contributions_add_up_on_rough_tables(spark, rough_dir):
     applicants = found.groupby("sk_id_curr").agg({"contribution": "sum", "base_value": "max", "log_odds": "max"})
     assert len(applicants) == len(read_pandas(rough_dir)) + len(read_pandas(rough_dir, "application_test"))
     assert (applicants.contribution + applicants.base_value).tolist() == pytest.approx(applicants.log_odds.tolist())
+
+
+def test_surrogate_weights_follow_the_trained_model(spark, tiny_dir, outputs):
+    found = default_model.explain_holdout_applicants(spark, tiny_dir, outputs.root, Logistic(c=0.05)).toPandas()
+    model = ModelParts.of(outputs.load_model("model"))
+    assert len(found) == math.ceil(len(read_pandas(tiny_dir)) / 5) * len(model.features)
+    slopes = pd.Series(model.classifier.coefficients.toArray(), model.features)
+    in_top_quartile = found[found.bin == 3].groupby("feature").weight.mean()
+    assert in_top_quartile.corr(slopes) > 0.8
