@@ -97,6 +97,8 @@ def _merge_bureau(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.table in _REQUEST_FOLLOWERS:
+        if not options.data:
+            raise SystemExit(f"Following {options.table} needs --data")
         scored = scoring.scored_applicants(Catalog(spark, options.data))
         requests = arriving_rows(spark, "score_requests", options.inbox)
         follower = _REQUEST_FOLLOWERS[options.table](requests, scored, options.out)
@@ -136,6 +138,6 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, "keep a table current from arriving Parquet files")
     follow.add_argument("table", choices=[*_REQUEST_FOLLOWERS, "installment-features"])
     follow.add_argument("--inbox", required=True, help="folder in which the files arrive")
-    follow.add_argument("--data", required=True, help="folder of input tables")
+    follow.add_argument("--data", help="folder with the applicants and the served model, for requests")
     follow.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser

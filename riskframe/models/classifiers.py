@@ -1,5 +1,6 @@
 """Classifier settings in the terms that credit modellers use, and the MLlib estimators that they stand for."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -13,17 +14,20 @@ from riskframe.models.trees import TreeEnsemble
 from riskframe.operators.matrices import map_rows
 from riskframe.operators.profiling import ClassCounts
 
+# A fit makes hundreds of passes, and a smaller task than this costs more to schedule than to run.
+FEWEST_ROWS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True, kw_only=True)
-class Classifier:
+class Classifier(ABC):
     """Settings common to all families. With `oversample`, fitting sees synthetic minority rows too."""
 
     oversample: bool = False
     seed: int = 0
 
+    @abstractmethod
     def estimator(self, classes: ClassCounts) -> Estimator:
         """An estimator for training rows with `label`, `features` and `weight`."""
-        raise NotImplementedError
 
     def class_weights(self, classes: ClassCounts) -> tuple[float, float]:
         """The weight of a row of class 0 and of class 1."""
@@ -34,8 +38,7 @@ class Classifier:
         return F.col("label")
 
     def fewest_rows_per_task(self) -> int:
-        """A fit makes hundreds of passes, and a smaller task than this costs more to schedule than to run."""
-        return 20_000
+        return FEWEST_ROWS_PER_TASK
 
     def host(self, grid: Sequence["Classifier"]) -> "Classifier":
         """The setting of the grid whose fitted model contains this one's, so that only the host has to be fitted."""

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.models.classifiers import Classifier
+from riskframe.models.classifiers import FEWEST_ROWS_PER_TASK, Classifier
 from riskframe.operators.fitted import FittedStep
 from riskframe.operators.information import binned_information, most_informative
 from riskframe.operators.matrices import as_array, unpack_array
@@ -73,7 +73,7 @@ class Recipe:
             best = most_informative(binned_information(wide, features, "label"), self.keep_best)
             features = [row.column_name for row in best.orderBy("place").collect()]
             points = wide.withColumn("vector", as_array(features))
-        tasks = _task_count(df, classes.total, len(features), Classifier())
+        tasks = _task_count(df, classes.total, len(features), FEWEST_ROWS_PER_TASK)
         rows = materialize(_laid_out(points.select("id", "label", array_to_vector("vector").alias("features")), tasks))
         return TrainingSet(rows, tasks, classes, real_classes, features, preparation)
 
@@ -106,7 +106,7 @@ class TrainingSet:
         """The bare MLlib model."""
         nonevent_weight, event_weight = classifier.class_weights(self.classes)
         weight = F.when(F.col("label") == 1, event_weight).otherwise(nonevent_weight)
-        tasks = _task_count(self.rows, self.classes.total, len(self.features), classifier)
+        tasks = _task_count(self.rows, self.classes.total, len(self.features), classifier.fewest_rows_per_task())
         rows = self.rows if tasks == self.tasks else _laid_out(self.rows, tasks)
         weighted = rows.select("features", classifier.label(), weight.alias("weight"))
         return classifier.estimator(self.classes).fit(weighted)
@@ -131,9 +131,9 @@ class ModelParts:
         return cls(PipelineModel(preparation), vector.state, classifier, PipelineModel([vector, classifier, decision]))
 
 
-def _task_count(df: DataFrame, n_rows: int, width: int, classifier: Classifier) -> int:
+def _task_count(df: DataFrame, n_rows: int, width: int, fewest_rows: int) -> int:
     cores = df.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(math.ceil(n_rows / classifier.fewest_rows_per_task()), cores)
+    worthwhile = min(math.ceil(n_rows / fewest_rows), cores)
     return max(worthwhile, math.ceil(n_rows * width / _MOST_CELLS_PER_TASK))
 
 

@@ -94,7 +94,7 @@ def sketched_bins(df: DataFrame, columns: Sequence[str], label: str, bins: int =
     """
     cells = number_cells(df, columns, [label]).where(F.col("value").isNotNull())
     inner_edges = F.percentile_approx("value", [k / bins for k in range(1, bins)], SKETCH_ACCURACY)
-    # Sketches merge in no fixed order, so the edges are stored once and then both counted against and reported.
+    # Sketches merge in no fixed order, so the edges, one row per column, are stored before they are used twice.
     edges = materialize(
         cells.groupBy("column_name").agg(
             F.count("*").alias("n_values"), F.array_append(inner_edges, F.max("value")).alias("edges")

@@ -78,6 +78,7 @@ class OneHotModel(FittedStep):
         """The sparse form: `keep`, `column_name`, `level` and `feature_no` for each indicator that is 1."""
         numbered = [(*indicator, number) for number, indicator in enumerate(self.indicators)]
         known = small_table(df.sparkSession, numbered, "column_name string, level string, feature_no int")
+        # `learn_levels` has checked that there are at most MAX_LEVELS.
         matches = text_cells(df, list(self.state), keep).join(F.broadcast(known), ["column_name", "level"])
         return matches.select(*keep, *known.columns)
 

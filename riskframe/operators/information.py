@@ -42,6 +42,7 @@ def indicator_information(df: DataFrame, columns: Sequence[str], label: str) ->
     classes = class_counts(df, label)
     levels = materialize(level_counts(df, columns, label).dropna())
     firsts = levels.groupBy("column_name").agg(F.min("level").alias("level"))
+    # There is one first level per column.
     bins = levels.join(F.broadcast(firsts), ["column_name", "level"], "left_anti").selectExpr(
         "concat(column_name, '_', level) AS column_name",
         "column_name AS source",

@@ -14,14 +14,17 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _FEWEST_SALTS = 256
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute and measure a join side, and mark it for broadcast only if it is small.
 
     Spark cannot size an aggregate in advance, so it would shuffle the large side before finding that out.
     """
     stored = materialize(df)
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
+def _is_small(df: DataFrame) -> bool:
+    return df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 
 def attach_features(entities: DataFrame, rollups: Sequence[DataFrame], key: str) -> DataFrame:
@@ -52,6 +55,14 @@ def lookup_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def summary_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
+    """Join rows to a summary of their group: by broadcast if it measures small, else by a salted lookup."""
+    stored = materialize(summary)
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), list(on), how)
+    return lookup_join(rows, stored, on, row_id, how)
+
+
 def keep_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows whose key occurs in `ids`. Repeats are dropped before the shuffle, so a popular id costs one row."""
     return df.join(ids.select(key).distinct(), key, "left_semi")

@@ -1,5 +1,6 @@
 """Random samples and splits of exact size that do not depend on row order or file layout."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -7,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.draws import shuffle_key
-from riskframe.functions.scalar import first_match
+from riskframe.functions.sql_text import array_of
 from riskframe.operators.matrices import to_matrix
-from riskframe.operators.ranking import with_places
 
-MAX_STRATUM_PARTS = 1000
+_BUCKET_BITS = 16
 
 
 def sample_rows(df: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
@@ -28,27 +28,39 @@ def sample_matrix(df: DataFrame, key: str, vector: Column | str, n: int, seed: i
 
 def with_holdout(df: DataFrame, key: str, share: Fraction = Fraction(1, 5), seed: int = 42) -> DataFrame:
     """Add `holdout`, true for exactly that share of the rows, rounded up."""
-    is_held_out = f"(place - 1) * {share.denominator} < group_size * {share.numerator}"
-    return df.withColumn("holdout", _random_parts(df, key, f"holdout-{seed}", F.lit(0), is_held_out, False))
+    return df.withColumn("holdout", _random_part(df, key, f"holdout-{seed}", F.lit(0), [share]) == 0)
 
 
 def with_folds(df: DataFrame, key: str, label: str, folds: int, seed: int = 42) -> DataFrame:
-    """Add `fold`, from 1 to `folds`. Within each class of `label`, fold sizes differ by at most one."""
-    fold = f"int((place - 1) * {folds} div group_size + 1)"
-    return df.withColumn("fold", _random_parts(df, key, f"folds-{seed}", F.col(label), fold, 1))
+    """Add `fold`, from 1 to `folds`. Within each class of the 0/1 `label`, fold sizes differ by at most one."""
+    cuts = [Fraction(number, folds) for number in range(1, folds)]
+    return df.withColumn("fold", 1 + _random_part(df, key, f"folds-{seed}", F.col(label).eqNullSafe(1), cuts))
 
 
-def _random_parts(df: DataFrame, key: str, seed: str, stratum: Column, part: str, default: object) -> Column:
-    """Order each stratum at random and cut it as `part` says.
+def _random_part(df: DataFrame, key: str, seed: str, stratum: Column, cuts: Sequence[Fraction]) -> Column:
+    """Order each of one or two strata at random, cut it after the given shares, and number the parts from 0.
 
-    Only the hashed keys are sorted, and only the hash at which each part starts is collected. Membership is
-    then a comparison on the row itself, so the wide table is neither shuffled nor joined.
+    Rows are counted by the leading bits of their hashed key, and only the buckets that hold a cut are sorted.
+    Membership is then a comparison with the hash at each cut, so the table is neither shuffled nor joined.
     """
     draw = shuffle_key(seed, key)
-    placed = with_places(df.select(stratum.alias("stratum"), draw.alias("draw")), ["stratum"], ["draw"])
-    parts = placed.groupBy("stratum", F.expr(part).alias("part")).agg(F.min("draw").alias("start"))
-    starts = parts.orderBy(F.desc("start")).take(MAX_STRATUM_PARTS + 1)
-    if len(starts) > MAX_STRATUM_PARTS:
-        raise ValueError(f"Stratifying would make more than {MAX_STRATUM_PARTS} parts")
-    rules = [(stratum.eqNullSafe(row.stratum) & (draw >= row.start), row.part) for row in starts]
-    return first_match(rules, default) if rules else F.lit(default)
+    bucket = F.shiftright(draw, 64 - _BUCKET_BITS)
+    draws = df.select(stratum.alias("stratum"), draw.alias("draw"), bucket.alias("bucket"))
+    in_stratum = "OVER (PARTITION BY stratum ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    last_places = array_of(f"(size * {cut.numerator} - 1) div {cut.denominator} + 1" for cut in cuts if cut)
+    cut_buckets = (
+        draws.groupBy("stratum", "bucket")
+        .agg(F.count("*").alias("n"))
+        .selectExpr(
+            "*",
+            f"sum(n) {in_stratum} CURRENT ROW) - n AS rows_before",
+            f"sum(n) {in_stratum} UNBOUNDED FOLLOWING) AS size",
+        )
+        .selectExpr("*", f"posexplode({last_places}) AS (cut, last_place)")
+        .where("last_place - rows_before BETWEEN 1 AND n")
+    )
+    place = F.col("rows_before") + F.row_number().over(Window.partitionBy("stratum", "cut").orderBy("draw"))
+    # There is one bucket, and in the end one row, per stratum and cut.
+    candidates = draws.join(F.broadcast(cut_buckets), ["stratum", "bucket"]).withColumn("place", place)
+    last_draws = candidates.where("place = last_place").select("stratum", "draw").collect()
+    return sum((((stratum == row.stratum) & (draw > row.draw)).cast("int") for row in last_draws), F.lit(0))

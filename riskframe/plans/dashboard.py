@@ -18,7 +18,7 @@ from riskframe.functions.lending import age_in_days, age_in_years, is_male, loan
 from riskframe.functions.scalar import first_match, gap_to_mean, is_true, map_values
 from riskframe.operators.columns import numeric_columns, prefix_columns
 from riskframe.operators.distributions import box_stats
-from riskframe.operators.joins import broadcast_if_small, lookup_join
+from riskframe.operators.joins import broadcast_if_small, lookup_join, summary_join
 from riskframe.operators.range_totals import totals_up_to
 from riskframe.operators.ranking import with_places
 from riskframe.operators.reshape import number_cells, small_table, text_cells
@@ -56,6 +56,7 @@ STANDARD_VISITORS = (
     Visitor(is_male=True, car_age=5.0, prior_loan="none", age_days=20_000),
     Visitor(is_male=True, car_age=0.0, prior_loan="active", age_days=14_000),
 )
+MAX_LISTED_VISITORS = 1000
 
 
 def submitted_forms(requests: DataFrame) -> DataFrame:
@@ -137,6 +138,9 @@ def selected_client_chart(
 
 
 def _listed_cohorts(catalog: Catalog, visitors: Sequence[Visitor]) -> DataFrame:
+    """The members of a few cohorts by `form_no`. A list repeats its clients per visitor, so visitors are limited."""
+    if len(visitors) > MAX_LISTED_VISITORS:
+        raise ValueError(f"Members can be listed for at most {MAX_LISTED_VISITORS} visitors at a time")
     rows = [(number, *visitor) for number, visitor in enumerate(visitors, 1)]
     schema = "form_no int, is_male boolean, car_age double, prior_loan string, oldest long"
     forms = small_table(catalog.spark, rows, schema)
@@ -159,7 +163,7 @@ def cohort_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: totals_up_to(cells, questions, groups, AGE, {"n_clients": F.lit(1)}),
         lambda: totals_up_to(members, forms, COHORT, AGE, {"cohort_size": F.lit(1)}),
     )
-    answered = lookup_join(forms, counts.join(sizes, list(PROFILE)), PROFILE, REQUEST, "inner")
+    answered = summary_join(forms, counts.join(sizes, list(PROFILE)), PROFILE, REQUEST, "inner")
     return answered.select(REQUEST, "attribute", "level", "n_clients", "cohort_size")
 
 
@@ -248,7 +252,7 @@ def _with_cohort_totals(
 ) -> DataFrame:
     """Add the sums of `amounts` over each asker's cohort; 0 for an empty one."""
     totals = totals_up_to(members, askers, groups, AGE, amounts)
-    return lookup_join(askers, totals, [*groups, AGE], asker_id).fillna(0, list(amounts))
+    return summary_join(askers, totals, [*groups, AGE], asker_id).fillna(0, list(amounts))
 
 
 def _with_cohort_amounts(askers: DataFrame, members: DataFrame, groups: Sequence[str], asker_id: str) -> DataFrame:

@@ -37,12 +37,12 @@ def publish_serving_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     included, so it shows what consumers will see.
     """
     catalog, outputs = Catalog(spark, data_dir), Outputs(spark, out_dir)
-    train = catalog.train()
+    train = catalog.train(spread=True)
     closed = roll_up(catalog.table("bureau"), APPLICANT, {CLOSED_SHARE: share_of(CLOSED_LOAN)})
     enriched = attach_features(train.withColumn("code_gender_m", is_male().cast("int")), [closed], APPLICANT)
     tables = {
         "features": project(enriched, numeric_columns(enriched, [TARGET])),
-        "labels": train.select(APPLICANT, TARGET),
+        "labels": catalog.train().select(APPLICANT, TARGET),
         "applications": train.drop(TARGET),
         "attributions": catalog.table("attribution_values"),
     }
@@ -53,7 +53,7 @@ def publish_serving_tables(spark: SparkSession, data_dir: str, out_dir: str | No
         if name not in EXPORTED_AS_CSV:
             return stored
         with outputs.folder(f"{name}_csv").new_version() as path:
-            write_labelled_csv(stored, path, CLIENT)
+            write_labelled_csv(stored, path)
         return read_labelled_csv(spark, path, stored.schema).drop(ROW_LABEL)
 
     features, labels, applications, attributions = concurrently(publish, tables)

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from riskframe.functions.sql_text import quote
-from riskframe.operators.columns import nan_to_null, rewrite
-from riskframe.operators.ranking import with_places
+from riskframe.operators.columns import nan_to_null
 from riskframe.operators.reshape import small_table, text_cells
 
 ROW_LABEL = "row_label"
@@ -66,10 +64,9 @@ def infer_types(text: DataFrame) -> DataFrame:
     )
 
 
-def write_labelled_csv(df: DataFrame, path: str, key: str) -> None:
-    """Export for pandas users: an unnamed first column labels the rows from 0 in key order."""
-    numbered = rewrite(with_places(df, [], [key]), {ROW_LABEL: "place - 1"})
-    write_csv(numbered.selectExpr(ROW_LABEL, *map(quote, df.columns)).toDF("", *df.columns), path)
+def write_labelled_csv(df: DataFrame, path: str) -> None:
+    """Export for pandas users: an unnamed first column gives each row a unique label."""
+    write_csv(df.select(F.monotonically_increasing_id(), "*").toDF("", *df.columns), path)
 
 
 def read_labelled_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ watermark. On a cluster, use the RocksDB state store, which keeps that state on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators.joins import broadcast_if_small
 from riskframe.plans.scoring import answer_requests
 from riskframe.sources.batch_tables import AppendTable, KeyedTable
 from riskframe.sources.catalog import APPLICANT, CLIENT, REQUEST
@@ -22,7 +23,7 @@ def follow_answers(requests: DataFrame, scored: DataFrame, out_dir: str) -> Foll
     answers = AppendTable(scored.sparkSession, f"{out_dir}/answers")
 
     def answer(batch: str, new_requests: DataFrame) -> None:
-        answers.append(batch, answer_requests(new_requests, scores).select(REQUEST, CLIENT, "probability", "decision"))
+        answers.append(batch, _answer_batch(new_requests, scores).select(REQUEST, CLIENT, "probability", "decision"))
 
     return Follower(_first_arrivals(requests), answers, answer, f"{out_dir}/answers_checkpoint")
 
@@ -34,7 +35,7 @@ def follow_daily_totals(requests: DataFrame, scored: DataFrame, out_dir: str) ->
 
     def count(batch: str, new_requests: DataFrame) -> None:
         counts = (F.count_if(F.col("decision") == decision).alias(f"n_{decision}") for decision in _DECISIONS)
-        by_day = answer_requests(new_requests, scores).groupBy("request_date")
+        by_day = _answer_batch(new_requests, scores).groupBy("request_date")
         days.add(batch, materialize(by_day.agg(*counts, F.sum("probability").alias("probability_sum"))))
 
     return Follower(_first_arrivals(requests), days, count, f"{out_dir}/daily_totals_checkpoint")
@@ -50,6 +51,12 @@ def daily_decisions(daily_totals: DataFrame) -> DataFrame:
     )
 
 
+def _answer_batch(requests: DataFrame, scores: DataFrame) -> DataFrame:
+    """A small batch picks its clients while the scores are scanned, so that not all of them are shuffled."""
+    asked = broadcast_if_small(requests.select(F.col(CLIENT).alias(APPLICANT)).distinct())
+    return answer_requests(requests, scores.join(asked, APPLICANT, "left_semi"))
+
+
 def _first_arrivals(requests: DataFrame) -> DataFrame:
     dated = requests.select(REQUEST, CLIENT, F.col("requested_at").cast("date").alias("request_date"))
     return dated.dropDuplicates([REQUEST])

@@ -84,10 +84,17 @@ def test_a_hot_key_is_looked_up_by_many_tasks(spark, table, many_tasks, no_broad
     assert result.task.value_counts().max() < 3000 / 5
 
 
-def test_only_a_measured_small_side_is_broadcast(spark, no_broadcast):
-    large, side = spark.range(1000), spark.range(100)
-    assert "BroadcastHashJoin" in plan_of(large.join(joins.broadcast_if_small(side), "id"))
-    assert "Broadcast" not in plan_of(large.join(joins.broadcast_if_small(side, max_bytes=50), "id"))
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (50, False)])
+def test_only_a_measured_small_side_is_broadcast(spark, no_broadcast, monkeypatch, max_bytes, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    rows = spark.range(90).selectExpr("id % 9 AS team", "id")
+    teams = spark.range(8).selectExpr("id AS team", "-id AS x")
+    for joined in (
+        rows.join(joins.broadcast_if_small(teams), "team", "left"),
+        joins.summary_join(rows, teams, ["team"], "id"),
+    ):
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+        assert rows_of(joined) == sorted((n % 9, n, -(n % 9) if n % 9 < 8 else None) for n in range(90))
 
 
 def test_ids_are_kept_or_excluded_once(table):

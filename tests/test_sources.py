@@ -73,8 +73,8 @@ def test_windows_line_ends_and_nan_are_read(spark, tmp_path):
 
 
 def test_labelled_csv_suits_pandas_and_reads_back(spark, table, tmp_path):
-    df = table("id long, x double", [(2**40, None), (3, 0.5)])
-    csv_files.write_labelled_csv(df, str(tmp_path / "t"), "id")
+    df = table("id long, x double", [(3, 0.5), (2**40, None)])
+    csv_files.write_labelled_csv(df.coalesce(1), str(tmp_path / "t"))
     exported = pd.concat(pd.read_csv(path, index_col=0) for path in (tmp_path / "t").glob("*.csv"))
     assert exported.index.name is None and exported.id.to_dict() == {0: 3, 1: 2**40}
     read_back = csv_files.read_labelled_csv(spark, str(tmp_path / "t"), df.schema)
