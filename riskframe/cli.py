@@ -67,6 +67,7 @@ def _required_parameters(function: Callable) -> list[str]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and show the first rows of its result."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, job in batch_jobs().items():

@@ -44,7 +44,7 @@ class Decision(FittedStep):
 
 @dataclass(frozen=True)
 class Recipe:
-    """How labelled rows become training vectors.
+    """How labelled rows become training vectors. `key` is a unique integer and `label` is 0 or 1.
 
     `prepare` learns, from the rows it is given, the steps that leave `features` free of nulls. With `keep_best`,
     only that many features stay: those with the most mutual information with the label, after any oversampling.
@@ -79,10 +79,11 @@ class Recipe:
 
     def points(self, prepared: DataFrame) -> DataFrame:
         """Prepared rows as `id`, `label` and `vector`."""
-        identity = F.col(self.key).alias("id"), F.col(self.label).alias("label")
+        identity = F.col(self.key).cast("long").alias("id"), F.col(self.label).cast("int").alias("label")
         return prepared.select(*identity, as_array(self.features).alias("vector"))
 
     def fit(self, df: DataFrame, classifier: Classifier) -> PipelineModel:
+        """Prepare `df` and fit one classifier on it."""
         return self.training_set(df, classifier.oversample).fit(classifier)
 
 

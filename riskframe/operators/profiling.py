@@ -106,9 +106,9 @@ def _quartiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     return landmarks.groupBy(_TABLE_COLUMN).agg(*(quantile(k, 4).alias(name) for k, name in enumerate(names)))
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_rows` per column and distinct value, null included. Values are in `number_value` or `text_value`."""
-    cells = mixed_cells(df, columns, by)
+    cells = mixed_cells(df, columns)
     return cells.groupBy(cells.columns).agg(F.count("*").alias("n_rows"))
 
 

@@ -34,6 +34,8 @@ _NULLS = -1
 
 def is_near_cut(parts: Sequence[int], lead_in: str = "1") -> Column:
     """Whether a cut into any of the part counts falls on a value's rows or on the `lead_in` rows before them."""
+    # With positions multiplied by the part count, cuts are the multiples of n_values - 1. The remainder is the
+    # distance from the first of these rows to the next cut.
     near = f"pmod(({lead_in} - rows_before) * {{0}}, greatest(n_values - 1, 1)) < (n_rows + {lead_in}) * {{0}}"
     return F.expr(" OR ".join(near.format(count) for count in parts))
 
@@ -134,7 +136,11 @@ def _next_shifts(ranges: pa.Table) -> np.ndarray:
 def _count_cells(
     block: np.ndarray, numbers: Sequence[int], parents: Mapping[str, np.ndarray], with_nulls: bool
 ) -> Iterator[dict]:
-    """Count one block's values per cell of the open ranges. The label, if any, is the block's last column."""
+    """Count one block's values per cell, a cell being one of the pieces into which a parent range is split.
+
+    The block holds the columns with the given `numbers`, then the label if there is one. `parents` lists the ranges
+    that are still open, sorted by column and value. Each cell repeats its parent's offsets, which spares a join.
+    """
     is_event = block[:, -1] == 1 if block.shape[1] > len(numbers) else np.zeros(len(block), bool)
     for number, values in zip(numbers, block.T):
         is_null = np.isnan(values)

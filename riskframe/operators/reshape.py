@@ -94,7 +94,7 @@ def aggregate_columns(
                 for output, expression in wanted.items():
                     expressions[output].append(expression)
         if ids:
-            # Grouping by one number is several times faster than grouping by two names.
+            # Grouping by one number is faster than grouping by two names.
             cells.append(explode_columns(table, ids, expressions).withColumnRenamed("column_name", "_id"))
     spark = next(iter(tables.values())).sparkSession
     listed = small_table(spark, inventory, _INVENTORY_SCHEMA)
@@ -110,6 +110,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def name_table(spark: SparkSession, names: Iterable[str], column: str = "column_name") -> DataFrame:
-    """One row per name. A left join from it keeps the columns for which an aggregation had no rows."""
-    return small_table(spark, ([name] for name in names), f"{column} string")
+def name_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """One `column_name` per row. A left join from it keeps the columns for which an aggregation had no rows."""
+    return small_table(spark, ([name] for name in names), "column_name string")

@@ -97,6 +97,7 @@ def roll_up_history(history: History, rows: DataFrame) -> Features:
 
 
 def roll_up_histories(catalog: Catalog) -> list[Features]:
+    """The rollups of all five histories."""
     return concurrently(lambda history: roll_up_history(history, catalog.table(history.table)), HISTORIES)
 
 

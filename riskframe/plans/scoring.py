@@ -12,6 +12,7 @@ from riskframe.sources.outputs import Outputs
 
 
 def served_scorecard(catalog: Catalog) -> Scorecard:
+    """The scorecard as currently stored, so that changing the table changes the scores."""
     return Scorecard.from_table(catalog.table("served_model"))
 
 

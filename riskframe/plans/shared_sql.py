@@ -7,14 +7,17 @@ from riskframe.sources.schemas import SCHEMAS, STRING
 
 
 def numbers_of(table: str, exclude: Sequence[str] = ()) -> list[str]:
+    """The declared numeric columns of a table."""
     return [field.name for field in SCHEMAS[table] if field.dataType != STRING and field.name not in exclude]
 
 
 def texts_of(table: str) -> list[str]:
+    """The declared text columns of a table."""
     return [field.name for field in SCHEMAS[table] if field.dataType == STRING]
 
 
 def union_of(items: Iterable, select: Callable[..., str]) -> str:
+    """One query per item, appended."""
     return "(" + "\nUNION ALL ".join(f"({select(item)})" for item in items) + ")"
 
 
@@ -37,6 +40,7 @@ def _cells(source: str, columns: Sequence[str], keep: str, output: str, data_typ
 
 
 def all_cells(source: str, numbers: Sequence[str], texts: Sequence[str], keep: str = "") -> str:
+    """Numeric and text cells together."""
     return f"(FROM {number_cells(source, numbers, keep)} UNION ALL BY NAME FROM {text_cells(source, texts, keep)})"
 
 

@@ -25,6 +25,8 @@ _VERSION_NAME = re.compile(r"v(?P<number>\d{8})(?:-(?P<label>[\w.-]+))?")
 
 
 class Version(NamedTuple):
+    """One write to an output. The label, which may be empty, names the batch that it holds."""
+
     number: int
     label: str
     path: str
