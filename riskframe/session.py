@@ -34,10 +34,10 @@ def concurrently(action: Callable[[Item], Result], items: Iterable[Item], thread
     Each action inherits the caller's job group and scheduler pool. Results keep the order of `items`. After a
     failure, actions that have not started are dropped.
     """
-    inherit = inheritable_thread_target(SparkSession.active())
-    pool = ThreadPoolExecutor(threads)
+    spark, pool = SparkSession.active(), ThreadPoolExecutor(threads)
     try:
-        pending = [pool.submit(inherit(action), item) for item in items]
+        # Each call of the wrapper copies the job properties once, and no two threads may share a copy.
+        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
     finally:
         pool.shutdown(cancel_futures=True)
