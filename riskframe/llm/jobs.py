@@ -1,16 +1,33 @@
 """Each corpus operator applied to a whole table. A job takes a session and a folder of Parquet tables."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.bpe import BytePairCodec, packed_ids
 from riskframe.llm.exact_duplicates import exact_duplicate_groups
+from riskframe.llm.main_text import main_text
 from riskframe.llm.maxscore import quantized_terms, top_matches
+from riskframe.llm.minhash import Similarity
+from riskframe.llm.near_duplicates import near_duplicate_components
+from riskframe.llm.packing import best_fit, cut_pieces
+from riskframe.llm.quality import QualityFilter
 from riskframe.llm.secret_scan import ENTROPY, SHAPES, secret_spans
+from riskframe.llm.surrogates import replace_personal_data
 from riskframe.llm.url_rules import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from riskframe.operators.reshape import small_table
 from riskframe.sources.catalog import Catalog
 
+SEQUENCE_TOKENS = 2048
+SEPARATOR_ID = 0
+
+# Documents carry no URL. Their source stands for the host, and their language for the section of it.
+QUALITY_FILTER = QualityFilter(host="source", path="lang")
+
+SECRET_SETTING = "spark.riskframe.surrogates.secret"
+_TRIAL_SECRET = "not a secret"
+
 URL_RULES = (
     ("org", "/", ALLOW),
     ("example.org", "/es/", BLOCK),
@@ -26,6 +43,25 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its probability of being good, from its text and its site, and say whether it is kept."""
+    catalog = Catalog(spark, data_dir)
+    return QUALITY_FILTER.scores(catalog.table("documents"), catalog.table("labels"))
+
+
+def token_pieces(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Tokenize documents and cut them into pieces that fit a sequence, with their packed ids."""
+    codec = BytePairCodec(docs.sparkSession, vocabulary, compiled=True)
+    encoded = docs.select("doc_id", packed_ids(codec.encode("text")).alias("ids"))
+    return cut_pieces(encoded, SEQUENCE_TOKENS, SEPARATOR_ID)
+
+
+def packing_layout(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and give each piece's place and the checksum of its ids."""
+    pieces = token_pieces(Catalog(spark, data_dir).table("documents"), vocabulary)
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS, ["doc_id", "piece"])
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five highest inner products, among all embeddings, of each one whose id is divisible by 50."""
     embeddings = Catalog(spark, data_dir).table("embeddings")
@@ -45,6 +81,29 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose word pairs overlap by 80% or more, and keep the first of each group."""
+    return near_duplicate_components(Catalog(spark, data_dir).table("documents"), Similarity(shingle_words=2))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in every document by surrogates.
+
+    The secret comes from the session's `spark.riskframe.surrogates.secret`. Without it a public one is used, with a
+    warning: anyone could then test a guess against a surrogate.
+    """
+    secret = spark.conf.get(SECRET_SETTING, _TRIAL_SECRET)
+    if secret == _TRIAL_SECRET:
+        warnings.warn(f"Set {SECRET_SETTING} before sharing these documents", stacklevel=2)
+    return replace_personal_data(Catalog(spark, data_dir).table("documents").select("doc_id", "text"), secret)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    articles = Catalog(spark, data_dir).table("pages").select("page_id", "url", main_text("html").alias("text"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the secrets in every document, without repeating the secrets themselves."""
 
