@@ -102,8 +102,8 @@ def with_site_priors(evidence: DataFrame) -> DataFrame:
 def _estimate_priors(hosts: DataFrame) -> tuple[float, float, float]:
     """The corpus mean, and how many documents the priors of hosts and of paths are worth.
 
-    A nested analysis of variance splits the spread of quality into that of hosts, of paths within hosts and of
-    documents within paths. A prior's worth is the last over the spread at its own level.
+    By the method of moments, a prior's worth is the variance of documents within a path, over the variance that
+    hosts, or the paths of one host, show beyond chance.
     """
     totals = hosts.selectExpr(
         "count(*) AS hosts",
@@ -114,7 +114,6 @@ def _estimate_priors(hosts: DataFrame) -> tuple[float, float, float]:
         "sum(path_squares - host_sum * host_sum / host_n) AS between_paths",
         "sum(host_sum * host_sum / host_n) - pow(sum(host_sum), 2) / sum(host_n) AS between_hosts",
         "sum(host_n - size_squares / host_n) AS path_weight",
-        "sum(size_squares / host_n) - sum(size_squares) / sum(host_n) AS path_weight_in_hosts",
         "sum(host_n) - sum(host_n * host_n) / sum(host_n) AS host_weight",
     ).first()
     if not totals.hosts:
@@ -125,8 +124,7 @@ def _estimate_priors(hosts: DataFrame) -> tuple[float, float, float]:
 
     of_documents = variance(totals.within_paths, totals.n - totals.paths)
     of_paths = variance(totals.between_paths - (totals.paths - totals.hosts) * of_documents, totals.path_weight)
-    by_chance = (totals.hosts - 1) * of_documents + totals.path_weight_in_hosts * of_paths
-    of_hosts = variance(totals.between_hosts - by_chance, totals.host_weight)
+    of_hosts = variance(totals.between_hosts - (totals.hosts - 1) * of_documents, totals.host_weight)
     host_strength, path_strength = (
         min(max(of_documents / spread, _WEAKEST_PRIOR), _STRONGEST_PRIOR) if spread else _STRONGEST_PRIOR
         for spread in (of_hosts, of_paths)
