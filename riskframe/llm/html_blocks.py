@@ -67,7 +67,7 @@ class Page:
         self._parts, self._link_length, self._in_link, self._after_break = [], 0, False, False
         self._hidden_tag, self._hidden_depth = None, 0
 
-        pieces = _MARKUP.split(html.removeprefix("﻿"))
+        pieces = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(pieces[0])
         for closing, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
             if tag and closing:

@@ -39,21 +39,24 @@ GENDERED_ENDINGS = "ова|ева|ина|ая|ов|ев|ин|ий|ova|ová|ska|s
 def name_words(text: Column, given_names: GivenNames) -> Column:
     """The distinct words of the names in a text: up to three capitalised words after a title or from a given name."""
     given = "|".join(re.escape(name) for names in given_names.values() for name in names) or "(?!)"
-    person = rf"{_WORD_START}(?:(?:(?:{_TITLES}) ){{1,3}}|(?=(?:{given}){_WORD_END}))({NAME_WORD}(?: {NAME_WORD}){{0,2}})"
+    cue = f"(?:(?:{_TITLES}) ){{1,3}}|(?=(?:{given}){_WORD_END})"
+    person = f"{_WORD_START}(?:{cue})({NAME_WORD}(?: {NAME_WORD}){{0,2}})"
     names = F.regexp_extract_all(text, F.lit(person), 1)
     return F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, "[ -]"))))
 
 
 def pattern_of_words(words: Column) -> Column:
     """A pattern for every occurrence of some name words, so that a family name is found where it stands alone."""
-    return F.when(F.size(words) > 0, F.concat(F.lit(f"{_WORD_START}(?:"), F.array_join(words, "|"), F.lit(f"){_WORD_END}")))
+    any_word = F.concat(F.lit(f"{_WORD_START}(?:"), F.array_join(words, "|"), F.lit(f"){_WORD_END}"))
+    return F.when(F.size(words) > 0, any_word)
 
 
 def given_name_swaps(given_names: GivenNames, secret: str) -> dict[str, str]:
     """Each lower-case given name's stand-in: the next of its script and gender in an order that the secret sets."""
     swaps = {}
     for names in given_names.values():
-        ring = sorted({name.lower() for name in names}, key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
+        lowered = {name.lower() for name in names}
+        ring = sorted(lowered, key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
         if len(ring) < 2 or swaps.keys() & ring:
             raise ValueError("Each list of given names needs two names, and no name may be in two lists")
         swaps |= dict(zip(ring, [*ring[1:], ring[0]]))

@@ -6,8 +6,8 @@ How strongly is estimated from the corpus too, by how much sites differ beyond c
 posterior of its path without the document itself, and the classifier's likelihood ratio then updates that.
 
 Texts are read whole, and one that is null or only white space is always rejected. A null host or path is a site of its
-own. Null labels are ignored and conflicting ones averaged; without any, every other text is kept. Repeated rows and rows
-without an id are judged like all others. A probability right at the threshold is kept. No rows give no rows.
+own. Null labels are ignored and conflicting ones averaged; without any, every other text is kept. Repeated rows and
+rows without an id are judged like all others. A probability right at the threshold is kept. No rows give no rows.
 """
 
 import math
@@ -70,7 +70,8 @@ class QualityFilter:
         prior = F.least(F.greatest("path_prior", F.lit(1 - _PUREST_SITE)), F.lit(_PUREST_SITE))
         likelihood_ratio = F.col("log_odds") - math.log(classifier.good_share / (1 - classifier.good_share))
         probability = F.when(F.col("has_words"), _chance(F.log(prior / (1 - prior)) + likelihood_ratio)).otherwise(0.0)
-        return with_site_priors(evidence).withColumns({"probability": probability, "kept": probability >= self.threshold})
+        judged = with_site_priors(evidence).withColumn("probability", probability)
+        return judged.withColumn("kept", F.col("probability") >= self.threshold)
 
 
 def with_site_priors(evidence: DataFrame) -> DataFrame:

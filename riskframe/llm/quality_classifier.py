@@ -109,5 +109,5 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> QualityClassifier
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
-    slopes = weights[:-1] / spread
-    return QualityClassifier(slopes, float(weights[-1] - slopes @ centre), float((labels.sum() + 1) / (len(labels) + 2)))
+    slopes, good_share = weights[:-1] / spread, (labels.sum() + 1) / (len(labels) + 2)
+    return QualityClassifier(slopes, float(weights[-1] - slopes @ centre), float(good_share))

@@ -100,9 +100,8 @@ def _expressions(place: Column, rules: DataFrame) -> Column:
     ends = F.filter(
         lengths, lambda n: (n <= F.length(path)) & ((F.substring(path, n, 1) == "/") | F.array_contains(open_ended, n))
     )
-    return F.flatten(
-        F.transform(F.array_distinct(suffixes), lambda tail: F.transform(ends, lambda n: F.concat(tail, F.left(path, n))))
-    )
+    expressions = F.transform(suffixes, lambda suffix: F.transform(ends, lambda n: F.concat(suffix, F.left(path, n))))
+    return F.array_distinct(F.flatten(expressions))
 
 
 def _digest(expression: Column) -> Column:

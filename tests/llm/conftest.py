@@ -11,7 +11,7 @@ from tests.llm.support import prose
 # Made up for the tests: rows that real tables hold now and then.
 ODD_TEXTS = [None, "", " \t\n", "one", "ONE", "Ünï çödé 😀 <|endoftext|> it's\r\n\n  12", prose(0, 40_000), None]
 ODD_VECTORS = [None, [None] * 64, [float("nan")] * 64, [float("inf")] * 64, [0.0] * 64, [0.125] * 64, [0.125] * 64]
-ODD_URLS = [None, "", "example.org/es/", "HTTP://A.Example.ORG/es/?x", "x://org", "x://org?/", "x://notorg/", "://com/de/"]
+ODD_URLS = [None, "", "a.org/es/", "HTTP://A.Example.ORG/es/?x", "x://org", "x://org?/", "x://notorg/", "://com/de/"]
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +27,8 @@ def corpus_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str:
     for name, rows in additions.items():
         table = pq.read_table(f"{small_dir}/{name}.parquet")
         numbered = [{table.column_names[0]: 100_000 + 50 * number, **row} for number, row in enumerate(rows)]
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(numbered, table.schema)]), folder / f"{name}.parquet")
+        extended = pa.concat_tables([table, pa.Table.from_pylist(numbered, table.schema)])
+        pq.write_table(extended, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -12,7 +12,8 @@ DOCS = "doc_id long, text string"
 
 # Names that the operators use for their own working columns.
 WORKING_NAMES = (
-    "row id digest place members document first label kept number names mentions site columns size kind group node _part"
+    "row id digest place members document first label kept number names mentions site columns"
+    " size kind group node _part"
 ).split()
 
 

@@ -12,7 +12,7 @@ from riskframe.llm import jobs
 from riskframe.llm.bpe import BytePairCodec, decode_ids, encode_texts, merge_symbols, read_vocabulary
 from tests.llm.support import DOCS, with_clashing_columns
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0 　'.,sta9éß中😀", "'ll", "  ", "<|endoftext|>", "<|end", "the"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0 \u3000'.,sta9éß中😀", "'ll", "  ", "<|endoftext|>", "<|end", "the"]
 
 
 @pytest.fixture(scope="module")

@@ -23,19 +23,21 @@ LAYOUTS = {
     f"<section id='comments'><p>{OTHER * 9}</p></section></article></main><aside><p>{OTHER}</p></aside>",
     "named": f"<div class='cookieNotice'><p>{OTHER}</p></div><div class='page with-sidebar'><div class=text>{ARTICLE}"
     f"<div class='ad-slot'>Buy this, now.</div><form><p>Sign up, today.</p></form></div></div>",
-    "nameless": f"<div class=a>{LINKS}</div><div class=b>We use cookies, sorry.</div><div class=c><div class=d>{ARTICLE}"
-    f"</div><div class=e>{REMARKS}</div><div class=f><p>{prose(8, 20)}</p></div></div><div class=g>© Someone.</div>",
+    "nameless": f"<div class=a>{LINKS}</div><div class=b>We use cookies, sorry.</div>"
+    f"<div class=c><div class=d>{ARTICLE}</div><div class=e>{REMARKS}</div><div class=f><p>{prose(8, 20)}</p></div>"
+    "</div><div class=g>© Someone.</div>",
     "table": f"<table><tr><td class=l>{LINKS}<td class=m>{ARTICLE}<td class=r>Buy this, now.</table>",
     "inside a form": f"<form><div>{LINKS}</div><div class=x>{ARTICLE}</div></form>",
     "nested comments": f"<article>{ARTICLE}<article><p>{OTHER}</p></article><p hidden>{OTHER}</p></article>",
-    "headline apart": f"<div><div class=t><h1>Title</h1></div><div class=u>{ARTICLE[14:]}</div></div><div>{LINKS}</div>",
+    "headline apart": f"<div><div class=t><h1>Title</h1></div><div class=u>{ARTICLE[14:]}</div></div>{LINKS}",
 }
 
 
 def test_sample_pages_give_exactly_their_article(spark, corpus_dir):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", page.partition("<article>")[2].partition("</article>")[0])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
 
     pages = read_pandas(corpus_dir, "pages").set_index("page_id").html.fillna("")
     found = {row.page_id: (row.text, row.n_chars) for row in jobs.page_articles(spark, corpus_dir).collect()}
@@ -51,7 +53,7 @@ def test_the_article_is_found_whole_in_any_layout(layout):
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<P title='a>b'>A&nbsp;&amp;\n <B>b</B>c &#233;&#x41; &lt;p&gt; 1 < 2<!-- <p>x --></P>", "A & bc éA <p> 1 < 2"),
+        ("<P title='a>b'>A&nbsp;&amp;\n <B>b</B>c &#233;&#x41; &lt;p&gt; 1 < 2<!--<p>x--></P>", "A & bc éA <p> 1 < 2"),
         ("<div>One,<br>two.<br> <br>Three.</div>", "One, two.\nThree."),
         ("<article><p>See <a href=x>this</a>, then.<table><tr><td>1<td>2</table></article>", "See this, then.\n1\n2"),
         ("<div class=a>Tie.</div><div class=b>Tie.</div>", "Tie.\nTie."),
@@ -67,7 +69,7 @@ def test_markup_details(page, text):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"<>/\"'= &;.a", "<p>", "</p>", "<li>", "<tr>", "</div>", "<article>", "<svg>", "<!--"])))
+@given(st.lists(st.sampled_from([*"<>/\"'= &;.a", *"<p> </p> <li> <tr> </div> <article> <svg> <!--".split()])))
 def test_any_tag_soup_gives_trimmed_lines(soup):
     assert all(line == " ".join(line.split()) != "" for line in extract_article("".join(soup)).splitlines())
 

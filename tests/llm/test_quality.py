@@ -2,7 +2,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskframe.llm import jobs
 from riskframe.llm.quality import QualityFilter, with_site_priors
@@ -26,10 +25,11 @@ def test_held_out_accuracy_from_a_bounded_sample(spark, corpus_dir, corpus_texts
 
 def test_sparse_sites_shrink_and_the_priors_strength_is_recovered(table):
     random = np.random.default_rng(0)
-    rows = [(f"h{host}", "/", float(random.random() < rate)) for host, rate in enumerate(random.beta(6, 4, 400)) for _ in range(30)]
+    rates = random.beta(6, 4, 400)
+    rows = [(f"h{host}", "/", float(random.random() < rate)) for host, rate in enumerate(rates) for _ in range(30)]
     rows += [("large", "/bad", 0.0)] * 60 + [("large", "/new", 1.0), ("alone", None, 0.0)] + [("small", "/", 0.0)] * 3
     evidence = table("host string, path string, good double", rows)
-    evidence = evidence.select(F.monotonically_increasing_id().alias("row"), F.struct("host", "path").alias("site"), "good")
+    evidence = evidence.selectExpr("monotonically_increasing_id() AS row", "struct(host, path) AS site", "good")
     priors = {tuple(row.site): row for row in with_site_priors(evidence).where("site.host NOT LIKE 'h%'").collect()}
     mean = np.mean([row[2] for row in rows])
 
@@ -53,7 +53,8 @@ def test_nulls_repeats_long_texts_and_conflicting_labels(table):
     learned = [(key, prose(key, 80) if key % 2 else junk * key, "h", "/") for key in range(10, 50)]
     odd = [(None, prose(1, 80)), (None, junk), (1, None), (2, " "), *[(3, prose(3, 80))] * 2, (4, junk * 5000)]
     docs = with_clashing_columns(table(SITED, [*learned, *((*row, None, None) for row in odd)]))
-    labels = table(LABELS, [*((key, key % 2) for key in range(10, 50)), (11, 0), (11, 1), (3, None), (None, 0), (77, 1)])
+    doubtful = [(11, 0), (11, 1), (3, None), (None, 0), (77, 1)]
+    labels = table(LABELS, [*((key, key % 2) for key in range(10, 50)), *doubtful])
     kept = BY_SITE.keep_good(docs, with_clashing_columns(labels))
     assert kept.columns == docs.columns
     assert rows_of(kept.where("host IS NULL").select("doc_id", "text")) == [odd[0], odd[4], odd[5]]

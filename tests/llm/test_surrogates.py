@@ -98,7 +98,8 @@ def test_a_crowded_format_stays_distinct_across_documents(table, many_tasks, no_
 
 
 def test_nulls_repeats_a_long_text_and_another_secret(table, replaced):
-    clean, long = "In 2021, version 1.2.3.4.5 cost 3.14159265358979323 at 999.1.1.1.", f"{prose(0, 30)} 192.0.2.33 " * 3000
+    clean = "In 2021, version 1.2.3.4.5 cost 3.14159265358979323 at 999.1.1.1."
+    long = f"{prose(0, 30)} 192.0.2.33 " * 3000
     rows = [(None, None), (1, ""), (2, clean), (3, "192.0.2.33"), (3, "192.0.2.33"), (4, long)]
     docs = with_clashing_columns(table(DOCS, rows).selectExpr("*", "'old' AS n_replaced"))
     result = replace_personal_data(docs, "another one")
@@ -106,7 +107,8 @@ def test_nulls_repeats_a_long_text_and_another_secret(table, replaced):
     found = rows_of(result.select("doc_id", "text", "n_replaced"))
     address = found[3][1]
     assert address not in ("192.0.2.33", replaced["192.0.2.33"])
-    assert found == [*((*row, 0) for row in rows[:3]), *[(3, address, 1)] * 2, (4, long.replace("192.0.2.33", address), 3000)]
+    assert found[:3] == [(*row, 0) for row in rows[:3]]
+    assert found[3:] == [*[(3, address, 1)] * 2, (4, long.replace("192.0.2.33", address), 3000)]
 
 
 def test_an_empty_table(table):

@@ -33,11 +33,11 @@ def test_colliding_prefixes_and_rules_too_many_to_broadcast_equal_brute_force(ta
 
 
 def test_ties_nulls_repeats_and_long_urls(table):
-    rules = [("Site.test", None, "allow"), ("site.test", "", "block"), (None, "/", "allow"), ("test", "/ok/long/", "allow")]
+    rules = [("Site.test", None, "allow"), ("site.test", "", "block"), ("test", "/ok/long/", "allow")]
     long_url = "x://" + "a." * 5000 + "site.test/ok/long/" + "p" * 100_000
     rows = [(None, None), (1, "x://site.test"), (1, "x://site.test"), (2, long_url), (3, "")]
     pages = with_clashing_columns(table(PAGES, rows).selectExpr("*", "0 AS verdict"))
-    judged = judge_urls(pages, table(RULE_SCHEMA, rules), default="block")
+    judged = judge_urls(pages, table(RULE_SCHEMA, [*rules, (None, "/", "allow")]), default="block")
     assert rows_of(judged.select("page_id", "rule", "verdict", "place")) == [
         (None, None, "block", "place"),
         *[(1, "site.test", "block", "place")] * 2,
