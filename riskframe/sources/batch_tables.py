@@ -16,16 +16,16 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = VersionedFolder(spark, path)
+        self.folder = VersionedFolder(spark, path)
 
     def append(self, batch: str, rows: DataFrame) -> None:
-        if not self._folder.has_label(batch):
-            with self._folder.new_version(batch) as path:
+        if not self.folder.has_label(batch):
+            with self.folder.new_version(batch) as path:
                 rows.write.parquet(path)
 
     def read(self) -> DataFrame:
-        schema = self.spark.read.parquet(self._folder.latest()).schema
-        return self.spark.read.schema(schema).parquet(*(version.path for version in self._folder.committed()))
+        schema = self.spark.read.parquet(self.folder.latest()).schema
+        return self.spark.read.schema(schema).parquet(*(version.path for version in self.folder.committed()))
 
 
 class KeyedTable:
@@ -39,13 +39,13 @@ class KeyedTable:
         self.spark = spark
         self.key = list(key)
         self.max_changes = max_changes
-        self._folder = VersionedFolder(spark, path)
+        self.folder = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
-        return any(self._folder.committed())
+        return any(self.folder.committed())
 
     def has_batch(self, batch: str) -> bool:
-        return self._folder.has_label(f"{_SNAPSHOT}-{batch}", f"{_CHANGES}-{batch}")
+        return self.folder.has_label(f"{_SNAPSHOT}-{batch}", f"{_CHANGES}-{batch}")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -63,7 +63,7 @@ class KeyedTable:
         if depth > self.max_changes:
             rows = self._newest_rows([rows, *self._layers()])
         kind = _CHANGES if 0 < depth <= self.max_changes else _SNAPSHOT
-        with self._folder.new_version(f"{kind}-{batch}") as path:
+        with self.folder.new_version(f"{kind}-{batch}") as path:
             rows.write.parquet(path)
 
     def add(self, batch: str, increments: DataFrame) -> None:
@@ -76,14 +76,14 @@ class KeyedTable:
     def _live_versions(self) -> list[Version]:
         """Committed versions from the newest back to the last snapshot."""
         versions = []
-        for version in self._folder.committed():
+        for version in self.folder.committed():
             versions.append(version)
             if version.label.startswith(_SNAPSHOT):
                 break
         return versions
 
     def _layers(self) -> list[DataFrame]:
-        reader = self.spark.read.schema(self.spark.read.parquet(self._folder.latest()).schema)
+        reader = self.spark.read.schema(self.spark.read.parquet(self.folder.latest()).schema)
         return [reader.parquet(version.path) for version in self._live_versions()]
 
     def _newest_rows(self, layers: Sequence[DataFrame]) -> DataFrame:

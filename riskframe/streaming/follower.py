@@ -1,14 +1,16 @@
 """Running a stream of files into a stored table."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskframe.session import STATE_STORE_SETTINGS
 from riskframe.sources.batch_tables import AppendTable, KeyedTable
 from riskframe.sources.schemas import SCHEMAS
-from riskframe.sources.storage import materialize
+from riskframe.sources.storage import Files, materialize
 
 FILES_PER_BATCH = 1000
 
@@ -28,7 +30,20 @@ class Follower:
     checkpoint: str
 
     def start(self, **trigger: object) -> StreamingQuery:
-        """Start following, for instance with `processingTime="1 minute"`."""
+        """Start following, for instance with `processingTime="1 minute"`.
+
+        Batches are known by their number in the checkpoint. Under another checkpoint the numbers would start again
+        and new batches would pass for old ones, so a table can only be continued by the stream that began it.
+        """
+        stream_id = self._stream_id()
+        if self._has_batches() and (stream_id is None or self._read(self._owner_file) not in (None, stream_id)):
+            raise RuntimeError(
+                f"{self.table.folder.path} was written under another checkpoint than {self.checkpoint}. "
+                "Restore that one, or follow the inbox into a new folder."
+            )
+        settings = self.stream.sparkSession.conf
+        for name, value in STATE_STORE_SETTINGS.items():
+            settings.set(name, settings.get(name, value))
         writer = self.stream.writeStream.foreachBatch(self._take_batch)
         writer = writer.outputMode("update").option("checkpointLocation", self.checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -36,6 +51,8 @@ class Follower:
     def catch_up(self) -> DataFrame:
         """Apply everything that has arrived, stop, and return the table."""
         self.start(availableNow=True).awaitTermination()
+        if not self._has_batches():
+            self._apply_as_owner("empty", self._no_rows())
         return self.table.read()
 
     def _take_batch(self, rows: DataFrame, number: int) -> None:
@@ -44,5 +61,26 @@ class Follower:
         stored = materialize(rows)
         # A stateful stream's session has adaptive execution off. Appending the batch to an empty table of the
         # main session lets its joins be planned from actual sizes.
-        empty = self.table.spark.createDataFrame([], stored.schema).limit(0)
-        self.apply(f"batch-{number}", empty.union(stored))
+        self._apply_as_owner(f"batch-{number}", self._no_rows().union(stored))
+
+    def _apply_as_owner(self, batch: str, rows: DataFrame) -> None:
+        if self._read(self._owner_file) is None:
+            self.table.folder.files.create(self._owner_file, self._stream_id())
+        self.apply(batch, rows)
+
+    def _no_rows(self) -> DataFrame:
+        return self.table.spark.createDataFrame([], self.stream.schema).limit(0)
+
+    def _has_batches(self) -> bool:
+        return any(self.table.folder.committed())
+
+    @property
+    def _owner_file(self) -> str:
+        return f"{self.table.folder.path}/_STREAM_ID"
+
+    def _stream_id(self) -> str | None:
+        return json.loads(self._read(f"{self.checkpoint}/metadata") or "{}").get("id")
+
+    def _read(self, path: str) -> str | None:
+        files = Files(self.table.spark, path)
+        return files.read_text(path) if files.exists(path) else None

@@ -1,7 +1,7 @@
 """Answering and counting scoring requests as they arrive.
 
 A retry may come any time later and must not count again, so request ids stay in the stream's state without a
-watermark. On a cluster, use the RocksDB state store, which keeps that state on disk.
+watermark. The RocksDB state store keeps them on disk.
 """
 
 from pyspark.sql import DataFrame

@@ -1,5 +1,6 @@
 """Streams and incremental merges end up with what one pass over all rows gives, whatever stops they suffer."""
 
+import shutil
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -79,6 +80,31 @@ def test_instalment_features_equal_one_pass(catalog, follow_with_a_crash):
     assert_same_table(follow_with_a_crash("installments_payments", follow_installment_features), expected.toArrow())
 
 
+def test_an_empty_inbox_gives_an_empty_table_that_only_its_own_stream_continues(catalog, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    payments = arriving_rows(catalog.spark, "installments_payments", str(inbox))
+    follower, other = (follow_installment_features(payments, str(tmp_path / name)) for name in ("one", "other"))
+    empty = follower.catch_up()
+    assert empty.isEmpty() and other.catch_up().isEmpty()
+
+    shutil.copy(catalog.path("installments_payments"), inbox)
+    for checkpoint in (str(tmp_path / "new"), other.checkpoint):
+        with pytest.raises(RuntimeError, match="under another checkpoint"):
+            replace(follower, checkpoint=checkpoint).catch_up()
+    query = follower.start(availableNow=True)
+    query.awaitTermination()
+    assert follower.table.read().dtypes == empty.dtypes and not follower.table.read().isEmpty()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_no_requests_give_no_answers_and_no_days(catalog, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    requests = arriving_rows(catalog.spark, "score_requests", str(tmp_path / "inbox"))
+    for follow in (follow_answers, follow_daily_totals):
+        assert follow(requests, scored_applicants(catalog), str(tmp_path / "out")).catch_up().isEmpty()
+
+
 def test_a_bureau_delivery_counts_once_despite_a_stop(spark, table, tmp_path, monkeypatch):
     store = BureauFeatureStore(spark, str(tmp_path))
     store.merge("january", table(LOANS, [(1, "car", 100, 50, 5), (2, None, 0, 10, None), (None, "car", 1, 1, 1)]))
