@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from riskframe.operators.columns import nan_to_null
 from riskframe.operators.reshape import small_table, text_cells
@@ -24,24 +24,31 @@ def read_csv(
 ) -> DataFrame:
     """Read a file or folder with declared types. A missing file, wrong header or unreadable line is an error.
 
-    A file whose fields may hold `line_breaks` cannot be split between tasks, so large tables should come as many
-    files. By default only tables with text columns are read that way.
+    Files are split between tasks unless their fields hold `line_breaks`. By default a scan finds that out.
     """
-    if line_breaks is None:
-        line_breaks = any(isinstance(field.dataType, StringType) for field in schema)
-    reader = _reader(spark, encoding, line_breaks).option("enforceSchema", False)
+    reader = _reader(spark, path, encoding, line_breaks).option("enforceSchema", False)
     return nan_to_null(reader.schema(schema).csv(path))
 
 
-def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8", line_breaks: bool = True) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", line_breaks: bool | None = None
+) -> DataFrame:
     """Read every field as a string, with column names from the header."""
-    return _reader(spark, encoding, line_breaks).csv(path)
+    return _reader(spark, path, encoding, line_breaks).csv(path)
 
 
-def _reader(spark: SparkSession, encoding: str, line_breaks: bool) -> DataFrameReader:
+def _reader(spark: SparkSession, path: str, encoding: str, line_breaks: bool | None) -> DataFrameReader:
+    if line_breaks is None:
+        line_breaks = '"\n'.encode(encoding) != b'"\n' or _has_open_quote(spark, path)
     return spark.read.options(**_DIALECT, encoding=encoding, multiLine=line_breaks, mode="FAILFAST")
 
 
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside a quoted field, as an odd number of quotes shows. This scan is splittable."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def infer_types(text: DataFrame) -> DataFrame:
     """Judge each column's type from all of its fields, not from a sample.
 
@@ -71,8 +78,9 @@ def write_labelled_csv(df: DataFrame, path: str) -> None:
 
 def read_labelled_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read such an export. The unnamed column comes back as `row_label`, before the columns of `schema`."""
-    header = read_csv_text(spark, path).columns[1:]
+    reader = _reader(spark, path, "UTF-8", line_breaks=None)
+    header = reader.csv(path).columns[1:]
     if header != schema.names:
         raise ValueError(f"{path} has columns {header}, not {schema.names}")
     labelled = StructType([StructField(ROW_LABEL, LongType()), *schema])
-    return nan_to_null(_reader(spark, "UTF-8", line_breaks=True).schema(labelled).csv(path))
+    return nan_to_null(reader.schema(labelled).csv(path))

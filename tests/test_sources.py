@@ -72,6 +72,14 @@ def test_windows_line_ends_and_nan_are_read(spark, tmp_path):
     assert rows_of(read) == [(None, "x"), (2, None)]
 
 
+@pytest.mark.parametrize(("last_note", "is_split"), [('a ""quoted"", note', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, last_note, is_split):
+    (tmp_path / "t.csv").write_text("id,note\n" + "1,plain\n" * 800_000 + f'2,"{last_note}"\n')
+    read = csv_files.read_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL("id int, note string"))
+    assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    assert rows_of(read.groupBy("id", "note").count()) == [(1, "plain", 800_000), (2, last_note.replace('""', '"'), 1)]
+
+
 def test_labelled_csv_suits_pandas_and_reads_back(spark, table, tmp_path):
     df = table("id long, x double", [(3, 0.5), (2**40, None)])
     csv_files.write_labelled_csv(df.coalesce(1), str(tmp_path / "t"))
