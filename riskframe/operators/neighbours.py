@@ -4,9 +4,15 @@ Random hyperplanes give each point a bit code, and sorting by code puts close po
 LSH; Carey et al., 2022). The sorted points are cut into blocks of equal size, so a dense cluster or a crowd of
 identical points cannot overload a task. Each block is searched exactly, and several independent orderings recover
 the neighbours that one of them separates. Up to one block of points, the result is exact.
+
+Blocks alone find ever fewer true neighbours as points grow in number and width. So recall is measured against a full
+scan for a few hundred probes, and while it falls short, neighbours of the same point are compared with one another
+(Dong, Charikar and Li, 2011).
 """
 
+import logging
 import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,38 +22,102 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.matrices import map_rows, to_matrix
 from riskframe.operators.ranking import top_k, with_places
-from riskframe.operators.sampling import sample_matrix
+from riskframe.operators.sampling import sample_rows
+from riskframe.session import together
+from riskframe.sources.storage import materialize
+
+log = logging.getLogger(__name__)
 
 BLOCK_ROWS = 2048
 ORDERINGS = 6
+WANTED_RECALL = 0.95
 
 _CODE_BITS = 62
-_ANCHOR_ROWS = 1024
+_PROBES = 400
+_MOST_REFINEMENTS = 12
+_LINK_SCHEMA = "id long, neighbour_id long, distance double"
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, seed: int = 0, block_rows: int = BLOCK_ROWS, orderings: int = ORDERINGS
+    points: DataFrame,
+    k: int,
+    seed: int = 0,
+    block_rows: int = BLOCK_ROWS,
+    orderings: int = ORDERINGS,
+    wanted_recall: float = WANTED_RECALL,
 ) -> DataFrame:
     """`id`, `place`, `neighbour_id` and Euclidean `distance` of each point's `k` nearest others.
 
     `points` has a unique bigint `id` and an array `vector` without nulls; it is read several times. Distances
-    are exact, and equal ones go to the smaller id.
+    are exact, and equal ones go to the smaller id. If `wanted_recall` is out of reach, a warning gives the figure.
     """
     n_blocks = math.ceil(points.count() / block_rows)
-    if n_blocks > 1:
-        planes = _draw_planes(sample_matrix(points, "id", "vector", _ANCHOR_ROWS, seed), orderings, seed)
-        codes = map_rows(partial(_codes, planes=planes), F.col("vector"), "array<long>")
-        coded = points.withColumn("codes", codes).selectExpr("id", "vector", "posexplode_outer(codes) AS (run, code)")
-        blocks = with_places(coded, ["run"], ["code", "id"]).selectExpr(
-            "id", "vector", f"run * {n_blocks}L + floor((place - 1) / group_size * {n_blocks}) AS block"
-        )
-    else:
-        blocks = points.selectExpr("id", "vector", "0L AS block")
-    found = blocks.groupBy("block").applyInArrow(
-        lambda block: _search_block(block, k), "id long, neighbour_id long, distance double"
+    unbounded = points.select("id", "vector", F.lit(math.inf).alias("radius"))
+    if n_blocks <= 1:
+        return _closest(_search(unbounded.withColumn("block", F.lit(0)), k), k)
+
+    probes = sample_rows(points, "id", _PROBES, seed).toArrow().sort_by("id")
+    planes = _draw_planes(to_matrix(probes["vector"].combine_chunks()), orderings, seed)
+    coded = points.select("id", map_rows(partial(_codes, planes=planes), F.col("vector"), "array<long>").alias("codes"))
+    ordered = with_places(coded.selectExpr("id", "posexplode_outer(codes) AS (run, code)"), ["run"], ["code", "id"])
+    blocks = ordered.selectExpr("id", f"run * {n_blocks}L + floor((place - 1) / group_size * {n_blocks}) AS block")
+    # Longer lists than were asked for give a refinement more to go on, and each one lengthens them further.
+    width = 2 * k
+    graph, recall_of = together(
+        lambda: materialize(_closest(_search(blocks.join(unbounded, "id"), width), width)),
+        lambda: _recall_meter(points, probes, k),
     )
-    candidates = found.repartition("id").groupBy("id", "neighbour_id").agg(F.min("distance").alias("distance"))
-    return top_k(candidates, ["id"], ["distance", "neighbour_id"], k).select("id", "place", "neighbour_id", "distance")
+    refinements = 0
+    while (recall := recall_of(graph)) < wanted_recall and refinements < _MOST_REFINEMENTS:
+        order = ordered.where(F.col("run") == refinements % orderings)
+        graph = materialize(_refine(graph, points, order, width, width + k, block_rows))
+        width, refinements = width + k, refinements + 1
+    level = logging.INFO if recall >= wanted_recall else logging.WARNING
+    log.log(level, "About %.1f%% of neighbours are true ones after %d refinements", 100 * recall, refinements)
+    return graph.where(F.col("place") <= k)
+
+
+def _refine(
+    graph: DataFrame, points: DataFrame, order: DataFrame, width: int, new_width: int, block_rows: int
+) -> DataFrame:
+    """Search blocks that each hold the neighbours, in both directions, of some points next to each other in `order`."""
+    backward = top_k(graph.drop("place"), ["neighbour_id"], ["distance", "id"], width)
+    around = graph.selectExpr("id AS hub", "neighbour_id AS id").union(backward.select("neighbour_id", "id"))
+    hubs = order.selectExpr("id AS hub", f"place div {max(1, block_rows // (4 * width))} AS block")
+    members = around.join(hubs, "hub").select("block", "id").distinct()
+    # A point a little beyond the last neighbour may still make the longer list. All others are not worth sending.
+    radii = graph.groupBy("id").agg((1.05 * F.max("distance")).alias("radius"))
+    found = _search(members.join(points.select("id", "vector").join(radii, "id"), "id"), width)
+    return _closest(found.unionByName(graph.drop("place")), new_width)
+
+
+def _search(blocks: DataFrame, k: int) -> DataFrame:
+    return blocks.groupBy("block").applyInArrow(lambda block: _search_block(block, k), _LINK_SCHEMA)
+
+
+def _closest(links: DataFrame, k: int) -> DataFrame:
+    distinct = links.repartition("id").groupBy("id", "neighbour_id").agg(F.min("distance").alias("distance"))
+    return top_k(distinct, ["id"], ["distance", "neighbour_id"], k).select("id", "place", "neighbour_id", "distance")
+
+
+def _recall_meter(points: DataFrame, probes: pa.Table, k: int) -> Callable[[DataFrame], float]:
+    """Scan all points once, and return a measure: the share of the probes' first `k` neighbours that are true ones."""
+    ids, vectors = probes["id"].to_numpy(), to_matrix(probes["vector"].combine_chunks())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            _, distances = _nearest(vectors, to_matrix(batch["vector"]), k + 1)
+            yield pa.record_batch({"id": np.tile(ids, len(distances)), "distance": distances.ravel()})
+
+    # Each probe is its own nearest point.
+    nearest = top_k(points.select("vector").mapInArrow(scan, "id long, distance double"), ["id"], ["distance"], k + 1)
+    radii = dict(nearest.groupBy("id").agg(F.max("distance")).collect())
+
+    def recall_of(graph: DataFrame) -> float:
+        found = graph.where(f"place <= {k} AND id IN ({', '.join(map(str, ids))})").collect()
+        return sum(link.distance <= radii[link.id] * (1 + 1e-9) for link in found) / len(found)
+
+    return recall_of
 
 
 def _draw_planes(anchors: np.ndarray, orderings: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,17 +137,23 @@ def _codes(vectors: np.ndarray, planes: tuple[np.ndarray, np.ndarray]) -> np.nda
 
 
 def _search_block(block: pa.Table, k: int) -> pa.Table:
+    """Each point's `k` nearest others in the block, as far as they lie within its `radius`."""
     block = block.sort_by("id")
     ids, vectors = block["id"].to_numpy(), to_matrix(block["vector"].combine_chunks())
-    k = min(k, len(ids) - 1)
-    centred = vectors - vectors.mean(axis=0)
-    # Squared distances less a constant per row, which is enough to rank each row's candidates.
-    remoteness = np.square(centred).sum(axis=1) - 2 * centred @ centred.T
-    np.fill_diagonal(remoteness, np.inf)
-    own = np.arange(len(ids))
-    nearest = np.empty((k, len(ids)), dtype=int)
-    for place in range(k):
-        nearest[place] = remoteness.argmin(axis=1)
-        remoteness[own, nearest[place]] = np.inf
-    distances = np.linalg.norm(vectors[nearest] - vectors, axis=2)
-    return pa.table({"id": np.tile(ids, k), "neighbour_id": ids[nearest].ravel(), "distance": distances.ravel()})
+    nearest, distances = _nearest(vectors, vectors, k + 1)
+    is_link = (nearest != np.arange(len(ids))) & (distances < block["radius"].to_numpy())
+    own = np.broadcast_to(ids, nearest.shape)
+    return pa.table({"id": own[is_link], "neighbour_id": ids[nearest[is_link]], "distance": distances[is_link]})
+
+
+def _nearest(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers and distances of the `k` vectors nearest to each query, as places by queries."""
+    centre = vectors.mean(axis=0)
+    # Squared distances less a constant per query, which is enough to rank its candidates.
+    remoteness = -2 * (queries - centre) @ (vectors - centre).T
+    remoteness += np.square(vectors - centre).sum(axis=1)
+    nearest = np.empty((min(k, len(vectors)), len(queries)), dtype=int)
+    for rows in nearest:
+        rows[:] = remoteness.argmin(axis=1)
+        remoteness[np.arange(len(queries)), rows] = np.inf
+    return nearest, np.stack([np.linalg.norm(vectors[rows] - queries, axis=1) for rows in nearest])

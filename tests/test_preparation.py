@@ -2,15 +2,19 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
 from riskframe.operators import encoding, imputation, regression_imputer, scaling
+from riskframe.operators.matrices import to_arrays
 from riskframe.operators.neighbours import nearest_neighbours
 from riskframe.operators.oversampling import synthesize_minority
 from riskframe.operators.profiling import ClassCounts, class_counts
+from riskframe.plans.shared_sql import NUMBERS
+from riskframe.sources.storage import materialize
 from tests.rough_tables import AWKWARD_LEVELS
-from tests.support import pairwise_distances, rows_of
+from tests.support import pairwise_distances, read_pandas, rows_of, standardised
 
 
 def test_null_first_and_unseen_levels_encode_as_zeros(table):
@@ -52,7 +56,7 @@ def test_scaling_uses_the_population_deviation(table):
     assert scaling.fit_fill_and_scale(df, df.columns).transform(df).collect()[-1] == (0, 0, 0)
 
 
-@pytest.mark.parametrize("max_pattern_cells", [regression_imputer.MAX_PATTERN_CELLS, 0], ids=["patterns", "scans"])
+@pytest.mark.parametrize("max_pattern_cells", [regression_imputer.MAX_PATTERN_CELLS, 0], ids=["common", "rare"])
 def test_regression_fill_recovers_a_planted_relation(from_pandas, table, outputs, monkeypatch, max_pattern_cells):
     monkeypatch.setattr(regression_imputer, "MAX_PATTERN_CELLS", max_pattern_cells)
     random = np.random.default_rng(3)
@@ -71,6 +75,25 @@ def test_regression_fill_recovers_a_planted_relation(from_pandas, table, outputs
     assert imputer.transform(newcomer).first().c == pytest.approx(-30, abs=0.01)
 
 
+@pytest.mark.parametrize("max_pattern_cells", [regression_imputer.MAX_PATTERN_CELLS, 5000], ids=["common", "rare"])
+def test_many_incomplete_columns_are_filled_strictly_in_turn(from_pandas, monkeypatch, max_pattern_cells):
+    monkeypatch.setattr(regression_imputer, "MAX_PATTERN_CELLS", max_pattern_cells)
+    random = np.random.default_rng(6)
+    seen = pd.DataFrame(random.normal(size=(600, 20)) @ random.normal(size=(20, 15))).add_prefix("x")
+    seen = seen.mask(random.random(seen.shape) < np.linspace(0, 0.3, 15))
+    incomplete = seen.isna().sum().sort_index().sort_values(kind="stable").loc[lambda nulls: nulls > 0].index
+    assert len(incomplete) == 14
+
+    expected = ((seen - seen.mean()) / seen.std(ddof=0)).fillna(0).assign(one=1.0)
+    for name in [*incomplete] * 2:
+        known = expected[seen[name].notna()].to_numpy()
+        weights = regression_imputer._regress(known.T @ known, seen.columns.get_loc(name))
+        expected.loc[seen[name].isna(), name] = expected @ weights
+    df = from_pandas(seen).coalesce(2)
+    filled = regression_imputer.fit_regression_fill(df, list(seen), max_sweeps=2).transform(df).toPandas()
+    np.testing.assert_allclose(filled, expected[seen.columns] * seen.std(ddof=0) + seen.mean(), rtol=0, atol=1e-6)
+
+
 def test_few_points_get_their_exact_neighbours(table):
     points = table("id long, vector array<double>", [(1, [0, 0]), (2, [3, 4]), (3, [-3, -4])])
     assert rows_of(nearest_neighbours(points, 5)) == [
@@ -91,6 +114,17 @@ def test_blocked_search_finds_true_neighbours_beside_a_crowd_of_copies(table):
     assert (found.distance <= np.sort(distances)[found.id, 4] + 1e-12).mean() > 0.95
 
 
+def test_many_wide_points_still_get_their_true_neighbours(spark, small_dir):
+    # Made-up defaulters: each column is drawn on its own from the real ones.
+    real = standardised(read_pandas(small_dir)[NUMBERS])[read_pandas(small_dir).target == 1]
+    random = np.random.default_rng(7)
+    vectors = np.column_stack([random.choice(real[name], 25_000) for name in NUMBERS])
+    points = spark.createDataFrame(pa.table({"id": np.arange(25_000), "vector": to_arrays(vectors)}))
+    found = nearest_neighbours(materialize(points), 5).where("id < 300").toPandas()
+    fifth = np.array([np.partition(np.linalg.norm(vectors - vector, axis=1), 5)[5] for vector in vectors[:300]])
+    assert vectors.shape[1] == 104 and len(found) == 1500 and (found.distance <= fifth[found.id] + 1e-9).mean() >= 0.9
+
+
 def test_a_tiny_minority_is_used_evenly(table):
     rows = [(n, 1, [9.0]) for n in range(3, 503)] + [(1, 0, [0.0]), (2, 0, [1.0])]
     points = table("id long, label int, vector array<double>", rows)
