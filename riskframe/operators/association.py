@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import array_of, literal, quote
 from riskframe.operators.matrices import summarize_blocks
-from riskframe.operators.quantiles import column_medians
 from riskframe.operators.ranking import running_totals
 from riskframe.operators.reshape import name_table, number_cells, small_table
 from riskframe.sources.storage import materialize
@@ -25,11 +24,11 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_rows` and `r` for every ordered pair `col_a`, `col_b`, over the rows where both are present.
 
     MLlib's correlation cannot skip nulls pair by pair. Here each task gets the sums of all pairs from a few
-    matrix products. Values are centred on the median, which keeps the sums small and the result accurate.
+    matrix products. Values are centred near the median, which keeps the sums small and the result accurate.
     `r` is null when either column is constant on the shared rows.
     """
-    medians = column_medians(df, columns)
-    centres = np.array([medians.get(name, 0.0) for name in columns])
+    medians = df.approxQuantile([quote(name) for name in columns], [0.5], relativeError=0.05)
+    centres = np.array([found[0] if found else 0.0 for found in medians])
     merged = [f"sum({name}) AS {name}" for name in ("n_rows", *_PAIR_SUMS)]
     varies = "min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS both_vary"
     sums = summarize_blocks(df, columns, partial(_pair_sums, centres=centres), _PAIR_SCHEMA)

@@ -82,8 +82,10 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], groups: Sequence[str
     distance = (F.col("x") - F.col("value")) / F.col("bandwidth")
     kernel = F.exp(-0.5 * distance * distance) / (F.col("bandwidth") * math.sqrt(2 * math.pi))
     return (
-        cells.join(broadcast_if_small(curves), keys)
+        cells.groupBy(*keys, "value")
+        .count()
+        .join(broadcast_if_small(curves), keys)
         .withColumn("x", F.expr(f"explode(sequence({grid[0]}, {grid[-1]}, {grid.step}))"))
         .groupBy(*keys, "x")
-        .agg(F.max("bandwidth").alias("bandwidth"), F.avg(kernel).alias("density"))
+        .agg(F.max("bandwidth").alias("bandwidth"), (F.sum(kernel * F.col("count")) / F.sum("count")).alias("density"))
     )
