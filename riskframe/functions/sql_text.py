@@ -6,9 +6,10 @@ that the same number of `Column` objects takes, so wide projections are written
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .,:/()-]*")
+_TERMS_PER_BRACKET = 32
 
 
 def quote(name: str) -> str:
@@ -31,3 +32,10 @@ def literal(value: str | float | int | bool | None) -> str:
 def array_of(expressions: Iterable[str]) -> str:
     """An array constructor over SQL expressions."""
     return f"array({', '.join(expressions)})"
+
+
+def sum_of(terms: Sequence[str]) -> str:
+    """The sum of SQL expressions. Many are bracketed into a tree, since a long chain is too deep to analyse."""
+    if len(terms) <= _TERMS_PER_BRACKET:
+        return f"({' + '.join(terms)})"
+    return sum_of([sum_of(terms[at : at + _TERMS_PER_BRACKET]) for at in range(0, len(terms), _TERMS_PER_BRACKET)])

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.sql_text import array_of, literal, quote
 from riskframe.models.trees import TreeEnsemble
 from riskframe.operators.matrices import as_array, map_rows, unpack_array
 
@@ -41,6 +42,21 @@ def tree_attributions(
     return unpack_array(prepared.select(*keep, base_value, contributions.alias("_shares")), "_shares", features)
 
 
+def largest_contributions(attributions: DataFrame, features: Sequence[str], keep: Sequence[str], n: int) -> DataFrame:
+    """`keep`, then `feature_<i>` and `contribution_<i>` for the `n` largest in size, and the `rest_contribution`.
+
+    Ties go by name, and places that a model with fewer features cannot fill are null.
+    """
+    entries = array_of(
+        f"struct(-abs({quote(name)}) AS size, {literal(name)} AS feature, {quote(name)} AS contribution)"
+        for name in features
+    )
+    ranked = attributions.select(*keep, F.expr(f"sort_array({entries}) AS _ranked"))
+    parts = (f"get(_ranked, {at}).{part} AS {part}_{at + 1}" for at in range(n) for part in ("feature", "contribution"))
+    rest = f"aggregate(slice(_ranked.contribution, {n + 1}, {len(features)}), 0D, (sum, part) -> sum + part)"
+    return ranked.selectExpr(*keep, *parts, f"{rest} AS rest_contribution")
+
+
 def _leaves(trees: TreeEnsemble, node: int, path: dict[int, tuple[float, float, float]]) -> Iterator[_Leaf]:
     """`path` holds, per feature met so far, its bounds and the share of training weight that went this way."""
     if trees.left[node] == node:

@@ -84,7 +84,8 @@ class Boosted(Classifier):
 
     def estimator(self, classes: ClassCounts) -> GBTClassifier:
         # `min_gain` is log loss saved in total. MLlib measures a split per unit of weight, as variance removed
-        # from residuals four times the gradient; near even odds that is eight times the loss saved.
+        # from residuals four times the gradient; near even odds that is eight times the loss saved. The bound
+        # is thus met at the root, and falls with a node's share of the weight.
         sampled_weight = self.row_share * (classes.nonevents + classes.events * self.class_weights(classes)[1])
         return GBTClassifier(
             maxIter=self.n_trees,
@@ -101,7 +102,7 @@ class Boosted(Classifier):
         return replace(self, n_trees=max(setting.n_trees for setting in grid))
 
     def part_of(self, trees: TreeEnsemble) -> Transformer:
-        return _TreeVote(trees.cut(self.n_trees, self.max_depth), even_odds=0.0)
+        return _TreeVote(trees.first(self.n_trees))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -127,24 +128,15 @@ class Forest(Classifier):
         # A pass serves all trees, so small tasks pay off until their per-node statistics outweigh their rows.
         return max(2000, 5 * 2**self.max_depth)
 
-    def host(self, grid: Sequence["Forest"]) -> "Forest":
-        return replace(
-            self, n_trees=max(setting.n_trees for setting in grid), max_depth=max(setting.max_depth for setting in grid)
-        )
-
-    def part_of(self, trees: TreeEnsemble) -> Transformer:
-        return _TreeVote(trees.cut(self.n_trees, self.max_depth), even_odds=0.5)
-
 
 class _TreeVote(Model):
-    """Predicts 1 where the mean tree value exceeds the value that stands for even odds."""
+    """Predicts 1 where the log odds that boosted trees add up to are positive."""
 
-    def __init__(self, trees: TreeEnsemble, even_odds: float):
+    def __init__(self, trees: TreeEnsemble):
         super().__init__()
         self.trees = trees
-        self.even_odds = even_odds
 
     def _transform(self, df: DataFrame) -> DataFrame:
         trees = self.trees
-        mean = map_rows(lambda rows: trees.tree_values(rows).mean(axis=1), vector_to_array("features"), "double")
-        return df.withColumn("prediction", (mean > self.even_odds).cast("int"))
+        log_odds = map_rows(lambda rows: trees.tree_values(rows).sum(axis=1), vector_to_array("features"), "double")
+        return df.withColumn("prediction", (log_odds > 0).cast("int"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.scalar import sigmoid
-from riskframe.functions.sql_text import literal, quote
+from riskframe.functions.sql_text import literal, quote, sum_of
 from riskframe.operators.fitted import FittedStep
 
 INTERCEPT = "intercept"
@@ -45,5 +45,5 @@ class Scorecard(FittedStep):
             term = f"{literal(weight)} * ({quote(feature)} - {literal(center)}) / {literal(spread)}"
             parts.append(f"greatest({literal(-_LARGEST_TERM)}, least({literal(_LARGEST_TERM)}, coalesce({term}, 0)))")
         z = F.col("z")
-        scored = df.withColumn("z", F.expr(" + ".join(parts)))
+        scored = df.withColumn("z", F.expr(sum_of(parts)))
         return scored.withColumns({"probability": sigmoid(z), "prediction": (z > 0).cast("int")})

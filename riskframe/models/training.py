@@ -18,6 +18,7 @@ from riskframe.operators.information import binned_information, most_informative
 from riskframe.operators.matrices import as_array, unpack_array
 from riskframe.operators.oversampling import balanced_counts, synthesize_minority, with_synthetic_rows
 from riskframe.operators.profiling import ClassCounts, class_counts
+from riskframe.operators.sampling import at_most
 from riskframe.operators.scaling import fit_fill_and_scale
 from riskframe.sources.storage import materialize
 
@@ -25,6 +26,8 @@ DECISION_THRESHOLD = 0.5
 
 # Keeps the partitions that MLlib caches at about 128 MB.
 _MOST_CELLS_PER_TASK = 16_000_000
+# Smaller training sets are spread over up to this many tasks.
+_MOST_SMALL_TASKS = 16
 
 
 class FeatureVector(FittedStep):
@@ -47,7 +50,8 @@ class Recipe:
     """How labelled rows become training vectors. `key` is a unique integer and `label` is 0 or 1.
 
     `prepare` learns, from the rows it is given, the steps that leave `features` free of nulls. With `keep_best`,
-    only that many features stay: those with the most mutual information with the label, after any oversampling.
+    only that many features stay: those with the most mutual `information` with the label, after any oversampling.
+    With `max_rows`, a fit learns from a repeatable random sample of at most that many labelled rows.
     """
 
     key: str
@@ -55,10 +59,13 @@ class Recipe:
     features: Sequence[str]
     prepare: Callable[[DataFrame, Sequence[str]], PipelineModel] = fit_fill_and_scale
     keep_best: int | None = None
+    information: Callable[[DataFrame, Sequence[str], str], DataFrame] = binned_information
+    max_rows: int | None = None
     seed: int = 0
 
     def training_set(self, df: DataFrame, oversample: bool, preparation: PipelineModel | None = None) -> "TrainingSet":
         """Learn the preparation from `df` alone, unless one is given, and store the vectors for repeated passes."""
+        df = at_most(df, self.key, self.max_rows, self.seed) if self.max_rows else df
         preparation = preparation or self.prepare(df, self.features)
         points = materialize(self.points(preparation.transform(df)))
         classes = real_classes = class_counts(points, "label")
@@ -67,15 +74,15 @@ class Recipe:
         if oversample:
             points = with_synthetic_rows(points, synthesize_minority(points, classes, self.seed))
             points, classes = points.withColumn("id", F.struct("id", "synthetic_no")), balanced_counts(classes)
-        features = list(self.features)
-        if self.keep_best and self.keep_best < len(features):
+        features, scores = list(self.features), None
+        if self.keep_best:
             wide = unpack_array(materialize(points), "vector", features)
-            best = most_informative(binned_information(wide, features, "label"), self.keep_best)
-            features = [row.column_name for row in best.orderBy("place").collect()]
+            scores = materialize(self.information(wide, features, "label"))
+            features = [row.column_name for row in most_informative(scores, self.keep_best).orderBy("place").collect()]
             points = wide.withColumn("vector", as_array(features))
-        tasks = _task_count(df, classes.total, len(features), FEWEST_ROWS_PER_TASK)
+        tasks = _task_count(classes.total, len(features), FEWEST_ROWS_PER_TASK)
         rows = materialize(_laid_out(points.select("id", "label", array_to_vector("vector").alias("features")), tasks))
-        return TrainingSet(rows, tasks, classes, real_classes, features, preparation)
+        return TrainingSet(rows, tasks, classes, real_classes, features, preparation, scores)
 
     def points(self, prepared: DataFrame) -> DataFrame:
         """Prepared rows as `id`, `label` and `vector`."""
@@ -89,7 +96,11 @@ class Recipe:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows that any number of classifiers can be fitted on. `real_classes` leaves synthetic rows out."""
+    """Stored rows that any number of classifiers can be fitted on.
+
+    `real_classes` leaves synthetic rows out, and `n_removed` counts the rows that were dropped as outliers.
+    If features were selected, `information` has the score of every candidate.
+    """
 
     rows: DataFrame
     tasks: int
@@ -97,6 +108,8 @@ class TrainingSet:
     real_classes: ClassCounts
     features: list[str]
     preparation: PipelineModel
+    information: DataFrame | None = None
+    n_removed: int = 0
 
     @property
     def stages(self) -> list[Transformer]:
@@ -107,7 +120,7 @@ class TrainingSet:
         """The bare MLlib model."""
         nonevent_weight, event_weight = classifier.class_weights(self.classes)
         weight = F.when(F.col("label") == 1, event_weight).otherwise(nonevent_weight)
-        tasks = _task_count(self.rows, self.classes.total, len(self.features), classifier.fewest_rows_per_task())
+        tasks = _task_count(self.classes.total, len(self.features), classifier.fewest_rows_per_task())
         rows = self.rows if tasks == self.tasks else _laid_out(self.rows, tasks)
         weighted = rows.select("features", classifier.label(), weight.alias("weight"))
         return classifier.estimator(self.classes).fit(weighted)
@@ -132,9 +145,9 @@ class ModelParts:
         return cls(PipelineModel(preparation), vector.state, classifier, PipelineModel([vector, classifier, decision]))
 
 
-def _task_count(df: DataFrame, n_rows: int, width: int, fewest_rows: int) -> int:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(math.ceil(n_rows / fewest_rows), cores)
+def _task_count(n_rows: int, width: int, fewest_rows: int) -> int:
+    """The layout shapes the fitted model, so it follows from the data alone and never from the cluster."""
+    worthwhile = min(math.ceil(n_rows / fewest_rows), _MOST_SMALL_TASKS)
     return max(worthwhile, math.ceil(n_rows * width / _MOST_CELLS_PER_TASK))
 
 

@@ -21,9 +21,9 @@ class TreeEnsemble(NamedTuple):
     cover: np.ndarray
     depth: int
 
-    def cut(self, n_trees: int, depth: int) -> "TreeEnsemble":
-        """The first trees, each stopped at a depth."""
-        return self._replace(roots=self.roots[:n_trees], depth=depth)
+    def first(self, n_trees: int) -> "TreeEnsemble":
+        """The first trees. Of a boosted model, these are exactly the model that a shorter fit gives."""
+        return self._replace(roots=self.roots[:n_trees])
 
     def tree_values(self, rows: np.ndarray) -> np.ndarray:
         """The value that each tree gives each row, as rows by trees."""

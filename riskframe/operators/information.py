@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.scalar import digamma
+from riskframe.functions.sql_text import quote
 from riskframe.operators.binning import bin_contents, landmark_bin, with_distinct_count
-from riskframe.operators.columns import other_columns, split_by_type
+from riskframe.operators.columns import other_columns, rewrite, split_by_type
 from riskframe.operators.evidence import level_counts
 from riskframe.operators.profiling import ClassCounts, class_counts
 from riskframe.operators.quantiles import column_landmarks
@@ -102,6 +103,12 @@ def neighbour_information(df: DataFrame, columns: Sequence[str], label: str, k:
     return points.groupBy("column_name").agg(F.sum("n").alias("n_rows"), F.greatest(mi, F.lit(0.0)).alias("mi"))
 
 
+def jittered_neighbour_information(df: DataFrame, columns: Sequence[str], label: str, key: str = "id") -> DataFrame:
+    """The neighbour estimate for standardised columns, with ties broken by a faint noise that each row's key sets."""
+    noisy = {name: f"{quote(name)} + xxhash64({number}, {key}) * 1e-28" for number, name in enumerate(columns)}
+    return neighbour_information(rewrite(df, noisy), columns, label)
+
+
 def _neighbourhoods(ranked: DataFrame, k: int) -> DataFrame:
     """For each distinct value of a class: the interval `low` to `high`, and `in_class`, the other rows in it.
 

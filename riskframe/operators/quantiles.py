@@ -5,9 +5,11 @@ about a cut into d equal parts follows from its *landmarks*: the distinct values
 position, with the number of rows at and below them. A column has a few of those per cut, however long it is.
 """
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -72,16 +74,48 @@ def column_landmarks(
     return df.sparkSession.createDataFrame(_find_landmarks(df, columns, parts, label, few_values))
 
 
-def column_quantiles(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
-    """Quantiles 0, 1/parts, ..., 1 of each column. Columns without values are left out."""
+class OrderStatistics(NamedTuple):
+    """A column's landmarks for one part count, in rising order. If `is_complete`, they are all its distinct values."""
+
+    parts: int
+    values: list[float]
+    rows_before: list[int]
+    n_values: int
+    is_complete: bool
+
+    def at(self, position: int) -> float:
+        return self.values[bisect_right(self.rows_before, position) - 1]
+
+    def lower(self, k: int) -> float:
+        """The observed value at or just before quantile k/parts."""
+        return self.at(k * (self.n_values - 1) // self.parts)
+
+    def quantile(self, k: int) -> float:
+        """Quantile k/parts, interpolated."""
+        position, remainder = divmod(k * (self.n_values - 1), self.parts)
+        low = self.at(position)
+        return low + (self.at(position + 1) - low) * (remainder / self.parts) if remainder else low
+
+
+def order_statistics(
+    df: DataFrame, columns: Sequence[str], parts: int, few_values: int = 0
+) -> dict[str, OrderStatistics]:
+    """The landmarks of each column that has values. They are complete if there are at most `few_values` values."""
     by_column = defaultdict(list)
-    for landmark in _find_landmarks(df, columns, [parts]).drop_null().to_pylist():
+    for landmark in _find_landmarks(df, columns, [parts], None, few_values).drop_null().sort_by("value").to_pylist():
         by_column[landmark["column_name"]].append(landmark)
-    return {
-        name: [_interpolate(by_column[name], k, parts) for k in range(parts + 1)]
-        for name in columns
-        if name in by_column
-    }
+
+    def gather(marks: list[dict]) -> OrderStatistics:
+        values, rows_before, n_rows = ([mark[name] for mark in marks] for name in ("value", "rows_before", "n_rows"))
+        return OrderStatistics(parts, values, rows_before, marks[0]["n_values"], sum(n_rows) == marks[0]["n_values"])
+
+    return {name: gather(by_column[name]) for name in columns if name in by_column}
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """Quantiles 0, 1/parts, ..., 1 of each column. Columns without values are left out."""
+    found = order_statistics(df, columns, parts)
+    return {name: [statistics.quantile(k) for k in range(parts + 1)] for name, statistics in found.items()}
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -89,12 +123,6 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return {name: edges[1] for name, edges in column_quantiles(df, columns, 2).items()}
 
 
-def _interpolate(landmarks: Sequence[Mapping], k: int, parts: int) -> float:
-    position, remainder = divmod(k * (landmarks[0]["n_values"] - 1), parts)
-    low, high = (max(mark["value"] for mark in landmarks if mark["rows_before"] <= position + step) for step in (0, 1))
-    return low + (high - low) * (remainder / parts) if remainder else low
-
-
 def _find_landmarks(
     df: DataFrame, columns: Sequence[str], parts: Sequence[int], label: str | None = None, few_values: int = 0
 ) -> pa.Table:

@@ -26,6 +26,12 @@ def sample_matrix(df: DataFrame, key: str, vector: Column | str, n: int, seed: i
     return to_matrix(drawn.column(0).combine_chunks())
 
 
+def at_most(df: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
+    """A random `n` of the rows, or all if there are no more. Unlike `sample_rows`, it leaves them where they are."""
+    total = df.count()
+    return df if total <= n else df.where(_random_part(df, key, f"bound-{seed}", F.lit(0), [Fraction(n, total)]) == 0)
+
+
 def with_holdout(df: DataFrame, key: str, share: Fraction = Fraction(1, 5), seed: int = 42) -> DataFrame:
     """Add `holdout`, true for exactly that share of the rows, rounded up."""
     return df.withColumn("holdout", _random_part(df, key, f"holdout-{seed}", F.lit(0), [share]) == 0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.models.classifiers import Boosted, Classifier, Forest, Logistic
 from riskframe.models.converged_logistic import fit_to_convergence
 from riskframe.models.training import Recipe
-from riskframe.models.tuning import cross_predict, grid_search, settings_grid
+from riskframe.models.tuning import CONCURRENT_FITS, cross_predict, grid_search, settings_grid
 from riskframe.operators import metrics
 from riskframe.operators.columns import numeric_columns, project
 from riskframe.operators.profiling import class_counts
@@ -41,6 +41,21 @@ FAMILIES = {
 
 SCORE_COLUMNS = (APPLICANT, TARGET, "holdout", "probability", "prediction")
 
+LOGISTIC_CHOICES = {"penalty": ["l1", "l2"], "c": [1, 2], "max_iter": [100, 200]}
+BOOSTED_CHOICES = {"min_gain": [0, 1], "learning_rate": [0.1, 0.01], "max_depth": [3, 4], "positive_weight": [1, 3]}
+
+
+@dataclass(frozen=True)
+class SearchBudget:
+    """What a search may spend. Every setting, fold and tree is fitted, and every row scored, whatever the budget.
+
+    A search makes thousands of passes over its rows, so each fit learns from at most `rows_per_fit` labelled ones,
+    drawn at random; None lifts the bound. `concurrent_fits` run at once, each with a cached copy of those rows.
+    """
+
+    rows_per_fit: int | None = 2_000_000
+    concurrent_fits: int = CONCURRENT_FITS
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -78,10 +93,11 @@ def quality_of(scored: DataFrame) -> dict[str, float]:
     scores = materialize(scored.select(TARGET, "probability", "prediction"))
     counts = metrics.outcome_counts(scores, TARGET)
     rates = metrics.with_rates(counts).withColumn("business_score", BUSINESS_PAYOFF.mean())
-    return {**rates.first().asDict(), "auc": _auc_of(scores)}
+    return {**rates.first().asDict(), "auc": auc_of(scores)}
 
 
-def _auc_of(scores: DataFrame) -> float | None:
+def auc_of(scores: DataFrame) -> float | None:
+    """The exact area under the ROC curve of scored, labelled rows; None if a class is absent."""
     return metrics.exact_auc(scores, "probability", TARGET).first().auc
 
 
@@ -164,32 +180,47 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_accuracies(cross_predict(train, numeric_recipe(train), FAMILIES["logistic"]))
 
 
-def grid_search_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def grid_search_logistic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: SearchBudget = SearchBudget()
+) -> DataFrame:
     """Tune the logistic model's penalty, strength and iteration limit for accuracy, over two folds."""
-    choices = {"penalty": ["l1", "l2"], "c": [1, 2], "max_iter": [100, 200]}
-    return tune(spark, data_dir, out_dir, FAMILIES["logistic"], choices, payoff=metrics.ACCURACY, folds=2)
+    return tune(spark, data_dir, out_dir, FAMILIES["logistic"], LOGISTIC_CHOICES, budget, metrics.ACCURACY, folds=2)
 
 
-def grid_search_logistic_payoff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def grid_search_logistic_payoff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: SearchBudget = SearchBudget()
+) -> DataFrame:
     """Tune the oversampled logistic model's iteration limit for the business payoff."""
-    return tune(spark, data_dir, out_dir, FAMILIES["logistic"], {"max_iter": [50, 100, 200]})
+    return tune(spark, data_dir, out_dir, FAMILIES["logistic"], {"max_iter": [50, 100, 200]}, budget)
 
 
-def grid_search_boosted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def grid_search_boosted(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: SearchBudget = SearchBudget()
+) -> DataFrame:
     """Tune oversampled boosted trees for the business payoff."""
-    choices = {"min_gain": [0, 1], "learning_rate": [0.1, 0.01], "max_depth": [3, 4], "positive_weight": [1, 3]}
-    return tune(spark, data_dir, out_dir, FAMILIES["boosted"], choices)
+    return tune(spark, data_dir, out_dir, FAMILIES["boosted"], BOOSTED_CHOICES, budget)
 
 
-def grid_search_boosted_weighted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def grid_search_boosted_weighted(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: SearchBudget = SearchBudget()
+) -> DataFrame:
     """Tune class-weighted boosted trees for the business payoff."""
     choices = {"column_share": [0.5, 1.0], "learning_rate": [0.1, 0.01], "n_trees": [100, 200], "row_share": [0.8, 0.9]}
-    return tune(spark, data_dir, out_dir, FAMILIES["boosted_weighted"], choices)
+    return tune(spark, data_dir, out_dir, FAMILIES["boosted_weighted"], choices, budget)
+
 
+def grid_search_forest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    budget: SearchBudget = SearchBudget(concurrent_fits=3),
+) -> DataFrame:
+    """Tune the class-weighted random forest for the business payoff.
 
-def grid_search_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tune the class-weighted random forest for the business payoff."""
-    return tune(spark, data_dir, out_dir, FAMILIES["forest"], {"n_trees": [50, 100, 200, 500], "max_depth": [5, 10]})
+    A forest's tasks hold the statistics of all its trees, so only a few fits run at once.
+    """
+    choices = {"n_trees": [50, 100, 200, 500], "max_depth": [5, 10]}
+    return tune(spark, data_dir, out_dir, FAMILIES["forest"], choices, budget)
 
 
 def tune(
@@ -198,16 +229,18 @@ def tune(
     out_dir: str | None,
     base: Classifier,
     choices: dict[str, Sequence],
+    budget: SearchBudget = SearchBudget(),
     payoff: metrics.Payoff = BUSINESS_PAYOFF,
     folds: int = 3,
 ) -> DataFrame:
     """One row per setting with its `cv_score`. The best is refitted, tried on the holdout and saved as `best_model`."""
     experiment = Experiment.load(spark, data_dir)
     objective = metrics.PayoffEvaluator(payoff, TARGET)
-    search = grid_search(experiment.fitted, experiment.recipe, settings_grid(base, **choices), objective, folds)
+    recipe, grid = replace(experiment.recipe, max_rows=budget.rows_per_fit), settings_grid(base, **choices)
+    search = grid_search(experiment.fitted, recipe, grid, objective, folds, budget.concurrent_fits)
     Outputs(spark, out_dir).save_model("best_model", search.model)
     holdout = materialize(search.model.transform(experiment.holdout).select(*SCORE_COLUMNS))
-    verdicts = {search.best: (True, objective.evaluate(holdout), _auc_of(holdout))}
+    verdicts = {search.best: (True, objective.evaluate(holdout), auc_of(holdout))}
     rows = [
         (*(getattr(setting, name) for name in choices), score, *verdicts.get(setting, (False, None, None)))
         for setting, score in search.scores.items()

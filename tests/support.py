@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 def tables_dir(scale: str) -> str:
     """The folder of the lender's tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

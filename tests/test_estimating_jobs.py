@@ -29,7 +29,9 @@ def assert_near_quantile(values: pd.Series, found: float, share: float) -> None:
 
 
 def test_approximate_quartiles(spark, small_dir, tables):
-    for row in profiles.approx_quartiles(spark, small_dir).collect():
+    estimates = profiles.approx_quartiles(spark, small_dir).collect()
+    assert len(estimates) == sum(table.select_dtypes("number").shape[1] for table in tables.values())
+    for row in estimates:
         values = tables[row.table_name][row.column_name]
         assert (row.n_values, row.min_value, row.max_value) == (values.count(), values.min(), values.max())
         for found, share in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):

@@ -1,11 +1,13 @@
 """Metrics, fitting, tuning and explaining, on tables with a planted signal."""
 
 import math
+from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.feature import SQLTransformer
 
 from riskframe.models import isolation, tuning
@@ -13,10 +15,11 @@ from riskframe.models.attributions import tree_attributions
 from riskframe.models.classifiers import Boosted, Forest, Logistic
 from riskframe.models.converged_logistic import fit_to_convergence
 from riskframe.models.scorecard import Scorecard
-from riskframe.models.surrogate import explain_locally
+from riskframe.models.surrogate import Neighbourhoods, explain_locally
 from riskframe.models.training import ModelParts, Recipe
 from riskframe.models.trees import TreeEnsemble, export_trees
 from riskframe.operators import metrics
+from riskframe.operators.sampling import with_folds
 from tests.support import auc_of, rows_of, standardised
 
 FEATURES = ["up", "down", "noise"]
@@ -81,6 +84,31 @@ def test_a_scorecard_survives_nulls_and_extremes(table):
         Scorecard.from_table(table("feature string, center double, spread double, weight double", terms[1:]))
 
 
+def test_a_scorecard_may_have_thousands_of_terms(spark):
+    terms = {f"x{number}": [0.0, 1.0, 0.001] for number in range(1500)}
+    ones = spark.range(1, 2).selectExpr(*(f"id AS {name}" for name in terms))
+    assert Scorecard({"intercept": 0.0, "terms": terms}).transform(ones).select("z").first().z == pytest.approx(1.5)
+
+
+def test_a_bound_on_the_rows_of_a_fit_is_exact(rows):
+    assert replace(RECIPE, max_rows=250).training_set(rows, oversample=False).rows.count() == 250
+
+
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("id", "sin(id) AS x", "int(sin(id) + cos(7 * id) > 1) AS y")
+    fits = []
+    for cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = Recipe("id", "y", ["x"]).fit(rows.repartition(cores), Forest(n_trees=3))
+        fits.append(model.transform(rows).toPandas().probability)
+    np.testing.assert_allclose(*fits, atol=1e-12)
+
+
+def test_a_minimum_gain_prunes_splits(training):
+    free, pruned = (training.fit_classifier(Boosted(n_trees=6, min_gain=gain)) for gain in (0, 1))
+    assert pruned.totalNumNodes < free.totalNumNodes
+
+
 def test_oversampling_happens_only_while_fitting(rows, planted):
     balanced = RECIPE.training_set(rows, oversample=True)
     repaid = (planted.y == 0).sum()
@@ -157,6 +185,16 @@ def test_a_search_picks_the_first_best_setting(rows):
     assert result.scores[grid[2]] == result.scores[grid[3]] > result.scores[grid[0]]
 
 
+def test_a_smaller_forest_is_scored_by_its_own_fits(rows):
+    small, large = Forest(n_trees=3, max_depth=2), Forest(n_trees=9, max_depth=5)
+    evaluator, folded = metrics.PayoffEvaluator(metrics.ACCURACY, "y"), with_folds(rows, "id", "y", 2)
+    separate = [
+        evaluator.evaluate(RECIPE.fit(folded.where(f"fold != {fold}"), small).transform(folded.where(f"fold = {fold}")))
+        for fold in (1, 2)
+    ]
+    assert tuning.grid_search(rows, RECIPE, [small, large], evaluator, folds=2).scores[small] == np.mean(separate)
+
+
 def expected_value(trees: TreeEnsemble, node: int, row: np.ndarray, known: set[int]) -> float:
     """A tree's output when only the known features are looked at."""
     left, right, feature = trees.left[node], trees.right[node], trees.feature[node]
@@ -191,6 +229,25 @@ def test_a_surrogate_explains_any_transformer(rows, table):
     assert found.weight[:, "noise"].abs().max() < 0.03
 
 
+def test_a_surrogate_is_the_ridge_fit_on_the_rows_own_perturbations(rows, table):
+    model = SQLTransformer(statement="SELECT *, 1 / (1 + exp(down * up)) AS probability FROM __THIS__")
+    background = rows.fillna(0)
+    twins = table("id long, up double, down double, noise double", [(1, 5, 5, 5), (2, 5, 5, 5)])
+    found = explain_locally(model, background, twins, "id", FEATURES, perturbations=12_000).toPandas()
+    weights = found.pivot(index="id", columns="feature", values="weight")[FEATURES]
+    assert (weights.loc[1] != weights.loc[2]).all()
+
+    neighbourhoods = Neighbourhoods(background, FEATURES)
+    second = neighbourhoods.locate(twins.where("id = 2"), "id")
+    drawn = model.transform(neighbourhoods.perturb(second, 12_000)).toPandas()
+    shared = (drawn[FEATURES] > background.toPandas()[FEATURES].quantile(0.75)).astype(float)
+    assert shared.mean().between(0.23, 0.27).all() and (drawn[FEATURES].corr() - np.eye(3)).abs().max(axis=None) < 0.04
+    closeness = np.exp((shared.sum(axis=1) - 3) / (1.125 * 3))
+    centred = shared - closeness @ shared / closeness.sum()
+    direct = np.linalg.solve(centred.T * closeness @ centred + np.eye(3), centred.T * closeness @ drawn.probability)
+    np.testing.assert_allclose(weights.loc[2], direct, atol=1e-10)
+
+
 def test_planted_outliers_are_flagged(from_pandas, planted):
     frame = planted.fillna(0)
     frame.loc[:4, FEATURES] = 8 + frame.loc[:4, FEATURES]
