@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.plans import (
     application_model,
+    audits,
     cleaning,
     dashboard,
     default_model,
@@ -44,6 +45,7 @@ JOB_MODULES = (
     application_model,
     default_model,
     scoring,
+    audits,
     serving,
     dashboard,
     explanations,

@@ -73,6 +73,17 @@ def decision_message(decision: Column, reason: Column, amount: Column) -> Column
     return F.concat_ws("", F.lit("Your request"), amount_clause, F.lit(" is "), decision, F.lit("."), reason_clause)
 
 
+def amount_case(decision: Column, excess: Column) -> Column:
+    """'granted', or for a refusal 'too_high' if there is an excess over the cohort's mean, else 'not_the_cause'."""
+    return first_match([(decision == "granted", "granted"), (excess.isNotNull(), "too_high")], "not_the_cause")
+
+
+def amount_sentence(case: Column, excess: Column, cohort_mean: Column) -> Column:
+    """What a refused client is told about the amount. Null for a grant."""
+    too_high = F.format_string("The amount is too high by %.2f: similar clients ask for %.2f.", excess, cohort_mean)
+    return F.when(case == "too_high", too_high).when(case == "not_the_cause", "The amount is not the cause.")
+
+
 def contribution_colour(contribution: Column) -> Column:
     """The chart colour of a feature contribution: red when negative, else blue."""
     return F.when(contribution < 0, "red").otherwise("blue")

@@ -194,10 +194,18 @@ def dashboard_decision_report(spark: SparkSession, data_dir: str, out_dir: str |
     clients = scored_train(catalog)
     overview = clients.select(F.count("*"), F.count_if(is_male()), F.count_if(~is_male())).first()
     Outputs(spark, out_dir).report("client_overview", dict(zip(("clients", "male", "female"), overview)))
+    return decide_forms(catalog, clients).drop("amt_goods_price", "probability")
 
+
+def decide_forms(catalog: Catalog, clients: DataFrame) -> DataFrame:
+    """Answer each form that names one of `clients`: applications with any model's `probability` and `prediction`."""
     decision = F.col("decision")
     decided = clients.withColumn("decision", loan_decision(F.col("prediction"))).select(
-        F.col(APPLICANT).alias(CLIENT), "amt_goods_price", decision, refusal_reason(decision).alias("reason")
+        F.col(APPLICANT).alias(CLIENT),
+        "amt_goods_price",
+        "probability",
+        decision,
+        refusal_reason(decision).alias("reason"),
     )
     forms = submitted_forms(catalog.requests()).select(REQUEST, CLIENT, *PROFILE)
     forms = materialize(lookup_join(forms, decided, [CLIENT], REQUEST, "inner"))
@@ -205,8 +213,10 @@ def dashboard_decision_report(spark: SparkSession, data_dir: str, out_dir: str |
     return _with_cohort_amounts(forms, cohort_members(catalog), COHORT, REQUEST).select(
         REQUEST,
         CLIENT,
+        "amt_goods_price",
         "cohort_size",
         "cohort_mean",
+        "probability",
         decision,
         "reason",
         F.when((decision == "refused") & (excess >= 0), excess).alias("excess_amount"),

@@ -2,17 +2,18 @@
 
 import math
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from riskframe.models.classifiers import Boosted, Forest, Logistic
+from riskframe.models.classifiers import Boosted, Logistic
 from riskframe.models.training import ModelParts
-from riskframe.plans import application_model, default_model, experiments
+from riskframe.plans import application_model, dashboard_sql, default_model, experiments
 from riskframe.plans.shared_sql import NUMBERS
-from tests.support import auc_of, read_pandas, standardised
+from tests.support import auc_of, read_pandas, run_sql, standardised, tables_dir
 
 # Enough trees to learn the signal. The jobs' own hundred are fitted in the comparison of model families.
 FEW_TREES = Boosted(oversample=True, n_trees=20)
@@ -34,6 +35,14 @@ def test_balanced_models_catch_most_defaulters(spark, small_dir, job):
     assert_sound_scores(scores)
     assert set(scores.sk_id_curr) == set(read_pandas(small_dir).sk_id_curr)
     assert scores.prediction[(scores.target == 1) & ~scores.holdout].mean() > 0.6
+    if job is experiments.train_boosted_weighted:
+        repaid, defaulted = scores.target[~scores.holdout].value_counts()
+        assert set(scores.positive_weight) == {repaid / defaulted}
+
+
+def test_thirty_thousand_applicants_give_a_good_ranking(spark):
+    holdout = experiments.balanced_logistic(spark, tables_dir("sf0.1")).where("holdout").toPandas()
+    assert auc_of(holdout.target, holdout.probability) > 0.75
 
 
 def test_the_family_with_the_best_payoff_is_saved(spark, small_dir, outputs):
@@ -79,28 +88,70 @@ def test_cross_validation_scores_every_real_applicant_once(spark, small_dir):
     assert folds.mean_accuracy.tolist() == pytest.approx([folds.accuracy.mean()] * 3)
 
 
-def small_forest_search(spark, data_dir, out_dir):
-    return experiments.tune(spark, data_dir, out_dir, Forest(), {"n_trees": [5, 20], "max_depth": [2, 6]})
-
-
 @pytest.mark.parametrize(
-    ("search", "n_settings"),
+    ("search", "n_settings", "grid"),
     [
-        (small_forest_search, 4),
-        pytest.param(experiments.grid_search_logistic, 8, marks=pytest.mark.slow),
-        pytest.param(experiments.grid_search_logistic_payoff, 3, marks=pytest.mark.slow),
-        pytest.param(experiments.grid_search_forest, 8, marks=pytest.mark.slow),
-        pytest.param(experiments.grid_search_boosted, 16, marks=pytest.mark.slow),
-        pytest.param(experiments.grid_search_boosted_weighted, 16, marks=pytest.mark.slow),
+        (experiments.grid_search_logistic, 8, {"penalty": ["l1", "l2"], "c": [1], "max_iter": [8]}),
+        (experiments.grid_search_logistic_payoff, 3, {"max_iter": [2, 6]}),
+        (experiments.grid_search_forest, 8, {"n_trees": [5, 20], "max_depth": [4]}),
+        (experiments.grid_search_boosted, 16, {"min_gain": [0, 1], "max_depth": [3], "n_trees": [5]}),
+        (experiments.grid_search_boosted_weighted, 16, {"column_share": [1.0], "n_trees": [3, 6]}),
     ],
+    ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_only_the_best_setting_meets_the_holdout(spark, small_dir, outputs, search, n_settings):
+def test_only_the_best_setting_meets_the_holdout(spark, small_dir, outputs, monkeypatch, search, n_settings, grid):
+    def tune_small_grid(spark, data_dir, out_dir, base, choices, *more, tune=experiments.tune, **named):
+        assert math.prod(map(len, choices.values())) == n_settings
+        return tune(spark, data_dir, out_dir, base, grid, *more, **named)
+
+    monkeypatch.setattr(experiments, "tune", tune_small_grid)
     found = search(spark, small_dir, outputs.root).toPandas()
-    assert len(found) == n_settings and found.cv_score.between(0.5, 1).all()
+    assert len(found) == 2 and found.cv_score.between(0.5, 1).all()
     assert list(found.index[found.is_best]) == list(found.dropna().index) == [found.cv_score.idxmax()]
     assert found.holdout_auc.max() > 0.6 and outputs.has("best_model")
 
 
+def test_the_mart_search_learns_nothing_from_the_rows_it_scores(spark, small_dir, outputs, monkeypatch):
+    seen = {"flag_outliers": [], "evidence_table": [], "fit_regression_fill": []}
+
+    def spy_on(name: str, learn) -> None:
+        def spy(rows, *arguments):
+            seen[name].append(frozenset(row[0] for row in rows.select("sk_id_curr").collect()))
+            return learn(rows, *arguments)
+
+        monkeypatch.setattr(default_model, name, spy)
+
+    for name in seen:
+        spy_on(name, getattr(default_model, name))
+    grid = [replace(FEW_TREES, n_trees=4, max_depth=3, positive_weight=weight) for weight in (1, 3)]
+    found = default_model.tune_default_model(spark, small_dir, outputs.root, grid).toPandas()
+    scores = outputs.read("scores").toPandas()
+    assert_sound_scores(scores)
+
+    fitted = set(scores.sk_id_curr[(scores.side == "train") & ~scores.holdout])
+    unseen = sorted((fitted - rows for rows in seen["flag_outliers"]), key=len)
+    assert len(unseen) == 4 and not unseen[0] and sorted(key for fold in unseen for key in fold) == sorted(fitted)
+    assert set(seen["evidence_table"]) == set(seen["fit_regression_fill"])
+    assert all(rows <= fitted for learned in seen.values() for rows in learned)
+    assert all(sum(rows.isdisjoint(fold) for rows in seen["evidence_table"]) == 1 for fold in unseen[1:])
+
+    sizes = found[["tn", "fp", "fn", "tp"]].sum(axis=1)
+    assert sizes.sum() == 2 * len(fitted) and (found.n_removed / (len(fitted) - sizes)).between(0.09, 0.11).all()
+    payoffs = ((found.tn + found.tp + found.fp / 2) / sizes).groupby(found.positive_weight).transform("mean")
+    assert found.cv_score.tolist() == pytest.approx(payoffs.tolist())
+    assert (found.is_best == (payoffs == payoffs.max())).all() and (found.is_best == found.holdout_auc.notna()).all()
+
+
+def test_the_logistic_model_is_tuned_on_the_hundred_most_informative_features(spark, small_dir, outputs):
+    choices = {"c": [1, 2], "max_iter": [8]}
+    found = application_model.select_and_tune_logistic(spark, small_dir, outputs.root, choices).toPandas()
+    assert found.selected.sum() == 100 < len(found) and (found.selected == found.coefficient.notna()).all()
+    assert found.mi[found.selected].min() >= found.mi[~found.selected].max() >= 0
+    assert "code_gender_M" in set(found.feature) and found.set_index("feature").coefficient["ext_source_2"] < 0
+    assert set(found.cv_score) == {max(setting["cv_score"] for setting in outputs.read_report("cross_validation"))}
+    assert found.holdout_auc.min() > 0.6 and outputs.has("best_model")
+
+
 def test_the_application_model_quarantines_and_reports(spark, small_dir, outputs):
     scores = application_model.application_logistic_model(spark, small_dir, outputs.root).toPandas()
     assert_sound_scores(scores)
@@ -112,7 +163,21 @@ def test_the_application_model_quarantines_and_reports(spark, small_dir, outputs
     assert sum(outputs.read_report("test_predictions").values()) == (scores.side == "test").sum()
 
 
-def test_a_resumed_run_answers_as_an_unbroken_one(spark, small_dir, outputs, monkeypatch):
+def assert_forms_follow_the_model(forms: pd.DataFrame, answers: pd.DataFrame, data_dir: str) -> None:
+    report = run_sql(dashboard_sql.DASHBOARD_DECISION_REPORT, data_dir).to_pandas().set_index("request_id").sort_index()
+    cohorts, decisions = ["id_client", "cohort_size", "cohort_mean"], ["probability", "decision"]
+    pd.testing.assert_frame_equal(forms[cohorts], report[cohorts])
+    pd.testing.assert_frame_equal(forms[decisions], answers.set_index("request_id").loc[forms.index, decisions])
+
+    parts = forms.filter(like="contribution")
+    np.testing.assert_allclose(1 / (1 + np.exp(-forms.base_value - parts.sum(axis=1))), forms.probability)
+    assert (np.diff(parts.iloc[:, :3].abs()) <= 0).all()
+    too_high = forms[forms.amount_case == "too_high"]
+    assert forms.amount_case.nunique() == 3 and too_high.index.equals(forms.excess_amount.dropna().index)
+    assert all(f"{form.excess_amount:.2f}"[:-1] in form.message for form in too_high.itertuples())
+
+
+def test_a_resumed_run_answers_requests_and_forms_as_an_unbroken_one(spark, small_dir, outputs, monkeypatch):
     def crash(*_):
         raise RuntimeError("stopped")
 
@@ -126,6 +191,9 @@ def test_a_resumed_run_answers_as_an_unbroken_one(spark, small_dir, outputs, mon
         monkeypatch.setattr(default_model, finished, crash)
     answers = default_model.train_publish_serve(spark, small_dir, outputs.root, FEW_TREES).toPandas()
 
+    forms = default_model.dashboard_from_trained_model(spark, small_dir, outputs.root).toPandas()
+    assert_forms_follow_the_model(forms.set_index("request_id").sort_index(), answers, small_dir)
+
     monkeypatch.undo()
     scores = default_model.train_default_model(spark, small_dir, classifier=FEW_TREES).toPandas()
     assert_sound_scores(scores)
