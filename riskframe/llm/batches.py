@@ -6,12 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text, or elements of lists, that are worked on at once. A longer value is never cut.
 BLOCK_SIZE = 2 * 1024 * 1024
 
+# Spark's default lets a batch of texts grow to 64 MB, and both the JVM and the worker hold several copies of it.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * BLOCK_SIZE)
+
 
 def text_or_empty(text: Column | str) -> Column:
     """The text, with null read as the empty string."""
@@ -49,7 +52,10 @@ def map_blocks(function: Callable[[pa.Array], pa.Array], values: Column, return_
     """Apply a function that returns one value per row to a column of non-null texts or lists, block by block.
 
     The function is declared nondeterministic only so that the optimizer does not repeat it for each use of its result.
+    A session that sets no size for Arrow batches gets one of 8 MB.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
 
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(block) for block in blocks(batch)])
