@@ -5,11 +5,13 @@ least twice. Planes of different tasks merge in any order, since a bit is set tw
 set it once. A repeated digest finds all its bits in the second plane; a unique one rarely does.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,24 @@ _BITS_PER_DIGEST = 6
 _WORDS_PER_SHARD = 1 << 14
 
 
-def repeat_filter(digests: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[Column | str], Column]:
-    """Read a stored column of SHA-256 digests and return a test that holds for each one that repeats.
+@dataclass(frozen=True)
+class RepeatFilter:
+    """The plane of bits that were set twice, as executors see it."""
+
+    plane: Broadcast
+
+    def probe(self, digests: pa.Array) -> pa.Array:
+        """Whether each digest may repeat. It is true for all that do."""
+        words, masks = _cells(digests, len(self.plane.value))
+        return pa.array(self.plane.value[words] & masks == masks)
+
+    def may_repeat(self, digest: Column | str) -> Column:
+        """`probe` of a column."""
+        return F.arrow_udf(lambda digests: self.probe(digests), "boolean")(digest)
+
+
+def repeat_filter(digests: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> RepeatFilter:
+    """Build the filter from a stored table whose only column holds SHA-256 digests.
 
     Tasks send only the words they touched, and the shards of the filter merge side by side. The second plane alone is
     collected and broadcast, and never exceeds `max_bytes`. Beyond four rows per eight bytes it lets more unique
@@ -41,13 +59,7 @@ def repeat_filter(digests: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Call
     for shard, twice in zip(shards["shard"].to_pylist(), shards["twice"]):
         stretch = plane[shard * _WORDS_PER_SHARD :][:_WORDS_PER_SHARD]
         stretch[:] = np.frombuffer(twice.as_py(), np.uint64, len(stretch))
-    shared = digests.sparkSession.sparkContext.broadcast(plane)
-
-    def may_repeat(batch: pa.Array) -> pa.Array:
-        words, masks = _cells(batch, size)
-        return pa.array(shared.value[words] & masks == masks)
-
-    return F.arrow_udf(may_repeat, "boolean")
+    return RepeatFilter(digests.sparkSession.sparkContext.broadcast(plane))
 
 
 def _cells(digests: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:

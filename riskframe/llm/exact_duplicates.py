@@ -11,6 +11,7 @@ document. An empty table gives an empty result.
 import hashlib
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +24,12 @@ from riskframe.sources.storage import materialize
 
 def text_digest(text: Column | str) -> Column:
     """The SHA-256 of a text with A-Z lower-cased, as 32 bytes."""
+    return map_blocks(_digests, text_or_empty(text), "binary")
 
-    def digests(texts: pa.Array) -> pa.Array:
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        return pa.array([hashlib.sha256(value.lower()).digest() for value in encoded], pa.binary())
 
-    return map_blocks(digests, text_or_empty(text), "binary")
+def _digests(texts: pa.Array) -> pa.Array:
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    return pa.array([hashlib.sha256(value.lower()).digest() for value in encoded], pa.binary())
 
 
 def exact_duplicate_groups(
@@ -36,7 +37,7 @@ def exact_duplicate_groups(
 ) -> DataFrame:
     """One row per document: `key`, `keep_id`, `group_size`, `kept` and `digest`. Other columns are not read."""
     hashed = materialize(docs.select(docs[key].alias("id"), text_digest(text).alias("digest")))
-    may_repeat = repeat_filter(hashed.select("digest"), max_filter_bytes)
+    may_repeat = repeat_filter(hashed.select("digest"), max_filter_bytes).may_repeat
 
     unique = hashed.where(~may_repeat("digest")).withColumns({"keep_id": F.col("id"), "members": F.lit(1).cast("long")})
     suspects = materialize(hashed.where(may_repeat("digest")).distinct())
@@ -57,8 +58,14 @@ def drop_exact_duplicates(
 
     Each task cuts its copies of a text down to one before the shuffle, so a huge group costs one row per task.
     """
-    hashed = docs.select(F.struct("*").alias("row"), text_digest(text).alias("digest"))
-    may_repeat = repeat_filter(materialize(hashed.select("digest")), max_filter_bytes)
+    repeats = repeat_filter(materialize(docs.select(text_digest(text).alias("digest"))), max_filter_bytes)
+
+    def suspect_digests(texts: pa.Array) -> pa.Array:
+        digests = _digests(texts)
+        return pc.if_else(repeats.probe(digests), digests, None)
+
+    suspect = map_blocks(suspect_digests, text_or_empty(text), "binary")
+    rows = docs.select(F.struct("*").alias("row"), suspect.alias("digest"))
     preference = [F.col("row")[key].desc(), F.col("row")[text].desc()]
-    winners = top_k(hashed.where(may_repeat("digest")), ["digest"], preference, 1)
-    return hashed.where(~may_repeat("digest")).select("row.*").union(winners.select("row.*"))
+    winners = top_k(rows.where("digest IS NOT NULL"), ["digest"], preference, 1)
+    return rows.where("digest IS NULL").select("row.*").union(winners.select("row.*"))

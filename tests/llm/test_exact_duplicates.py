@@ -16,7 +16,7 @@ def test_groups_equal_their_sql(spark, corpus_dir):
 def test_filter_flags_every_repeat_and_few_others(spark):
     # The last thousand rows repeat the first thousand, which another task reads. The filter has two shards.
     digests = spark.range(0, 101_000, 1, 4).select(F.unhex(F.sha2(F.expr("string(id % 100000)"), 256)).alias("d"), "id")
-    may_repeat = repeat_filter(digests.select("d"))
+    may_repeat = repeat_filter(digests.select("d")).may_repeat
     flagged = dict(digests.where(may_repeat("d")).groupBy(F.expr("id % 100000 < 1000")).count().collect())
     assert flagged[True] == 2000 and flagged[False] < 1000
 
