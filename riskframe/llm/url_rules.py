@@ -49,17 +49,15 @@ def judge_urls(
     repeated rows are judged like any other. A rule without a host is ignored, and one without a path covers the host.
     """
     rules = _hashed_rules(rules)
-    located = pages.select(
-        F.struct("*").alias("row"),
-        pages[key].alias("id"),
-        F.struct(url_host(url).alias("host"), url_path(url).alias("path")).alias("place"),
-    )
-    expressions = located.select("id", "place", F.explode(_expressions(F.col("place"), rules)).alias("expression"))
-    hashed = expressions.select("id", "place", _digest(F.col("expression")).alias("digest"))
+    place = F.struct(pages[key].alias("id"), url_host(url).alias("host"), url_path(url).alias("path"))
+    located = pages.select(F.struct("*").alias("row"), place.alias("place"))
+    expressions = located.select("place", F.explode(_expressions(F.col("place"), rules)).alias("expression"))
+    hashed = expressions.select("place", _digest(F.col("expression")).alias("digest"))
 
     prefix = F.conv(F.hex(F.substring("digest", 1, prefix_bytes)), 16, 10).cast("long").alias("prefix")
-    likely = summary_join(hashed.select("*", prefix), rules.select(prefix).distinct(), ["prefix"], "id", "left_semi")
-    confirmed = summary_join(likely, rules.select("digest", "claim"), ["digest"], "id", "inner")
+    prefixes = rules.select(prefix).distinct()
+    likely = summary_join(hashed.select("*", prefix), prefixes, ["prefix"], "place", "left_semi")
+    confirmed = summary_join(likely, rules.select("digest", "claim"), ["digest"], "place", "inner")
     winners = confirmed.groupBy("place").agg(F.max("claim").alias("claim"))
 
     added = {
@@ -69,7 +67,7 @@ def judge_urls(
         "verdict": F.coalesce("claim.verdict", F.lit(default)),
     }
     own = (F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in added)
-    judged = summary_join(located, winners, ["place"], "id")
+    judged = located.join(winners, "place", "left")
     return judged.select(*own, *(value.alias(name) for name, value in added.items()))
 
 
