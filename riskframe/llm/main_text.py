@@ -9,7 +9,7 @@ A page holds all that is needed to judge it, so nothing is shuffled.
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -123,16 +123,22 @@ def _surrounds(element: Element, parent: TagPath) -> bool:
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """Elements around a headline or `main` that hold most of the text. A name like "with-sidebar" misleads there."""
-    length = Counter()
+    """The elements that evidently hold the article, so that a name like "with-sidebar" must not count against them.
+
+    They contain `main`, or a headline together with an `article` or with most of the page's text.
+    """
+    length, landmarks = Counter(), defaultdict(set)
     for block in page.blocks:
         length[block.element] += 0 if block.element.tag == "h1" else len(block.text) * (1 - block.link_share)
-    central = {element for element in page.elements if element.tag in ("h1", "main")}
     for element in reversed(page.elements):
+        landmarks[element] |= {element.tag} & {"article", "h1", "main"}
+        landmarks[element.parent] |= landmarks[element]
         length[element.parent] += length[element]
-        if element in central:
-            central.add(element.parent)
-    return {element for element in central if length[element] > length[None] / 2}
+    return {
+        element
+        for element, held in landmarks.items()
+        if "main" in held or ("h1" in held and ("article" in held or length[element] > length[None] / 2))
+    }
 
 
 def _landmark_weights(paths: list[TagPath]) -> dict[TagPath, float]:

@@ -26,6 +26,7 @@ LAYOUTS = {
     "nameless": f"<div class=a>{LINKS}</div><div class=b>We use cookies, sorry.</div>"
     f"<div class=c><div class=d>{ARTICLE}</div><div class=e>{REMARKS}</div><div class=f><p>{prose(8, 20)}</p></div>"
     "</div><div class=g>© Someone.</div>",
+    "outweighed": f"<article class='has-comments'>{ARTICLE}</article><div class=z><p>{OTHER * 9}</p></div>",
     "table": f"<table><tr><td class=l>{LINKS}<td class=m>{ARTICLE}<td class=r>Buy this, now.</table>",
     "inside a form": f"<form><div>{LINKS}</div><div class=x>{ARTICLE}</div></form>",
     "nested comments": f"<article>{ARTICLE}<article><p>{OTHER}</p></article><p hidden>{OTHER}</p></article>",
