@@ -105,20 +105,28 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and locate the secrets in every document, without repeating the secrets themselves."""
+    """Count and locate the secrets in every document, without repeating the secrets themselves.
+
+    `spans` lists them all. `base_sha256` is a checksum of that list without the finds by entropy, and `values_sha256`
+    is the same with each assignment narrowed to its value, which is the part that redaction replaces.
+    """
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter("found", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    def listing(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+    def listing(spans: Column, start: str = "start") -> Column:
+        fields = start, "rank", "end", "kind"
+        ordered = F.sort_array(F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in fields))))
+        return F.array_join(F.transform(ordered, lambda span: F.concat_ws(":", span.kind, span[start], span.end)), ",")
 
+    shaped = F.filter("found", lambda span: span.kind != ENTROPY)
     scanned = Catalog(spark, data_dir).table("documents").select("doc_id", secret_spans("text").alias("found"))
     return scanned.select(
         "doc_id",
         *(count(shape.kind) for shape in SHAPES),
-        F.sha2(listing(F.filter("found", lambda span: span["kind"] != ENTROPY)), 256).alias("base_sha256"),
+        F.sha2(listing(shaped), 256).alias("base_sha256"),
         listing(F.col("found")).alias("spans"),
+        F.sha2(listing(shaped, "value_start"), 256).alias("values_sha256"),
     )
 
 

@@ -3,6 +3,7 @@ from itertools import product
 import pytest
 
 from riskframe.llm import jobs, jobs_sql
+from riskframe.llm.__main__ import main
 from riskframe.llm.url_rules import RULE_SCHEMA, judge_urls
 from riskframe.operators import joins
 from tests.llm.support import with_clashing_columns
@@ -11,8 +12,9 @@ from tests.support import assert_same_table, rows_of, run_sql
 PAGES = "page_id long, url string"
 
 
-def test_verdicts_equal_their_sql(spark, corpus_dir):
-    assert_same_table(jobs.url_verdicts(spark, corpus_dir), run_sql(jobs_sql.URL_VERDICTS, corpus_dir))
+def test_verdicts_stored_by_the_command_line_equal_their_sql(corpus_dir, outputs):
+    main(["url_verdicts", "--data", corpus_dir, "--out", outputs.root])
+    assert_same_table(outputs.read("url_verdicts"), run_sql(jobs_sql.URL_VERDICTS, corpus_dir))
 
 
 def test_colliding_prefixes_and_rules_too_many_to_broadcast_equal_brute_force(table, monkeypatch, no_broadcast):
