@@ -3,6 +3,7 @@
 Each stage takes the documents that the one before kept, and all but the last return the same columns.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from riskframe.llm.jobs import QUALITY_FILTER, SEQUENCE_TOKENS, token_pieces
 from riskframe.llm.near_duplicates import drop_near_duplicates
 from riskframe.llm.packing import best_fit
 from riskframe.llm.secret_scan import redact, secret_spans
+from riskframe.session import build_session
 from riskframe.sources.catalog import Catalog
 from riskframe.sources.outputs import Outputs
 
@@ -62,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = outputs.read(name) if outputs.has(name) else outputs.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the documents and labels tables")
+    parser.add_argument("--out", required=True, help="folder for each stage's result")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.out).drop("ids").show()
