@@ -11,6 +11,7 @@ from riskframe.sources.storage import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_SMALLEST_ROW_BYTES = 16
 _FEWEST_SALTS = 256
 
 
@@ -24,6 +25,8 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def _is_small(df: DataFrame) -> bool:
+    if df.count() * _SMALLEST_ROW_BYTES > MAX_BROADCAST_BYTES:
+        return False
     return df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 
