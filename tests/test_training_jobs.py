@@ -12,6 +12,7 @@ import pytest
 from riskframe.models.classifiers import Boosted, Logistic
 from riskframe.models.training import ModelParts
 from riskframe.plans import application_model, dashboard_sql, default_model, experiments
+from riskframe.plans.cleaning import CORE_MEASURES
 from riskframe.plans.shared_sql import NUMBERS
 from tests.support import auc_of, read_pandas, run_sql, standardised, tables_dir
 
@@ -97,7 +98,7 @@ def test_cross_validation_scores_every_real_applicant_once(spark, small_dir):
         (experiments.grid_search_boosted, 16, {"min_gain": [0, 1], "max_depth": [3], "n_trees": [5]}),
         (experiments.grid_search_boosted_weighted, 16, {"column_share": [1.0], "n_trees": [3, 6]}),
     ],
-    ids=lambda value: getattr(value, "__name__", ""),
+    ids=["logistic", "logistic_payoff", "forest", "boosted", "boosted_weighted"],
 )
 def test_only_the_best_setting_meets_the_holdout(spark, small_dir, outputs, monkeypatch, search, n_settings, grid):
     def tune_small_grid(spark, data_dir, out_dir, base, choices, *more, tune=experiments.tune, **named):
@@ -105,6 +106,7 @@ def test_only_the_best_setting_meets_the_holdout(spark, small_dir, outputs, monk
         return tune(spark, data_dir, out_dir, base, grid, *more, **named)
 
     monkeypatch.setattr(experiments, "tune", tune_small_grid)
+    monkeypatch.setattr(experiments, "numeric_columns", lambda *_: list(CORE_MEASURES))
     found = search(spark, small_dir, outputs.root).toPandas()
     assert len(found) == 2 and found.cv_score.between(0.5, 1).all()
     assert list(found.index[found.is_best]) == list(found.dropna().index) == [found.cv_score.idxmax()]
@@ -147,7 +149,9 @@ def test_the_logistic_model_is_tuned_on_the_hundred_most_informative_features(sp
     found = application_model.select_and_tune_logistic(spark, small_dir, outputs.root, choices).toPandas()
     assert found.selected.sum() == 100 < len(found) and (found.selected == found.coefficient.notna()).all()
     assert found.mi[found.selected].min() >= found.mi[~found.selected].max() >= 0
-    assert "code_gender_M" in set(found.feature) and found.set_index("feature").coefficient["ext_source_2"] < 0
+    _, *employers = sorted(read_pandas(small_dir).organization_type.dropna().unique())
+    assert [name.split("_", 2)[2] for name in found.feature if name.startswith("organization_type_")] == employers
+    assert found.set_index("feature").coefficient["ext_source_2"] < 0
     assert set(found.cv_score) == {max(setting["cv_score"] for setting in outputs.read_report("cross_validation"))}
     assert found.holdout_auc.min() > 0.6 and outputs.has("best_model")
 
