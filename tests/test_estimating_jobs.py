@@ -30,7 +30,8 @@ def assert_near_quantile(values: pd.Series, found: float, share: float) -> None:
 
 def test_approximate_quartiles(spark, small_dir, tables):
     estimates = profiles.approx_quartiles(spark, small_dir).collect()
-    assert len(estimates) == sum(table.select_dtypes("number").shape[1] for table in tables.values())
+    numbers = [name for table in tables.values() for name in table.select_dtypes("number")]
+    assert len(estimates) == sum(not name.startswith("sk_id") for name in numbers)
     for row in estimates:
         values = tables[row.table_name][row.column_name]
         assert (row.n_values, row.min_value, row.max_value) == (values.count(), values.min(), values.max())
