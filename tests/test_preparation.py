@@ -75,7 +75,7 @@ def test_regression_fill_recovers_a_planted_relation(from_pandas, table, outputs
     assert imputer.transform(newcomer).first().c == pytest.approx(-30, abs=0.01)
 
 
-@pytest.mark.parametrize("max_pattern_cells", [regression_imputer.MAX_PATTERN_CELLS, 5000], ids=["common", "rare"])
+@pytest.mark.parametrize("max_pattern_cells", [4_000_000, 20_000, 5000], ids=["common", "few rare", "many rare"])
 def test_many_incomplete_columns_are_filled_strictly_in_turn(from_pandas, monkeypatch, max_pattern_cells):
     monkeypatch.setattr(regression_imputer, "MAX_PATTERN_CELLS", max_pattern_cells)
     random = np.random.default_rng(6)
