@@ -1,34 +1,39 @@
 """Connected components by alternating star operations (Kiveris et al., 2014)."""
 
-from itertools import cycle
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.scratch import Scratch
 from riskframe.llm.skew import join_groups
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Turn links between the two columns into `child` and `parent`, the smallest node that the child can reach.
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rewire stored edges from a `child` to a smaller `parent`, until each child has just the smallest it can reach.
 
-    The smallest node of a component is nobody's child. Links stay distributed and never grow in number, hubs are
+    The smallest node of a component is nobody's child. Edges stay distributed and never grow in number, hubs are
     split over tasks, and a chain takes a logarithmic number of steps.
     """
-    edges = scratch.store(_downward(links, *map(F.col, links.columns)))
-    for end in cycle(["child", "parent"]):
-        unsettled = scratch.store(_unsettled(edges).withColumnRenamed("node", end))
-        if unsettled.isEmpty():
-            return edges
-        joined = join_groups(edges, unsettled, end, spread_by=F.struct("child", "parent"), how="left")
-        # Through a child, its other parents move to the lowest one; through a parent, its children do.
-        moving = F.when(F.lit(end == "child") & (F.col("parent") != F.col("lowest")), F.col("parent"))
-        edges = scratch.store(_downward(joined, F.coalesce(moving, "child"), F.coalesce("lowest", "parent")))
-
-
-def _downward(df: DataFrame, one: Column, other: Column) -> DataFrame:
-    ends = F.greatest(one, other).alias("child"), F.least(one, other).alias("parent")
-    return df.where(one != other).select(*ends).distinct()
+    while not (unsettled := scratch.store(_unsettled(edges))).isEmpty():
+        # A node's other parents move below its lowest one, and then its children do.
+        hooked = _with_lowest(edges, unsettled, "child").selectExpr(
+            "IF(parent != lowest, parent, child) AS child", "coalesce(lowest, parent) AS parent"
+        )
+        lifted = _with_lowest(hooked, unsettled, "parent").selectExpr("child", "coalesce(lowest, parent) AS parent")
+        edges = scratch.store(lifted.distinct())
+    return edges
+
+
+def merge_components(parents: DataFrame, merges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Combine two results of `connected_components`, of which the second connects roots of the first."""
+    sizes = parents.groupBy("parent").agg(F.count("*").alias("members"))
+    roots = scratch.store(sizes.join(merges.selectExpr("child AS parent", "parent AS root"), "parent", "left"))
+    moved = join_groups(parents, roots, "parent", spread_by="child")
+    return scratch.store(moved.select("child", F.coalesce("root", "parent").alias("parent")).unionByName(merges))
+
+
+def _with_lowest(edges: DataFrame, unsettled: DataFrame, end: str) -> DataFrame:
+    nodes = unsettled.withColumnRenamed("node", end)
+    return join_groups(edges, nodes, end, spread_by=F.struct("child", "parent"), how="left")
 
 
 def _unsettled(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import map_blocks, text_or_empty
-from riskframe.llm.components import connected_components
+from riskframe.llm.components import connected_components, merge_components
 from riskframe.llm.minhash import SKETCH_SCHEMA, Similarity
 from riskframe.llm.scratch import Scratch
 from riskframe.llm.skew import join_groups
@@ -25,6 +25,9 @@ from riskframe.sources.storage import materialize
 # About this many short documents are compared with as many others at once. It does not affect the result.
 BLOCK_WEIGHT = 256
 
+# The keys of this many documents take about 32 MB.
+_MOST_BROADCAST_KEYS = 500_000
+
 
 def near_duplicate_components(
     docs: DataFrame,
@@ -75,13 +78,13 @@ def _components(docs: DataFrame, similarity: Similarity, key: str, text: str, bl
         candidates = scratch.store(_with_texts(nodes, members, texts))
 
         def links(groups: DataFrame) -> DataFrame:
-            return links_within(scratch.store(groups), candidates, similarity, block_weight, scratch)
+            return scratch.store(links_within(scratch.store(groups), candidates, similarity, block_weight, scratch))
 
         followers = scratch.store(_followers(members, scratch))
         parents = connected_components(links(_around_centres(followers)), scratch)
-        more = scratch.store(links(_still_apart(followers, parents, scratch)))
+        more = links(_still_apart(followers, parents, scratch))
         if not more.isEmpty():
-            parents = connected_components(parents.unionByName(more), scratch)
+            parents = merge_components(parents, connected_components(more, scratch), scratch)
         return materialize(_label_documents(sketches, nodes, parents, scratch))
 
 
@@ -94,17 +97,26 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The nodes of each bucket that has several. A node's `centrality` is the total size of its buckets."""
+    """The nodes of each bucket that has several.
+
+    A node's `centrality` is the total size of its buckets, and `is_first` marks one of its rows.
+    """
     banded = nodes.select("node", "n_shingles", F.explode("bands").alias("group"))
     shared = scratch.store(banded.groupBy("group").agg(F.count("*").alias("members")).where("members > 1"))
-    members = join_groups(banded, shared, "group", spread_by="node")
-    return members.withColumn("centrality", F.sum("members").over(Window.partitionBy("node"))).drop("members")
+    of_node = Window.partitionBy("node")
+    return join_groups(banded, shared, "group", spread_by="node").select(
+        *banded.columns,
+        F.sum("members").over(of_node).alias("centrality"),
+        (F.col("group") == F.min("group").over(of_node)).alias("is_first"),
+    )
 
 
 def _with_texts(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
     """The sketch and the text of each node that shares a bucket. No other text is touched again."""
-    wanted = nodes.join(broadcast_if_small(members.select("node").distinct()), "node", "left_semi")
-    fetched = texts.join(broadcast_if_small(wanted.select("document", "node")), "document").select("node", "text")
+    sharing = members.where("is_first").select("node")
+    side = F.broadcast if sharing.count() <= _MOST_BROADCAST_KEYS else lambda keys: keys
+    wanted = nodes.join(side(sharing), "node", "left_semi")
+    fetched = texts.join(side(wanted.select("document", "node")), "document").select("node", "text")
     return wanted.select("node", "bands", "signature").join(fetched.dropDuplicates(["node"]), "node")
 
 
@@ -148,8 +160,8 @@ def _label_documents(sketches: DataFrame, nodes: DataFrame, parents: DataFrame,
     copied = join_groups(labelled, scratch.store(families.where("all_rows > 1")), "label", spread_by="node")
     firsts = scratch.store(copied.select("digest", "first", F.col("rows").alias("members")))
 
-    documents = sketches.groupBy("document", "digest", "n_shingles").agg(F.count("*").alias("copies"))
-    # Wordless documents may be many and share a digest, so they go around the join.
-    worded = join_groups(documents.where("n_shingles > 0"), firsts, "digest", spread_by="document", how="left")
-    labelled = worded.unionByName(documents.where("n_shingles = 0"), allowMissingColumns=True)
-    return labelled.select("document", "n_shingles", "copies", F.coalesce("first", "document").alias("first"))
+    # Wordless documents may be many and share a digest. Each gets a key of its own, which matches nothing.
+    digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.unhex(F.hex(F.xxhash64("document"))))
+    documents = sketches.groupBy("document", digest.alias("digest"), "n_shingles").agg(F.count("*").alias("copies"))
+    joined = join_groups(documents, firsts, "digest", spread_by="document", how="left")
+    return joined.select("document", "n_shingles", "copies", F.coalesce("first", "document").alias("first"))

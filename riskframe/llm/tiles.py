@@ -52,17 +52,21 @@ def links_within(
 def _tiled(members: DataFrame, block_weight: int, scratch: Scratch) -> DataFrame:
     """Copy each member to the tiles of its block. Probes fill the first blocks, and every tile has one of those."""
     is_probe, weight = F.col("is_probe"), (1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT) / block_weight
-    probe_blocks = F.ceil(F.sum(F.when(is_probe, weight)))
-    other_blocks = F.when(F.sum(weight) > 1, F.ceil(F.sum(F.when(~is_probe, weight).otherwise(0)))).otherwise(0)
     layout = members.groupBy("group").agg(
-        probe_blocks.alias("probe_blocks"), other_blocks.alias("other_blocks"), F.count("*").alias("members")
+        F.sum(weight).alias("weight"),
+        F.ceil(F.sum(F.when(is_probe, weight))).alias("probe_blocks"),
+        F.ceil(F.sum(F.when(~is_probe, weight))).alias("other_blocks"),
+        F.count("*").alias("members"),
     )
-    probes, others, draw = F.col("probe_blocks"), F.col("other_blocks"), F.xxhash64("group", "node")
+    # Nearly all groups fit into one block, and need no layout.
+    large = scratch.store(layout.where("weight > 1"))
+    probes, others = F.coalesce("probe_blocks", F.lit(1)), F.coalesce("other_blocks", F.lit(0))
+    draw = F.xxhash64("group", "node")
     with_probes = is_probe | (others == 0)
     block = F.when(with_probes, F.pmod(draw, probes)).otherwise(probes + F.pmod(draw, others))
     opposite = F.sequence(F.lit(0), F.when(with_probes, probes + others).otherwise(probes) - 1)
     return (
-        join_groups(members, scratch.store(layout), "group", spread_by="node")
+        join_groups(members, large, "group", spread_by="node", how="left")
         .select("group", "node", "n_shingles", "party", "label", block.alias("block"), F.explode(opposite).alias("far"))
         .withColumns({"left": F.least("block", "far"), "right": F.greatest("block", "far")})
         .drop("far")

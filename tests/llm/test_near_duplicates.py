@@ -63,9 +63,9 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
 
 def test_components_of_a_chain_and_a_hub(spark, table):
     order = random.Random(0).sample(range(24), 24)
-    links = [*zip(order, order[1:]), *((900, spoke) for spoke in range(100, 400)), (7, 7)]
+    links = [*zip(order, order[1:]), *((900, spoke) for spoke in range(100, 400)), (900, 100)]
     with Scratch(spark) as scratch:
-        parents = rows_of(connected_components(table("a long, b long", links), scratch))
+        parents = rows_of(connected_components(table("parent long, child long", map(sorted, links)), scratch))
     assert parents == [*((node, 0) for node in range(1, 24)), *((node, 100) for node in [*range(101, 400), 900])]
 
 
