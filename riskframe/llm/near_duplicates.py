@@ -101,13 +101,13 @@ def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
 
     A node's `centrality` is the total size of its buckets, and `is_first` marks one of its rows.
     """
-    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("group"))
-    shared = scratch.store(banded.groupBy("group").agg(F.count("*").alias("members")).where("members > 1"))
+    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = scratch.store(banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
     of_node = Window.partitionBy("node")
-    return join_groups(banded, shared, "group", spread_by="node").select(
+    return join_groups(banded, shared, "bucket", spread_by="node").select(
         *banded.columns,
         F.sum("members").over(of_node).alias("centrality"),
-        (F.col("group") == F.min("group").over(of_node)).alias("is_first"),
+        (F.col("bucket") == F.min("bucket").over(of_node)).alias("is_first"),
     )
 
 
@@ -123,8 +123,8 @@ def _with_texts(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataF
 def _followers(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of each bucket except its `centre`, the most central one."""
     centre = F.max(F.struct("centrality", "node", "n_shingles")).alias("centre")
-    centres = scratch.store(members.groupBy("group").agg(centre, F.count("*").alias("members")))
-    return join_groups(members, centres, "group", spread_by="node").where("node != centre.node")
+    centres = scratch.store(members.groupBy("bucket").agg(centre, F.count("*").alias("members")))
+    return join_groups(members, centres, "bucket", spread_by="node").where("node != centre.node")
 
 
 def _around_centres(followers: DataFrame) -> DataFrame:
@@ -138,13 +138,17 @@ def _around_centres(followers: DataFrame) -> DataFrame:
 
 def _still_apart(followers: DataFrame, parents: DataFrame, scratch: Scratch) -> DataFrame:
     """The buckets whose followers lie in several components. All but those of the largest one are probes."""
-    labelled = _with_labels(followers.where("members > 2").select("group", "node", "n_shingles"), parents)
-    parties = labelled.groupBy("group", "label").count()
-    mixed = parties.groupBy("group").agg(
+    labelled = _with_labels(followers.where("members > 2").select("bucket", "node", "n_shingles"), parents)
+    parties = labelled.groupBy("bucket", "label").count()
+    mixed = parties.groupBy("bucket").agg(
         F.max(F.struct("count", "label")).alias("largest"), F.sum("count").alias("members")
     )
-    joined = join_groups(labelled, scratch.store(mixed), "group", spread_by="node").where("largest.count < members")
-    return joined.selectExpr(*labelled.columns, "label AS party", "label != largest.label AS is_probe")
+    return (
+        join_groups(labelled, scratch.store(mixed), "bucket", spread_by="node")
+        .where("largest.count < members")
+        .selectExpr(*labelled.columns, "label AS party", "label != largest.label AS is_probe")
+        .withColumnRenamed("bucket", "group")
+    )
 
 
 def _with_labels(df: DataFrame, parents: DataFrame) -> DataFrame:

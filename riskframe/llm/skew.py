@@ -13,11 +13,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column
     A group with more than a 100,000th of all members is hot: its rows are dealt over even parts by `spread_by`, and
     its summary is copied to each part. Only the hot keys are broadcast, and there cannot be more than 100,000.
     """
-    total, largest = groups.agg(F.sum("members"), F.max("members")).first()
-    part_size = max(_SMALLEST_PART, (total or 0) // _MOST_HOT_GROUPS)
-    if (largest or 0) <= part_size:
-        return rows.join(groups, key, how)
-
+    part_size = max(_SMALLEST_PART, (groups.agg(F.sum("members")).first()[0] or 0) // _MOST_HOT_GROUPS)
     parts = F.greatest(F.ceil(F.col("members") / part_size), F.lit(1))
     hot = groups.where(F.col("members") > part_size).select(key, parts.alias("_parts"))
     part = F.pmod(F.xxhash64(spread_by), F.coalesce("_parts", F.lit(1)))
