@@ -28,8 +28,8 @@ ID_BYTES = 4
 # The words of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# A worker remembers the ids of this many short chunks, which takes about 60 MB.
-_CACHED_CHUNKS = 400_000
+# A worker remembers the ids of this many short chunks, which takes about 30 MB.
+_CACHED_CHUNKS = 170_000
 _SHORT_CHUNK = 48
 
 _MERGED_AWAY = -1
