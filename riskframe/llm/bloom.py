@@ -1,8 +1,11 @@
 """A Bloom filter of the digests that occur more than once in a table.
 
-Every digest sets a few bits of one 64-bit word. The filter has two planes: bits set at least once and bits set at
+Every digest sets one bit in each byte of one 64-bit word. There are two planes: bits set at least once and bits set at
 least twice. Planes of different tasks merge in any order, since a bit is set twice if either side set it twice or both
 set it once. A repeated digest finds all its bits in the second plane; a unique one rarely does.
+
+The planes grow with the table and stay distributed. Only a word with a twice-set bit in every byte can hold a repeat,
+so only those words are folded into the filter that executors receive. Unique rows therefore do not fill it up.
 """
 
 from collections.abc import Iterator
@@ -16,25 +19,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import flat_bytes
+from riskframe.sources.storage import materialize
 
-# 16 bits per row let about one unique digest in 200 look repeated.
-BITS_PER_ROW = 16
 MAX_FILTER_BYTES = 128 * 1024 * 1024
 
-_BITS_PER_DIGEST = 6
-_WORDS_PER_SHARD = 1 << 14
+_WORD_BYTES = 8
+# In planes this sparse, chance makes a word look like a repeat about once in 70,000 rows.
+_WORDS_PER_ROW = 4
+_WORDS_PER_SHARD = 1 << 18
 
 
 @dataclass(frozen=True)
 class RepeatFilter:
-    """The plane of bits that were set twice, as executors see it."""
+    """What executors see of a second plane of `plane_words` words: those that may hold a repeat, `folded` together."""
 
-    plane: Broadcast
+    folded: Broadcast
+    plane_words: int
 
     def probe(self, digests: pa.Array) -> pa.Array:
         """Whether each digest may repeat. It is true for all that do."""
-        words, masks = _cells(digests, len(self.plane.value))
-        return pa.array(self.plane.value[words] & masks == masks)
+        words, masks = _cells(digests, self.plane_words)
+        folded = self.folded.value
+        return pa.array(folded[words % len(folded)] & masks == masks)
 
     def may_repeat(self, digest: Column | str) -> Column:
         """`probe` of a column."""
@@ -44,35 +50,34 @@ class RepeatFilter:
 def repeat_filter(digests: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> RepeatFilter:
     """Build the filter from a stored table whose only column holds SHA-256 digests.
 
-    Tasks send only the words they touched, and the shards of the filter merge side by side. The second plane alone is
-    collected and broadcast, and never exceeds `max_bytes`. Beyond four rows per eight bytes it lets more unique
-    digests through, but it misses no repeat.
+    Tasks send only the words they touched, and the shards of the planes merge side by side. The folded filter alone is
+    collected and broadcast. It takes eight bytes per repeated digest, and never more than `max_bytes`. Squeezed to two
+    bytes each it lets about one unique digest in 200 through, and more below that, but it misses no repeat.
     """
-    size = max(1, min(digests.count() * BITS_PER_ROW // 64, max_bytes // 8))
-    shards = (
-        digests.mapInArrow(lambda batches: _partial_planes(batches, size), "shard long, cells binary")
+    plane_words = max(1, digests.count() * _WORDS_PER_ROW)
+    suspects = materialize(
+        digests.mapInArrow(lambda batches: _partial_planes(batches, plane_words), "shard long, cells binary")
         .groupBy("shard")
-        .applyInArrow(_merge_shard, "shard long, twice binary")
-        .toArrow()
+        .applyInArrow(_suspect_words, "word long, bits long")
     )
-    plane = np.zeros(size, np.uint64)
-    for shard, twice in zip(shards["shard"].to_pylist(), shards["twice"]):
-        stretch = plane[shard * _WORDS_PER_SHARD :][:_WORDS_PER_SHARD]
-        stretch[:] = np.frombuffer(twice.as_py(), np.uint64, len(stretch))
-    return RepeatFilter(digests.sparkSession.sparkContext.broadcast(plane))
+    folded = np.zeros(max(1, min(suspects.count(), max_bytes // _WORD_BYTES)), np.uint64)
+    places = suspects.groupBy((F.col("word") % len(folded)).alias("place"))
+    filled = places.agg(F.bit_or("bits").alias("bits")).toArrow()
+    folded[filled["place"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    return RepeatFilter(digests.sparkSession.sparkContext.broadcast(folded), plane_words)
 
 
-def _cells(digests: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _cells(digests: pa.Array, plane_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of each digest, and its bits there."""
     lanes = flat_bytes(digests)[0].view("<u8").reshape(-1, 4)
-    places = lanes[:, 1:2] >> np.arange(0, 6 * _BITS_PER_DIGEST, 6, dtype=np.uint64) & np.uint64(63)
-    return lanes[:, 0] % np.uint64(size), np.bitwise_or.reduce(np.uint64(1) << places, axis=1)
+    bit_of_byte = np.ascontiguousarray(lanes[:, 1]).view(np.uint8) % 8
+    return lanes[:, 0] % np.uint64(plane_words), (np.uint8(1) << bit_of_byte).view(np.uint64)
 
 
-def _partial_planes(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _partial_planes(batches: Iterator[pa.RecordBatch], plane_words: int) -> Iterator[pa.RecordBatch]:
     """For each batch and shard, the touched words as (place, bits set once, bits set twice)."""
     for batch in filter(len, batches):
-        words, masks = _cells(batch.column(0), size)
+        words, masks = _cells(batch.column(0), plane_words)
         order = np.argsort(words)
         words, firsts = np.unique(words[order], return_index=True)
         bits = np.unpackbits(masks[order].view(np.uint8)).reshape(-1, 64)
@@ -84,11 +89,13 @@ def _partial_planes(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
         yield pa.record_batch({"shard": shards.astype(np.int64), "cells": parts})
 
 
-def _merge_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suspect_words(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge one shard of the planes, and give the words of the second in which no byte is empty."""
     once, twice = np.zeros((2, _WORDS_PER_SHARD), np.uint64)
     for batch in batches:
         for cells in batch["cells"].to_pylist():
             words, their_once, their_twice = np.frombuffer(cells, np.uint64).reshape(-1, 3).T
             twice[words] |= their_twice | (once[words] & their_once)
             once[words] |= their_once
-    yield pa.record_batch({"shard": [key[0].as_py()], "twice": [twice.tobytes()]})
+    places = np.flatnonzero(twice.view(np.uint8).reshape(-1, _WORD_BYTES).all(axis=1))
+    yield pa.record_batch({"word": key[0].as_py() * _WORDS_PER_SHARD + places, "bits": twice[places].view(np.int64)})

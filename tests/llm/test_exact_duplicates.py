@@ -18,7 +18,15 @@ def test_filter_flags_every_repeat_and_few_others(spark):
     digests = spark.range(0, 101_000, 1, 4).select(F.unhex(F.sha2(F.expr("string(id % 100000)"), 256)).alias("d"), "id")
     may_repeat = repeat_filter(digests.select("d")).may_repeat
     flagged = dict(digests.where(may_repeat("d")).groupBy(F.expr("id % 100000 < 1000")).count().collect())
-    assert flagged[True] == 2000 and flagged[False] < 1000
+    assert flagged[True] == 2000 and flagged.get(False, 0) < 50
+
+
+def test_unique_rows_do_not_fill_the_filter(spark):
+    # 4,000 bytes are two for each repeated digest, and a tenth of a bit for each row.
+    digests = spark.range(0, 302_000, 1, 4).select(F.unhex(F.sha2(F.expr("string(id % 300000)"), 256)).alias("d"), "id")
+    repeats = repeat_filter(digests.select("d"), max_bytes=4000)
+    flagged = dict(digests.where(repeats.may_repeat("d")).groupBy(F.expr("id % 300000 < 2000")).count().collect())
+    assert repeats.folded.value.nbytes == 4000 and flagged[True] == 4000 and flagged[False] < 3000
 
 
 def test_a_full_filter_and_a_huge_group_leave_the_result_exact(spark, many_tasks, no_broadcast):
