@@ -65,7 +65,8 @@ class Page:
         self.blocks: list[Block] = []
         self._element, self._open_tags = self.elements[0], Counter()
         self._parts, self._link_length, self._in_link, self._after_break = [], 0, False, False
-        self._hidden_tag, self._hidden_depth = None, 0
+        # The element whose content is being skipped, and the tags that are open from it on.
+        self._hidden_tag, self._hidden_open = None, Counter()
 
         pieces = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(pieces[0])
@@ -74,15 +75,15 @@ class Page:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
-            if text and not self._hidden_depth:
+            if text and not self._hidden_tag:
                 self._add_text(text)
         self._end_block()
 
     def _start(self, tag: str, written: str) -> None:
         attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(written)} if written else {}
         hidden = attributes and ("hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")))
-        if self._hidden_depth:
-            self._hidden_depth += tag == self._hidden_tag
+        if self._hidden_tag:
+            self._hidden_open[tag] += 1
         elif tag in _BLOCK_TAGS:
             self._end_block()
             while self._element.tag == "p" or self._element.tag in _ENDS_IMPLICITLY.get(tag, ()):
@@ -98,13 +99,13 @@ class Page:
             self._parts.append(" ")
             self._after_break = True
         elif (hidden or tag in _UNSHOWN_TAGS) and tag not in {*_VOID_TAGS, "html", "body"} and written[-1:] != "/":
-            self._hidden_tag, self._hidden_depth = tag, 1
+            self._hidden_tag, self._hidden_open = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in attributes
 
     def _end(self, tag: str) -> None:
-        if self._hidden_depth:
-            self._hidden_depth -= tag == self._hidden_tag
+        if self._hidden_tag:
+            self._end_while_hidden(tag)
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCK_TAGS:
@@ -114,6 +115,16 @@ class Page:
             while self._open_tags[tag] > still_open:
                 self._leave()
 
+    def _end_while_hidden(self, tag: str) -> None:
+        """Hiding ends with the hidden element or, if that is never closed, with the block around it."""
+        if self._hidden_open[tag]:
+            self._hidden_open[tag] -= 1
+            if not self._hidden_open[self._hidden_tag]:
+                self._hidden_tag = None
+        elif self._open_tags[tag]:
+            self._hidden_tag = None
+            self._end(tag)
+
     def _leave(self) -> None:
         self._open_tags[self._element.tag] -= 1
         self._element = self._element.parent

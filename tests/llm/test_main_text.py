@@ -62,8 +62,10 @@ def test_the_article_is_found_whole_in_any_layout(layout):
         ("plain text</div></p><unclosed", "plain text"),
         ("<div>" * 20_000 + "Deep.", "Deep."),
         ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<nav><button>Menu</nav><p>One.<span hidden>No.</p><p>Two.</p>", "One.\nTwo."),
+        ("<div>One, <span hidden><div>no</div><span>no</span></li>no</span>two.</div>", "One, two."),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_markup_details(page, text):
     assert extract_article(page) == text
