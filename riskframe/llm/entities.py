@@ -28,6 +28,9 @@ _ALPHABETS = {
 
 _START, _END = r"(?<![A-Za-z0-9])(?<!\d[.-])", r"(?![A-Za-z0-9]|[.-]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}"
+# Public IPv6 addresses begin with 2 or 3, which keeps times of day and scoped names in code from matching.
+_IPV6 = rf"[23]\p{{XDigit}}{{3}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})"
 # A phone number's country code and trunk zero say where it is, not whose it is.
 _DIALLING_PREFIX = r"^(?:\+(?:\d{1,3}(?=\D)|[17]|\d\d))?\D*0?\D*"
 
@@ -139,6 +142,28 @@ def _draft_address(address: Column, seed: Column, slack: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), redraw).cast("array<string>"), ".")
 
 
+def _ipv6_groups(mention: Column) -> Column:
+    """All eight groups in lower case and without leading zeros, so that a group of zeros is empty."""
+    colons = F.repeat(F.lit(":"), F.greatest(10 - F.size(F.split(mention, ":")), F.lit(2)))
+    return F.regexp_replace(F.replace(F.lower(mention), F.lit("::"), colons), ":0+", ":")
+
+
+def _draft_ipv6(groups: Column, seed: Column, slack: Column) -> Column:
+    """The first digit stays, and so does the length of each group, since no zero is drawn."""
+
+    def redraw(character: Column, place: Column) -> Column:
+        alphabet = F.when(slack > 0, "123456789abcdef").when(character > "9", "abcdef").otherwise("123456789")
+        drawn = F.substring(alphabet, _below(F.length(alphabet), seed, place) + 1, 1)
+        return F.when((place == 0) | (character == ":"), character).otherwise(drawn)
+
+    return F.array_join(F.transform(characters(groups), redraw), "")
+
+
+def _write_ipv6(mention: Column, surrogate: Column) -> Column:
+    gaps, groups = F.split(mention, r"[1-9a-fA-F]\p{XDigit}*"), F.split(surrogate, ":+")
+    return _in_case(mention, F.array_join(F.zip_with(gaps, groups, lambda gap, new: F.concat_ws("", gap, new)), ""))
+
+
 def _draft_number(number: Column, seed: Column, slack: Column) -> Column:
     """As many digits, starting from 2 to 8 as both phone and social security numbers may."""
     return F.concat((_below(7, seed) + 2).cast("string"), _digits(F.length(number) - 1 + slack, seed))
@@ -164,6 +189,7 @@ NUMBERS = (
     Kind("card", r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _bare, _draft_card, _in_layout),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _bare, _draft_number, _in_layout),
     Kind("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", lambda address: address, _draft_address, lambda _, drawn: drawn),
+    Kind("ipv6", _IPV6, _ipv6_groups, _draft_ipv6, _write_ipv6),
     Kind(
         "phone",
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"

@@ -30,6 +30,9 @@ MENTIONS = [
     "почта@пример.рф",
     "+49 30 1234567",
     "030 1234567",
+    "2001:db8::8a2e:370:7334",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334",
+    "2001:db8:8a2e:370::7334",
 ]
 
 
@@ -80,6 +83,11 @@ def test_every_spelling_of_an_entity_gets_the_same_surrogate(replaced):
     assert replaced["Frau Beispiel"] == f"Frau {family}" and replaced["Maria Beispiel"].endswith(f" {family}")
 
 
+def test_short_and_long_spellings_of_an_ipv6_address_agree(replaced):
+    short, long, other = (ipaddress.IPv6Address(replaced[mention]) for mention in MENTIONS if ":" in mention)
+    assert short == long != other
+
+
 def test_names_keep_their_gender_and_script(replaced):
     assert replaced["Maria Beispiel"].split()[0] in GIVEN_NAMES["Latin", "female"]
     for name, gender, ending in [("Иван Примеров", "male", "ов"), ("Ольга Примерова", "female", "ова")]:
@@ -98,7 +106,7 @@ def test_a_crowded_format_stays_distinct_across_documents(table, many_tasks, no_
 
 
 def test_nulls_repeats_a_long_text_and_another_secret(table, replaced):
-    clean = "In 2021, version 1.2.3.4.5 cost 3.14159265358979323 at 999.1.1.1."
+    clean = "In 2021, version 1.2.3.4.5 cost 3.14159265358979323 at 999.1.1.1, on 2021:03:04 at 12:30:45 in a::b."
     long = f"{prose(0, 30)} 192.0.2.33 " * 3000
     rows = [(None, None), (1, ""), (2, clean), (3, "192.0.2.33"), (3, "192.0.2.33"), (4, long)]
     docs = with_clashing_columns(table(DOCS, rows).selectExpr("*", "'old' AS n_replaced"))
