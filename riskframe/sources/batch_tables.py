@@ -12,15 +12,16 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
 class AppendTable:
-    """The rows of all batches, each batch in its own folder."""
+    """The rows of all batches, each batch in its own folder. Appending costs the same however many there are."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
 
     def append(self, batch: str, rows: DataFrame) -> None:
-        if not self.folder.has_label(batch):
-            with self.folder.new_version(batch) as path:
+        attempts = self.folder.attempts(batch)
+        if not any(map(self.folder.is_committed, attempts)):
+            with self.folder.new_version(batch, len(attempts) + 1) as path:
                 rows.write.parquet(path)
 
     def read(self) -> DataFrame:

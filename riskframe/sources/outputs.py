@@ -10,6 +10,7 @@ import logging
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -61,15 +62,24 @@ class VersionedFolder:
             return version.path
         raise FileNotFoundError(f"{self.path} has no committed version")
 
+    def attempts(self, label: str) -> list[Version]:
+        """The versions of a label that is numbered on its own from 1. They are found without listing the folder."""
+        versions = (self._version(number, label) for number in count(1))
+        return list(takewhile(lambda version: self.files.exists(version.path), versions))
+
     @contextmanager
-    def new_version(self, label: str = "") -> Iterator[str]:
-        """Yield an unused path and commit it if the block finishes."""
-        number = 1 + max((version.number for version in self.started()), default=0)
+    def new_version(self, label: str = "", number: int | None = None) -> Iterator[str]:
+        """Yield an unused path, by default numbered after all others, and commit it if the block finishes."""
+        number = number or 1 + max((version.number for version in self.started()), default=0)
+        path = self._version(number, label).path
+        yield path
+        self.files.create(f"{path}/{COMMIT_MARKER}")
+
+    def _version(self, number: int, label: str) -> Version:
         name = f"v{number:08d}-{label}" if label else f"v{number:08d}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        yield f"{self.path}/{name}"
-        self.files.create(f"{self.path}/{name}/{COMMIT_MARKER}")
+        return Version(number, label, f"{self.path}/{name}")
 
 
 class Outputs:

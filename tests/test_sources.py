@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from riskframe.plans import ingest
 from riskframe.sources import csv_files, storage
-from riskframe.sources.batch_tables import KeyedTable
+from riskframe.sources.batch_tables import AppendTable, KeyedTable
 from riskframe.sources.catalog import Catalog
 from riskframe.sources.schemas import SCHEMAS
 from tests.rough_tables import AWKWARD_LEVELS
@@ -165,3 +165,15 @@ def test_a_failed_upsert_can_be_repeated(spark, table, tmp_path):
     assert rows_of(stored.read()) == [(1, 1), (2, 20), (3, 30)]
     with pytest.raises(ValueError, match="label"):
         stored.upsert("../elsewhere", changes)
+
+
+def test_appending_and_retrying_never_list_the_earlier_batches(spark, tmp_path, monkeypatch):
+    appended = AppendTable(spark, str(tmp_path))
+    with pytest.raises(InterruptedError), appended.folder.new_version("second") as path:
+        spark.range(7, 9).write.parquet(path)
+        raise InterruptedError
+    with monkeypatch.context() as patch:
+        patch.setattr(appended.folder.files, "children", pytest.fail)
+        for batch, start in [("first", 0), ("second", 2), ("second", 4), ("first", 6)]:
+            appended.append(batch, spark.range(start, start + 2))
+    assert sorted(row.id for row in appended.read().collect()) == [0, 1, 2, 3]
