@@ -142,3 +142,23 @@ def test_neighbour_information_matches_brute_force(from_pandas, gappy, many_task
     pairs = {name: gappy[[name, "y"]].dropna().to_numpy().T for name in list(gappy)[1:-1]}
     assert found == pytest.approx({name: brute_force_information(*pair) for name, pair in pairs.items()}, abs=1e-9)
     assert found["smooth"] > 0.05
+
+
+def test_neighbour_information_stores_no_row_per_value(from_pandas, monkeypatch):
+    random = np.random.default_rng(3)
+    y = (random.random(2000) < 0.03).astype(int)
+    frame = pd.DataFrame({"y": y, "apart": 3 * y + random.normal(size=2000), "lone": np.where(y, np.nan, 1.0)})
+    frame.loc[y.argmax(), "lone"] = 1.0
+    df, stored = from_pandas(frame), []
+
+    def count_stored(table, checkpoint=type(df).checkpoint):
+        stored.append(checkpoint(table))
+        return stored[-1]
+
+    monkeypatch.setattr(type(df), "checkpoint", count_stored)
+    monkeypatch.setattr(information, "_VALUES_PER_STRETCH", 100)
+    assert rows_of(information.neighbour_information(df, ["apart", "lone"], "y")) == [
+        ("apart", 2000, pytest.approx(brute_force_information(frame.apart.to_numpy(), y), abs=1e-9)),
+        ("lone", 2000 - y.sum(), pytest.approx(0, abs=1e-9)),
+    ]
+    assert max(table.count() for table in stored) < 100
