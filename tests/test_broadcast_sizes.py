@@ -4,7 +4,9 @@ from collections.abc import Iterator
 
 import pytest
 
+from riskframe.operators import neighbours
 from riskframe.operators.ranking import with_places
+from riskframe.sources.storage import materialize
 
 SMALL_BYTES = 2 * 1024 * 1024
 
@@ -28,3 +30,19 @@ def test_numbering_rows_builds_only_a_small_lookup(spark, many_tasks):
     placed = with_places(spark.range(1000).selectExpr("999 - id AS id"), [], ["id"])
     assert max(broadcast_metrics(placed, "dataSize")) < SMALL_BYTES
     assert placed.where("place = id + 1 AND group_size = 1000").count() == 1000
+
+
+@pytest.fixture
+def graphs(spark, many_tasks, monkeypatch):
+    """The plans of a first neighbour search and of one refinement."""
+    points = materialize(spark.range(300).selectExpr("id", "transform(sequence(1, 30), n -> sin(id * id * n)) vector"))
+    plans = []
+    monkeypatch.setattr(neighbours, "materialize", lambda graph: plans.append(graph) or materialize(graph))
+    monkeypatch.setattr(neighbours, "_MOST_REFINEMENTS", 1)
+    neighbours.nearest_neighbours(points, 5, block_rows=32, orderings=2)
+    assert len(plans) == 2
+    return plans
+
+
+def test_the_neighbour_search_builds_only_small_lookups(graphs):
+    assert max(size for graph in graphs for size in broadcast_metrics(graph, "dataSize")) < SMALL_BYTES
