@@ -46,3 +46,8 @@ def graphs(spark, many_tasks, monkeypatch):
 
 def test_the_neighbour_search_builds_only_small_lookups(graphs):
     assert max(size for graph in graphs for size in broadcast_metrics(graph, "dataSize")) < SMALL_BYTES
+
+
+def test_the_neighbour_search_broadcasts_a_row_per_task_and_none_per_point(spark, graphs):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(n_rows for graph in graphs for n_rows in broadcast_metrics(graph, "numOutputRows")) <= tasks
