@@ -89,7 +89,12 @@ def _contributions(rows: np.ndarray, leaves: Sequence[_Leaf]) -> np.ndarray:
     by_feature = np.ascontiguousarray(rows.T)
     totals = np.zeros_like(by_feature)
     for leaf in leaves:
-        values = by_feature[leaf.features]
-        met = (values > leaf.low[:, None]) & (values <= leaf.high[:, None])
-        totals[leaf.features] += leaf.contributions[(1 << np.arange(len(met))) @ met].T
+        # One byte has a bit for each of up to MAX_DEPTH conditions, and no column is copied.
+        met = np.zeros(len(rows), np.uint8)
+        for bit, (feature, low, high) in enumerate(zip(leaf.features, leaf.low, leaf.high)):
+            values = by_feature[feature]
+            met += ((values > low) & (values <= high)).view(np.uint8) * 2**bit
+        combinations = met.astype(np.intp)
+        for feature, shares in zip(leaf.features, leaf.contributions.T):
+            totals[feature] += shares.take(combinations)
     return totals.T
